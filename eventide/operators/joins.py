@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.arrays import repeat_counted
+from eventide.operators import sequence
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -86,7 +87,8 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
                       F.coalesce(right_name, F.array().cast(f"array<{rtype}>")).alias(right_name))
 
 
-def _time_chunks(df: DataFrame, time_col: str, rows_per_chunk: int) -> tuple[int, int]:
+def _time_chunks(df: DataFrame, time_col: str, rows_per_chunk: int | None) -> tuple[int, int]:
+    rows_per_chunk = rows_per_chunk or sequence.ROWS_PER_CHUNK
     stats = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if not stats["n"] or stats["lo"] is None:
@@ -97,7 +99,7 @@ def _time_chunks(df: DataFrame, time_col: str, rows_per_chunk: int) -> tuple[int
 
 def asof_join(probes: DataFrame, versions: DataFrame, key: str, probe_time: str,
               version_time: str, version_cols: Sequence[str],
-              rows_per_chunk: int = 1 << 16) -> DataFrame:
+              rows_per_chunk: int | None = None) -> DataFrame:
     """Inner as-of join: each probe takes the version of its key with the greatest
     version time at or before the probe time; probes with no such version are dropped.
 

@@ -26,12 +26,16 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 
+# Target rows per chunk when a caller does not choose; about 64k rows keeps
+# the carried tables small and every chunk well inside one task's memory.
+ROWS_PER_CHUNK = 1 << 16
+
 # Combination rules of the supported running aggregates:
 # (aggregate within a chunk, combine chunk totals, merge carried and running value)
 _KINDS = ("sum", "count", "count_all", "max", "min", "first")
 
 
-def add_order_chunks(df: DataFrame, order_col: str, rows_per_chunk: int = 1 << 16,
+def add_order_chunks(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
                      chunk_col: str = CHUNK) -> DataFrame:
     """Add ``chunk_col`` = the range of ``order_col`` a row falls in.
 
@@ -40,6 +44,7 @@ def add_order_chunks(df: DataFrame, order_col: str, rows_per_chunk: int = 1 << 1
     unique a chunk can never hold more rows than its width.  The statistics are
     one row read on the driver.
     """
+    rows_per_chunk = rows_per_chunk or ROWS_PER_CHUNK
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
@@ -99,7 +104,7 @@ def _merge(kind: str, carried: Column, running: Column) -> Column:
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
                        aggs: Mapping[str, tuple[str, str | None]],
                        include_current: bool = True,
-                       rows_per_chunk: int = 1 << 16,
+                       rows_per_chunk: int | None = None,
                        chunk_col: str | None = None) -> DataFrame:
     """Add one running aggregate column per entry of ``aggs``.
 
@@ -144,7 +149,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order_col: str, name: str = "row_no",
-                rows_per_chunk: int = 1 << 16) -> DataFrame:
+                rows_per_chunk: int | None = None) -> DataFrame:
     """Exact 1-based row number of each row within its key in ``order_col`` order."""
     return running_aggregates(df, keys, order_col, {name: ("count_all", None)},
                               rows_per_chunk=rows_per_chunk)
