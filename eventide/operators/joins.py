@@ -106,7 +106,8 @@ def asof_join(probes: DataFrame, versions: DataFrame, key: str, probe_time: str,
     Probes and versions are put in one table ordered by time (versions first on
     equal times) and each probe takes the last version seen.  The time axis is
     cut into chunks; the last version of earlier chunks is carried in, so a hot
-    key is spread over many tasks.  Output: the probe columns plus
+    key is spread over many tasks.  Among versions with equal times the one
+    greatest in ``version_cols`` wins.  Output: the probe columns plus
     ``version_cols`` (the version time under ``version_time``).
     """
     vcols = list(dict.fromkeys([version_time, *version_cols]))
@@ -125,13 +126,13 @@ def asof_join(probes: DataFrame, versions: DataFrame, key: str, probe_time: str,
     lo, width = _time_chunks(both, "_t", rows_per_chunk)
     both = both.withColumn("_chunk", F.floor((F.col("_t") - lo) / width).cast("bigint"))
 
-    last_in_chunk = both.where(F.col("_tag") == 0).groupBy("_k", "_chunk") \
-        .agg(F.max_by("_ver", "_t").alias("_last"))
+    # Every (key, chunk) holding any row gets a carried value, also chunks with probes only.
+    last_in_chunk = both.groupBy("_k", "_chunk").agg(F.max("_ver").alias("_last"))
     earlier = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = last_in_chunk.select("_k", "_chunk",
                                    F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
 
-    inside = Window.partitionBy("_k", "_chunk").orderBy("_t", "_tag") \
+    inside = Window.partitionBy("_k", "_chunk").orderBy("_t", "_tag", "_ver") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     probed = both.select("_k", "_chunk", "_tag", "_probe",
                          F.last("_ver", ignorenulls=True).over(inside).alias("_seen")) \
