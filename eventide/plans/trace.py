@@ -8,74 +8,74 @@ from eventide.operators import clickstream as C
 from eventide.sources.tables import read_table
 
 
-def clean(spark: SparkSession, folder: str, events=C.EVENTS) -> DataFrame:
+def _clean(spark: SparkSession, folder: str, events=C.EVENTS) -> DataFrame:
     """Clean trace events from the raw topic table."""
     return C.clean_trace(read_table(spark, folder, "trace_records"), events=events)
 
 
 def trace_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed, filtered, de-duplicated trace events with clamped times, SKU and day."""
-    return clean(spark, folder)
+    return _clean(spark, folder)
 
 
 def trace_app_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily app traffic report per day, app version and client library."""
-    return C.app_daily(clean(spark, folder))
+    return C.app_daily(_clean(spark, folder))
 
 
 def trace_app_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Revised daily app report with order submit and settle users (camel-case order events)."""
-    return C.app_daily_orders(clean(spark, folder, events=C.APP_ORDER_EVENTS))
+    return C.app_daily_orders(_clean(spark, folder, events=C.APP_ORDER_EVENTS))
 
 
 def trace_app_daily_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Daily app report with exact distinct-user counts, named users only."""
-    return C.app_daily_exact(clean(spark, folder))
+    return C.app_daily_exact(_clean(spark, folder))
 
 
 def trace_app_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Views, time, bounce rate and order conversion per user of the exact daily report."""
-    return C.app_ratios(C.app_daily_exact(clean(spark, folder)))
+    return C.app_ratios(C.app_daily_exact(_clean(spark, folder)))
 
 
 def trace_user_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, app and version each day: activity counts and last time."""
-    return C.user_daily(clean(spark, folder))
+    return C.user_daily(_clean(spark, folder))
 
 
 def trace_sku_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU, app and version each day: exposures by source and product actions."""
-    return C.sku_daily(clean(spark, folder))
+    return C.sku_daily(_clean(spark, folder))
 
 
 def trace_device_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Logged-in devices and all devices per day, app and version."""
-    return C.device_daily(clean(spark, folder))
+    return C.device_daily(_clean(spark, folder))
 
 
 def trace_user_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-user activity report."""
-    return C.user_hourly(clean(spark, folder))
+    return C.user_hourly(_clean(spark, folder))
 
 
 def trace_sku_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-SKU exposures by source, favourites, cart adds and product-page views."""
-    return C.sku_hourly(clean(spark, folder))
+    return C.sku_hourly(_clean(spark, folder))
 
 
 def trace_event_detail(spark: SparkSession, folder: str) -> DataFrame:
     """One detail row per clean event with its attributed SKU."""
-    return C.event_detail(clean(spark, folder))
+    return C.event_detail(_clean(spark, folder))
 
 
 def trace_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """How often each search keyword occurs."""
-    return C.search_keywords(clean(spark, folder))
+    return C.search_keywords(_clean(spark, folder))
 
 
 def trace_report_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Daily SKU report rows as topic messages keyed by SKU, each row as JSON."""
-    return C.report_messages(C.sku_daily(clean(spark, folder)), "sku_id")
+    return C.report_messages(C.sku_daily(_clean(spark, folder)), "sku_id")
 
 
 def _clean_sql(events: str) -> str:
