@@ -197,3 +197,103 @@ SELECT day, app_version, lib,
   CASE WHEN uv = 0 THEN NULL ELSE order_users / uv END AS order_conversion
 FROM x
 """
+
+
+# Exact statements of the sketch-based reports; the sketches must lie within 10% of them.
+TRACE_APP_DAILY_EXACT_COUNTS_SQL = CLEAN_SQL + """
+, r AS (SELECT * FROM clean WHERE event IN ('page_view', 'exposure_product', 'view_operate', 'product_search_result'))
+SELECT day, app_version, lib,
+  count(*) FILTER (WHERE event = 'page_view' AND logtype = '1') AS pv,
+  count(DISTINCT userid) AS uv,
+  count(DISTINCT device_id) FILTER (WHERE userid IS NULL) AS visitors,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype IN ('0', '1')) AS active_users,
+  CAST(sum(pageduration) FILTER (WHERE event = 'page_view') AS BIGINT) AS duration,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype NOT IN ('0', '1', '2', '3')) AS bounced_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND pageid = 'OrderComplete') AS order_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'exposure_product') AS exposed_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'exposure_product' AND pageid = 'ProductList') AS search_exposed_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'exposure_product' AND plateviewid IN
+      ('productlist_recommend', 'recommend_product_combine_view', 'promotion_calendar_view')) AS rec_exposed_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype IN ('0', '2')) AS view_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype = '3') AS fav_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype = '2') AS cart_users,
+  count(dataid) FILTER (WHERE event = 'exposure_product') AS exposures,
+  count(dataid) FILTER (WHERE event = 'exposure_product' AND pageid = 'ProductList') AS search_exposures,
+  count(dataid) FILTER (WHERE event = 'exposure_product' AND plateviewid IN
+      ('productlist_recommend', 'recommend_product_combine_view', 'promotion_calendar_view')) AS rec_exposures,
+  count(dataid) FILTER (WHERE event = 'page_view' AND pageid = 'Product') AS product_views,
+  count(dataid) FILTER (WHERE event = 'view_operate' AND operatetype = '3') AS favs,
+  count(dataid) FILTER (WHERE event = 'view_operate' AND operatetype = '2') AS cart_adds,
+  count(dataid) FILTER (WHERE event = 'exposure_product' AND pageid = 'OrderComplete') AS orders
+FROM r GROUP BY day, app_version, lib
+"""
+
+TRACE_APP_DAILY_ORDERS_EXACT_COUNTS_SQL = _clean_sql(
+    "'page_view', 'exposure_product', 'view_operate', 'product_search_result', 'orderSubmit', 'orderSettle'") + """
+SELECT day, app_version, lib,
+  count(*) FILTER (WHERE event = 'page_view' AND logtype = '1') AS pv,
+  count(DISTINCT userid) AS uv,
+  count(DISTINCT device_id) FILTER (WHERE userid IS NULL) AS visitors,
+  count(DISTINCT userid) FILTER (WHERE (event = 'view_operate' AND operatetype IN ('0', '2', '3'))
+                                 OR event = 'exposure_product') AS active_users,
+  CAST(sum(pageduration) FILTER (WHERE event = 'page_view' AND logtype = '2') AS BIGINT) AS duration,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype NOT IN ('0', '2', '3')) AS bounced_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'orderSubmit') AS submit_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'orderSettle') AS settle_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'exposure_product') AS exposed_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'exposure_product' AND pageid = 'ProductList') AS search_exposed_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'exposure_product' AND plateviewid IN
+      ('productlist_recommend', 'recommend_product_combine_view', 'promotion_calendar_view')) AS rec_exposed_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype IN ('0', '2')) AS view_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype = '3') AS fav_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'view_operate' AND operatetype = '2') AS cart_users,
+  count(DISTINCT userid) FILTER (WHERE event = 'page_view' AND pageid = 'Product') AS product_page_users,
+  count(dataid) FILTER (WHERE event = 'exposure_product') AS exposures,
+  count(dataid) FILTER (WHERE event = 'exposure_product' AND pageid = 'ProductList') AS search_exposures,
+  count(dataid) FILTER (WHERE event = 'exposure_product' AND plateviewid IN
+      ('productlist_recommend', 'recommend_product_combine_view', 'promotion_calendar_view')) AS rec_exposures,
+  count(dataid) FILTER (WHERE event = 'page_view' AND pageid = 'Product') AS product_views,
+  count(dataid) FILTER (WHERE event = 'view_operate' AND operatetype = '3') AS favs,
+  count(dataid) FILTER (WHERE event = 'view_operate' AND operatetype = '2') AS cart_adds,
+  count(userid) FILTER (WHERE event = 'orderSubmit') AS orders
+FROM clean WHERE event IN ('page_view', 'exposure_product', 'view_operate', 'product_search_result', 'orderSubmit', 'orderSettle')
+GROUP BY day, app_version, lib
+"""
+
+
+def _user_counts_sql(key: str, user: str, rec: str, sku: str) -> str:
+    return CLEAN_SQL + f"""
+SELECT {key}, app_id, app_version, {user} AS userid, max(time) AS last_time,
+  count(*) FILTER (WHERE event = 'page_view' AND logtype = '1') AS user_pv,
+  count(DISTINCT device_id) AS device_cnt,
+  count(*) FILTER (WHERE (event = 'view_operate' AND operatetype IN ('0', '2', '3')) OR event = 'exposure_product') AS active_cnt,
+  CAST(coalesce(sum(coalesce(pageduration, 0)) FILTER (WHERE event = 'page_view' AND logtype = '2'), 0) AS BIGINT) AS duration,
+  count(*) FILTER (WHERE event = 'view_operate' AND operatetype NOT IN ('0', '2', '3')) AS bounce_cnt,
+  count(*) FILTER (WHERE event = 'ordersubmit') AS submit_cnt,
+  count(*) FILTER (WHERE event = 'ordersettle') AS settle_cnt,
+  count(*) FILTER (WHERE event = 'exposure_product') AS exposure_cnt,
+  count(*) FILTER (WHERE event = 'exposure_product' AND pageid = 'ProductList') AS search_exposure_cnt,
+  count(*) FILTER (WHERE event = 'exposure_product' AND {rec}) AS rec_exposure_cnt,
+  count(*) FILTER (WHERE event = 'view_operate' AND operatetype IN ('0', '2', '3') {sku}) AS visit_cnt,
+  count(*) FILTER (WHERE event = 'view_operate' AND operatetype = '3' {sku}) AS fav_cnt,
+  count(*) FILTER (WHERE event = 'view_operate' AND operatetype = '2' {sku}) AS cart_cnt,
+  count(*) FILTER (WHERE event = 'page_view' AND pageid = 'Product') AS product_page_cnt
+FROM clean GROUP BY 1, 2, 3, 4
+"""
+
+
+TRACE_USER_DAILY_EXACT_COUNTS_SQL = _user_counts_sql(
+    "CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_key", "coalesce(userid, '0')",
+    "pageid = 'RecommendIndex' AND plateviewid IN ('为你推荐', '猜你喜欢')", "AND datatype = '1'")
+
+TRACE_USER_HOURLY_EXACT_COUNTS_SQL = _user_counts_sql(
+    "CAST(strftime(time, '%Y%m%d%H') AS BIGINT) AS hour_key", "userid",
+    "(plateviewid = 'productlist_recommend' OR (plateviewid = 'productlist' AND pageid IN "
+    "('LeaderBoard', 'FoundGoods', 'NewProduct2', 'NewProduct')))", "")
+
+TRACE_DEVICE_DAILY_EXACT_COUNTS_SQL = CLEAN_SQL + """
+SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_key, app_id, app_version, max(time) AS last_time,
+       count(DISTINCT device_id) FILTER (WHERE coalesce(userid, '0') <> '0') AS login_devices,
+       count(DISTINCT device_id) AS devices
+FROM clean GROUP BY 1, 2, 3
+"""
