@@ -17,6 +17,7 @@ from eventide.operators.aggregates import (bucket_max_sum, bucket_summary, fold_
 from eventide.operators.joins import cogroup_lists, latest_per_key, lookup_join
 from eventide.operators.ordering import with_positions
 from eventide.session import work_dir
+from eventide.sources.files import read_tagged_folder
 from eventide.sources.tables import read_table
 
 BUCKETS = 4
@@ -246,3 +247,26 @@ def order_lines_zip(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "order_lines").select("line_no", "order_id", "pid", "amount")
     return zip_by_position(lines, lines, [F.col("line_no")], [F.col("pid"), F.col("line_no")])
 
+
+
+# Field layouts of the tab-separated order-line and product files of a mixed folder.
+ORDER_LINE_FIELDS = ("line_no", "order_id", "pid", "amount")
+PRODUCT_FIELDS = ("line_no", "pid", "pname")
+
+
+def tagged_order_product_join(spark: SparkSession, path: str) -> DataFrame:
+    """Join order lines and products read from one folder of tab-separated files.
+
+    A file whose name contains ``order`` holds order lines, any other file
+    products; each line is parsed with its file's layout, then the lines are
+    joined to the last-listed product of each pid as in the map-side join.
+    """
+    rule = F.when(F.col("file_name").contains("order"), "order").otherwise("product")
+    rows = read_tagged_folder(spark, path, "\t", {"order": ORDER_LINE_FIELDS, "product": PRODUCT_FIELDS},
+                              rule)
+    lines = rows.where(F.col("layout") == "order").select(
+        F.col("line_no").cast("bigint"), "order_id", "pid", F.col("amount").cast("int"))
+    products = rows.where(F.col("layout") == "product").select(
+        F.col("line_no").cast("bigint"), "pid", "pname")
+    joined = lookup_join(lines, latest_products(products), ["pid"], "left")
+    return joined.select("line_no", "order_id", "pid", "amount", "pname")
