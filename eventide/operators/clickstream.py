@@ -312,15 +312,63 @@ def measure_tables() -> dict:
 
 # ---- reports ----------------------------------------------------------------------------
 
+def _keyed(clean: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, list[str]]:
+    """Materialise the grouping keys as columns; returns the table and the key names."""
+    named = [k for k in keys if isinstance(k, str)]
+    keyed = clean.select(*[F.col(k) if isinstance(k, str) else k for k in keys],
+                         *[c for c in clean.columns if c not in named])
+    return keyed, keyed.columns[:len(keys)]
+
+
+def distinct_counts(keyed: DataFrame, keys: Sequence[str], measures, exact: bool,
+                    rsd: float = 0.02) -> DataFrame:
+    """Distinct non-null values per group for several conditions, one column per measure.
+
+    Each row is expanded into the ``(measure, value)`` pairs whose condition
+    it meets, so every measure is one narrow group ``(keys, measure)``:
+    exact counts make the triples distinct and count them; approximate counts
+    keep one HyperLogLog++ sketch per group and measure.  Either way the
+    aggregation is partial per task, so a user with many events ships one row
+    per task and measure.
+    """
+    names = [name for name, _, _, _ in measures]
+    hits = F.array(*[F.when(_true(cond), F.struct(F.lit(name).alias("m"), F.col(col).cast("string").alias("v")))
+                     for name, _, cond, col in measures])
+    pairs = keyed.select(*keys, F.explode(F.array_compact(hits)).alias("_h")) \
+        .select(*keys, F.col("_h.m").alias("m"), F.col("_h.v").alias("v")).where(F.col("v").isNotNull())
+    if exact:
+        per_measure = pairs.distinct().groupBy(*keys, "m").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        per_measure = pairs.groupBy(*keys, "m").agg(F.approx_count_distinct("v", rsd).alias("n"))
+    return per_measure.groupBy(*keys).pivot("m", names).agg(F.first("n"))
+
+
 def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time: bool = False,
-           rsd: float = 0.02) -> DataFrame:
-    """One grouped aggregation of ``measures`` per key (one shuffle, partial aggregation)."""
+           rsd: float = 0.02, exact: bool = False) -> DataFrame:
+    """Grouped aggregation of ``measures`` per key.
+
+    Row counts and sums are one partial aggregation; distinct measures go
+    through :func:`distinct_counts` (exact or sketched) and are joined back
+    on the keys, which may be null.
+    """
+    keyed, names = _keyed(clean, keys)
+    plain_measures = [m for m in measures if m[1] != "distinct"]
+    distinct_measures = [m for m in measures if m[1] == "distinct"]
     extra = [F.max("time").alias("last_time")] if last_time else []
-    return clean.groupBy(*keys).agg(*extra, *measure_columns(measures, rsd))
+    aggs = extra + measure_columns(plain_measures, rsd)
+    plain = keyed.groupBy(*names).agg(*aggs) if aggs else keyed.select(*names).distinct()
+    if not distinct_measures:
+        return plain
+    counted = distinct_counts(keyed, names, distinct_measures, exact, rsd)
+    joined = plain.join(counted, keys_null_safe(plain, counted, names), "left")
+    cols = {name: F.coalesce(counted[name], F.lit(0)).cast("bigint") for name, *_ in distinct_measures}
+    cols.update({name: plain[name] for name, *_ in plain_measures})
+    return joined.select(*[plain[k] for k in names], *[plain[c] for c in ("last_time",) if last_time],
+                         *[cols[name].alias(name) for name, *_ in measures])
 
 
 def app_daily(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Daily app traffic report per (day, app_version, lib)."""
+    """Daily app traffic report per (day, app_version, lib), distinct users sketched."""
     rows = clean.where(F.col("event").isin(list(APP_EVENTS)))
     return report(rows, ["day", "app_version", "lib"], measure_tables()["APP_DAILY_MEASURES"], rsd=rsd)
 
@@ -335,23 +383,15 @@ def app_daily_exact(clean: DataFrame) -> DataFrame:
     """Daily app report with exact distinct counts, named users only.
 
     Each row is expanded to the distinct measures it meets; ``(group,
-    measure, value)`` triples are made distinct and counted.  Both steps
-    aggregate partially, so a crawler user with many events costs one row per
-    task and measure.  The row measures are a plain grouped aggregation.
+    measure, value)`` triples are made distinct and counted, which also works
+    on a stream (``dropDuplicates`` then a count) where ``countDistinct``
+    does not.
     """
-    keys = ["day", "app_version", "lib"]
+    t = measure_tables()
     rows = clean.where(F.col("event").isin(list(APP_EVENTS)) & F.col("userid").isNotNull())
-    hits = F.array(*[F.when(_true(cond), F.struct(F.lit(name).alias("m"), F.col(col).alias("v")))
-                     for name, cond, col in measure_tables()["APP_EXACT_DISTINCT_MEASURES"]])
-    pairs = rows.select(*keys, F.explode(F.array_compact(hits)).alias("h")) \
-        .select(*keys, "h.m", "h.v").where(F.col("v").isNotNull()).distinct()
-    names = [name for name, _, _ in measure_tables()["APP_EXACT_DISTINCT_MEASURES"]]
-    counted = pairs.groupBy(*keys).pivot("m", names).agg(F.count(F.lit(1)))
-    plain = report(rows, keys, measure_tables()["APP_EXACT_ROW_MEASURES"])
-    out = plain.join(counted, keys_null_safe(plain, counted, keys), "left")
-    out = out.select(*[plain[k] for k in keys], *[F.coalesce(counted[n], F.lit(0)).cast("bigint").alias(n)
-                                                 for n in names],
-                     *[plain[n] for n, *_ in measure_tables()["APP_EXACT_ROW_MEASURES"]])
+    measures = t["APP_EXACT_ROW_MEASURES"] + [(name, "distinct", cond, col)
+                                              for name, cond, col in t["APP_EXACT_DISTINCT_MEASURES"]]
+    out = report(rows, ["day", "app_version", "lib"], measures, exact=True)
     return out.select(*APP_EXACT_COLUMNS)
 
 
@@ -383,11 +423,16 @@ def _named_user(clean: DataFrame) -> DataFrame:
     return clean.withColumn("userid", F.coalesce(F.col("userid"), F.lit("0")))
 
 
-def user_daily(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per (day key, app, version, user; null user as '0'): activity counts and last time."""
+def user_daily(clean: DataFrame, rsd: float = 0.02, exact: bool = True) -> DataFrame:
+    """Per (day key, app, version, user; null user as '0'): activity counts and last time.
+
+    A user's devices are few, so they are counted exactly by default; a
+    sketch per user group would cost more than the set it estimates.
+    """
     rows = _named_user(clean)
     keys = [day_key(F.col("day")).alias("date_key"), "app_id", "app_version", "userid"]
-    return report(rows, keys, measure_tables()["USER_DAILY_MEASURES"], last_time=True, rsd=rsd)
+    return report(rows, keys, measure_tables()["USER_DAILY_MEASURES"], last_time=True, rsd=rsd,
+                  exact=exact)
 
 
 def sku_daily(clean: DataFrame) -> DataFrame:
@@ -397,21 +442,25 @@ def sku_daily(clean: DataFrame) -> DataFrame:
 
 
 def device_daily(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Logged-in devices and all devices per (day key, app, version), with last time."""
+    """Logged-in devices and all devices per (day key, app, version), with last time.
+
+    Groups are few and devices many, so the counts are HyperLogLog++ sketches.
+    """
     rows = _named_user(clean)
     keys = [day_key(F.col("day")).alias("date_key"), "app_id", "app_version"]
-    out = rows.groupBy(*keys).agg(
-        F.max("time").alias("last_time"),
-        F.approx_count_distinct(F.when(F.col("userid") != "0", F.col("device_id")), rsd)
-        .alias("login_devices"),
-        F.approx_count_distinct("device_id", rsd).alias("devices"))
-    return out
+    measures = [("login_devices", "distinct", F.col("userid") != "0", "device_id"),
+                ("devices", "distinct", F.lit(True), "device_id")]
+    return report(rows, keys, measures, last_time=True, rsd=rsd)
+
 
+def user_hourly(clean: DataFrame, rsd: float = 0.02, exact: bool = True) -> DataFrame:
+    """Hourly per-user activity (null user is its own group), hourly recommendation rule.
 
-def user_hourly(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Hourly per-user activity (null user is its own group), hourly recommendation rule."""
+    Devices per user and hour are counted exactly by default, as in :func:`user_daily`.
+    """
     keys = [hour_key(F.col("time")).alias("hour_key"), "app_id", "app_version", "userid"]
-    return report(clean, keys, measure_tables()["USER_HOURLY_MEASURES"], last_time=True, rsd=rsd)
+    return report(clean, keys, measure_tables()["USER_HOURLY_MEASURES"], last_time=True, rsd=rsd,
+                  exact=exact)
 
 
 def sku_hourly(clean: DataFrame) -> DataFrame:
