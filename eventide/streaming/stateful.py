@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 END_KEY = "\u0000end"
-END_TIME = 253402300799  # 9999-12-31 23:59:59 UTC in epoch seconds
+END_TIME = 7258118400  # 2200-01-01 00:00:00 UTC in epoch seconds, inside pandas' time range
 
 
 def with_end_marker(stream: DataFrame, key: str, time_col: str, end_rows: DataFrame) -> DataFrame:
