@@ -117,6 +117,18 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     return out
 
 
+def rejected_messages(records: DataFrame) -> DataFrame:
+    """Messages cleaning cannot use: ``tombstone`` (no value), ``not_json_object``, or
+    ``bad_time`` (no time in the layout yyyy-MM-dd HH:mm:ss)."""
+    parsed = parse_trace(records)
+    is_object = F.coalesce(F.try_parse_json(F.col("value")).isNotNull()
+                           & F.ltrim(F.col("value")).startswith("{"), F.lit(False))
+    reason = F.when(F.col("value").isNull(), "tombstone") \
+        .when(~is_object, "not_json_object").when(F.col("event_time").isNull(), "bad_time")
+    return parsed.select("kafka_partition", "kafka_offset", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+
+
 # ---- conditions -------------------------------------------------------------------------
 
 def ev(name: str) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators.logs import clean_log_events, page_time
+from pyspark.sql import functions as F
+
+from eventide.operators.logs import body_text, clean_log_events, is_single_json, page_time
 from eventide.sources.tables import read_table
 
 
@@ -16,3 +18,9 @@ def log_etl(spark: SparkSession, folder: str) -> DataFrame:
 def log_page_time(spark: SparkSession, folder: str) -> DataFrame:
     """Events, total time and distinct users per page from clean agent log events."""
     return page_time(clean_log_events(read_table(spark, folder, "app_logs")))
+
+
+def log_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent log events dropped by cleaning because their body is not one JSON value."""
+    events = read_table(spark, folder, "app_logs")
+    return events.where(~is_single_json(body_text(F.col("body")))).select("event_id", "body")

@@ -297,3 +297,21 @@ SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_key, app_id, app_version
        count(DISTINCT device_id) AS devices
 FROM clean GROUP BY 1, 2, 3
 """
+
+
+def trace_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages that cleaning cannot use, with the reason, kept aside for audit."""
+    return C.rejected_messages(read_table(spark, folder, "trace_records"))
+
+
+TRACE_REJECTED_MESSAGES_SQL = """
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN value IS NULL THEN 'tombstone'
+            WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'not_json_object'
+            ELSE 'bad_time' END AS reason
+FROM trace_records
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+   OR NOT coalesce(regexp_full_match(json_extract_string(value, '$.time'),
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false)
+   OR try_strptime(json_extract_string(value, '$.time'), '%Y-%m-%d %H:%M:%S') IS NULL
+"""

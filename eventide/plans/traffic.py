@@ -29,6 +29,12 @@ def flow_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_with_quarantine(spark, folder, work_dir(spark, "flow_quarantine"))
 
 
+def flow_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic lines set aside as malformed, with their line numbers."""
+    lines = read_table(spark, folder, "flow_lines")
+    return parse_flow_lines(lines).where(~F.col("valid")).select("line_no", "line")
+
+
 def _totals(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "flow_lines")
     records = parse_flow_lines(lines).where(F.col("valid"))
@@ -100,3 +106,5 @@ FLOW_SORT_WITHIN_ROUTES_SQL = _PARSED_SQL + """
 SELECT route, row_number() OVER (PARTITION BY route ORDER BY total DESC, up, phone) AS position,
        phone, up, down, total FROM routed
 """
+
+FLOW_QUARANTINE_SQL = _PARSED_SQL + "SELECT line_no, line FROM flow_lines WHERE line_no NOT IN (SELECT line_no FROM valid)"
