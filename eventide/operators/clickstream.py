@@ -76,14 +76,19 @@ def parse_trace(records: DataFrame) -> DataFrame:
 
 def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
                 apps: Iterable[str] = APPS, events: Iterable[str] = EVENTS,
-                dedupe: bool = True) -> DataFrame:
+                dedupe: bool = True, watermark: str | None = None) -> DataFrame:
     """Clean trace messages into one typed row per event.
 
     Messages with identical value text are one event.  Rows are kept when the
     value parses with a valid time, ``is_test`` is not true, the upper-cased
     (untrimmed) app id is in ``apps`` and the event is in ``events``.  Filters
-    run before the de-duplication so only kept rows are shuffled.  On a stream
-    the de-duplication keeps values within the watermark of ``kafka_ts``.
+    run before the de-duplication so only kept rows are shuffled.
+
+    With ``watermark`` (for streams), the output keeps a ``day_ts`` column,
+    the clamped time's day, carrying an event-time watermark of that delay;
+    redelivered values are then dropped while within the watermark, and
+    reports grouped by ``day_ts`` can expire finished days.  Clamping first
+    keeps client clocks that run ahead from pushing the watermark.
     """
     now_col = F.lit(now or DEFAULT_NOW).cast("timestamp") if not isinstance(now, Column) else now
     parsed = parse_trace(records)
@@ -91,12 +96,16 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     kept = parsed.where(F.col("event_time").isNotNull()
                         & ~F.coalesce(F.col("p.is_test"), F.lit(False))
                         & app.isin(list(apps)) & F.col("p.event").isin(list(events)))
+    kept = kept.withColumn("_time", F.when(F.col("event_time") > now_col, now_col)
+                           .otherwise(F.col("event_time")))
+    if watermark:
+        kept = kept.withColumn("day_ts", F.date_trunc("day", F.col("_time"))).withWatermark("day_ts", watermark)
     if dedupe:
-        if kept.isStreaming:
+        if kept.isStreaming and watermark:
             kept = kept.dropDuplicatesWithinWatermark(["value"])
         else:
             kept = kept.dropDuplicates(["value"])
-    time = F.when(F.col("event_time") > now_col, now_col).otherwise(F.col("event_time"))
+    time = F.col("_time")
     event = F.col("p.event")
     sku = F.when(event.isin("exposure_product", "view_operate"), F.col("p.dataid")) \
         .when(event == "page_view", F.col("p.page_data_id")).otherwise(F.col("p.sku_id"))
@@ -113,7 +122,8 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
         F.col("p.session_event").alias("session_event"),
         F.col("p.pageduration").try_cast("bigint").alias("pageduration"),
         F.col("p.user_cityid").try_cast("bigint").alias("user_cityid"),
-        F.col("p.city_region_id").try_cast("int").alias("city_region_id"))
+        F.col("p.city_region_id").try_cast("int").alias("city_region_id"),
+        *([F.col("day_ts")] if watermark else []))
     return out
 
 
