@@ -342,51 +342,52 @@ def _keyed(clean: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, l
     return keyed, keyed.columns[:len(keys)]
 
 
-def distinct_counts(keyed: DataFrame, keys: Sequence[str], measures, exact: bool,
-                    rsd: float = 0.02) -> DataFrame:
-    """Distinct non-null values per group for several conditions, one column per measure.
-
-    Each row is expanded into the ``(measure, value)`` pairs whose condition
-    it meets, so every measure is one narrow group ``(keys, measure)``:
-    exact counts make the triples distinct and count them; approximate counts
-    keep one HyperLogLog++ sketch per group and measure.  Either way the
-    aggregation is partial per task, so a user with many events ships one row
-    per task and measure.
-    """
-    names = [name for name, _, _, _ in measures]
-    hits = F.array(*[F.when(_true(cond), F.struct(F.lit(name).alias("m"), F.col(col).cast("string").alias("v")))
-                     for name, _, cond, col in measures])
-    pairs = keyed.select(*keys, F.explode(F.array_compact(hits)).alias("_h")) \
-        .select(*keys, F.col("_h.m").alias("m"), F.col("_h.v").alias("v")).where(F.col("v").isNotNull())
-    if exact:
-        per_measure = pairs.distinct().groupBy(*keys, "m").agg(F.count(F.lit(1)).alias("n"))
-    else:
-        per_measure = pairs.groupBy(*keys, "m").agg(F.approx_count_distinct("v", rsd).alias("n"))
-    return per_measure.groupBy(*keys).pivot("m", names).agg(F.first("n"))
+_ROW = "\u0000row"
+
+
+def _merge_expr(kind: str, col: str) -> Column:
+    """How partial values of a row measure combine across levels."""
+    return F.max(col) if kind == "max" else F.sum(col)
 
 
 def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time: bool = False,
            rsd: float = 0.02, exact: bool = False) -> DataFrame:
-    """Grouped aggregation of ``measures`` per key.
-
-    Row counts and sums are one partial aggregation; distinct measures go
-    through :func:`distinct_counts` (exact or sketched) and are joined back
-    on the keys, which may be null.
+    """Grouped aggregation of ``measures`` per key, in one pass over the rows.
+
+    Each row is expanded into one entry for its row measures (counts, sums,
+    last time) and one ``(measure, value)`` entry per distinct measure it
+    meets.  The entries are aggregated per ``(group, measure)`` - with one
+    HyperLogLog++ sketch per distinct measure, or (``exact``) first per
+    ``(group, measure, value)`` so the values are counted exactly - and then
+    folded into one row per group with conditional aggregates.  Every level
+    aggregates partially, and the input is read and cleaned once.
     """
     keyed, names = _keyed(clean, keys)
-    plain_measures = [m for m in measures if m[1] != "distinct"]
-    distinct_measures = [m for m in measures if m[1] == "distinct"]
-    extra = [F.max("time").alias("last_time")] if last_time else []
-    aggs = extra + measure_columns(plain_measures, rsd)
-    plain = keyed.groupBy(*names).agg(*aggs) if aggs else keyed.select(*names).distinct()
-    if not distinct_measures:
-        return plain
-    counted = distinct_counts(keyed, names, distinct_measures, exact, rsd)
-    joined = plain.join(counted, keys_null_safe(plain, counted, names), "left")
-    cols = {name: F.coalesce(counted[name], F.lit(0)).cast("bigint") for name, *_ in distinct_measures}
-    cols.update({name: plain[name] for name, *_ in plain_measures})
-    return joined.select(*[plain[k] for k in names], *[plain[c] for c in ("last_time",) if last_time],
-                         *[cols[name].alias(name) for name, *_ in measures])
+    plain = [m for m in measures if m[1] != "distinct"]
+    distinct = [m for m in measures if m[1] == "distinct"]
+    is_row = F.col("_m") == _ROW
+    entries = [F.struct(F.lit(_ROW).alias("m"), F.lit(None).cast("string").alias("v"))]
+    entries += [F.when(_true(cond), F.struct(F.lit(name).alias("m"), F.col(col).cast("string").alias("v")))
+                for name, _, cond, col in distinct]
+    exploded = keyed.withColumn("_e", F.explode(F.array_compact(F.array(*entries)))) \
+        .withColumn("_m", F.col("_e.m")).withColumn("_v", F.col("_e.v")).drop("_e") \
+        .where(is_row | F.col("_v").isNotNull())
+
+    row_aggs = ([F.max(F.when(is_row, F.col("time"))).alias("last_time")] if last_time else []) + \
+        measure_columns([(n, k, _true(c) & is_row, col) for n, k, c, col in plain], rsd)
+    row_names = (["last_time"] if last_time else []) + [n for n, *_ in plain]
+    row_kinds = (["max"] if last_time else []) + [k for _, k, _, _ in plain]
+    if exact:
+        level1 = exploded.groupBy(*names, "_m", "_v").agg(*row_aggs)
+        level2 = level1.groupBy(*names, "_m").agg(
+            F.count("_v").alias("_n"), *[_merge_expr(k, n).alias(n) for n, k in zip(row_names, row_kinds)])
+    else:
+        level2 = exploded.groupBy(*names, "_m").agg(F.approx_count_distinct("_v", rsd).alias("_n"), *row_aggs)
+    folded = level2.groupBy(*names).agg(
+        *[F.max(F.when(is_row, F.col(n))).alias(n) for n in row_names],
+        *[F.coalesce(F.max(F.when(F.col("_m") == name, F.col("_n"))), F.lit(0)).cast("bigint").alias(name)
+          for name, *_ in distinct])
+    return folded.select(*names, *(["last_time"] if last_time else []), *[name for name, *_ in measures])
 
 
 def app_daily(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -417,15 +418,6 @@ def app_daily_exact(clean: DataFrame) -> DataFrame:
     return out.select(*APP_EXACT_COLUMNS)
 
 
-def keys_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition on ``keys`` where nulls equal nulls (grouping keys may be null)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def app_ratios(exact_report: DataFrame) -> DataFrame:
     """Per-user ratios of the exact daily report; null when uv is 0 or a numerator is null."""
     uv = F.col("uv").cast("double")

@@ -64,27 +64,25 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
                   left_name: str, right_name: str) -> DataFrame:
     """One row per key present on either side with the sorted non-null values of each side.
 
-    A side with no rows gives an empty list.  Values are first counted per
-    ``(key, value)`` so a hot key ships one row per distinct value, not one
-    per record; the lists are expanded from the counts at the end.
+    A side with no rows gives an empty list.  Both sides are tagged and
+    unioned, and ``(key, side, value)`` is counted first, so a hot key ships
+    one row per distinct value, not one per record; the lists are expanded
+    from the counts at the end.  Two shuffles in all.
     """
-    def side(df: DataFrame, value: str, name: str) -> DataFrame:
-        counted = df.where(F.col(value).isNotNull()).groupBy(key, value) \
-            .agg(F.count(F.lit(1)).alias("_n"))
-        lists = counted.groupBy(key).agg(
-            F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))))
-            .alias("_pairs"))
-        return lists.select(key, repeat_counted(F.col("_pairs"), "v", "n").alias(name))
-
-    keys = left.select(key).unionByName(right.select(key)).distinct()
-    lt = side(left, left_value, left_name)
-    rt = side(right, right_value, right_name)
-    out = keys.join(lt, key, "left").join(rt, key, "left")
     ltype = left.schema[left_value].dataType.simpleString()
     rtype = right.schema[right_value].dataType.simpleString()
-    return out.select(key,
-                      F.coalesce(left_name, F.array().cast(f"array<{ltype}>")).alias(left_name),
-                      F.coalesce(right_name, F.array().cast(f"array<{rtype}>")).alias(right_name))
+    tagged = left.select(key, F.lit(0).alias("_side"), F.col(left_value).alias("_lv"),
+                         F.lit(None).cast(rtype).alias("_rv")) \
+        .unionByName(right.select(key, F.lit(1).alias("_side"), F.lit(None).cast(ltype).alias("_lv"),
+                                  F.col(right_value).alias("_rv")))
+    counted = tagged.groupBy(key, "_side", "_lv", "_rv").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = counted.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_lv").isNotNull(), F.struct(
+            F.col("_lv").alias("v"), F.col("_n").alias("n"))))).alias("_l"),
+        F.sort_array(F.collect_list(F.when(F.col("_rv").isNotNull(), F.struct(
+            F.col("_rv").alias("v"), F.col("_n").alias("n"))))).alias("_r"))
+    return pairs.select(key, repeat_counted(F.col("_l"), "v", "n").cast(f"array<{ltype}>").alias(left_name),
+                        repeat_counted(F.col("_r"), "v", "n").cast(f"array<{rtype}>").alias(right_name))
 
 
 def _time_chunks(df: DataFrame, time_col: str, rows_per_chunk: int | None) -> tuple[int, int]:

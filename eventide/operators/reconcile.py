@@ -12,12 +12,13 @@ LATEST = 10     # and up to 10 s after it
 def payments_of(order_events: DataFrame) -> DataFrame:
     """Distinct payment rows: event type exactly ``pay`` and a non-empty transaction id."""
     pays = order_events.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
-    return pays.select("tx_id", "order_id", F.col("ts").alias("pay_ts")).distinct()
+    # Partitioned by transaction once: the de-duplication and the join both use it.
+    return pays.select("tx_id", "order_id", F.col("ts").alias("pay_ts")).repartition("tx_id").distinct()
 
 
 def receipts_of(receipts: DataFrame) -> DataFrame:
     """Distinct receipt rows."""
-    return receipts.select("tx_id", "channel", F.col("ts").alias("receipt_ts")).distinct()
+    return receipts.select("tx_id", "channel", F.col("ts").alias("receipt_ts")).repartition("tx_id").distinct()
 
 
 def reconcile(order_events: DataFrame, receipts: DataFrame, earliest: int = EARLIEST,

@@ -45,7 +45,7 @@ def test_time_windows_stream(spark, data_root):
     readings = clean_readings(read_table(spark, f"{data_root}/sf0.001", "sensor_readings"))
     end = spark.createDataFrame([(10 ** 12, "\u0000end", END_SECONDS, None, None)], readings.schema)
     n = _ordered_folder(readings, f"{tmp}/in", "ts")
-    end.write.parquet(f"{tmp}/end")
+    end.coalesce(1).write.parquet(f"{tmp}/end")
     shutil.copyfile([f"{tmp}/end/{f}" for f in os.listdir(f"{tmp}/end") if f.startswith("part-")
                      and f.endswith(".parquet")][0], f"{tmp}/in/zz-end.parquet")
     os.utime(f"{tmp}/in/zz-end.parquet", (1_700_000_000 + n * 10,) * 2)
