@@ -198,3 +198,63 @@ def asof_join_stream(moves: DataFrame, versions: DataFrame, delay: str = "10 sec
 
     return timed.groupBy("city_id").applyInPandasWithState(
         step, ASOF_SCHEMA, _ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+# ---- rolling values and changelog ---------------------------------------------------------
+
+ROLLING_SCHEMA = ("seq BIGINT, sensor_id STRING, ts BIGINT, vc INT, cnt BIGINT, sum_vc BIGINT, "
+                  "vals BIGINT, first_ts BIGINT, max_vc INT, min_vc INT")
+_ROLLING_STATE = "cnt BIGINT, sum_vc BIGINT, vals BIGINT, first_ts BIGINT, max_vc INT, min_vc INT"
+
+
+def rolling_stream(readings: DataFrame) -> DataFrame:
+    """Per sensor and reading, in arrival order: count, level sum (null while all
+    null), first reading's time, and running maximum and minimum level.
+
+    The state holds the sensor's aggregates, so the values continue across
+    micro-batches and restarts.  :func:`changelog_from_rolling` turns the
+    output into a retract/add changelog.
+    """
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            cnt, total, vals, first_ts, hi, lo = state.get
+        else:
+            cnt, total, vals, first_ts, hi, lo = 0, None, 0, None, None, None
+        batch = pd.concat(list(frames), ignore_index=True).sort_values("seq")
+        rows = []
+        for seq, ts, vc in zip(batch["seq"], batch["ts"], batch["vc"]):
+            cnt += 1
+            first_ts = int(ts) if first_ts is None else first_ts
+            if not pd.isna(vc):
+                vc = int(vc)
+                vals += 1
+                total = vc if total is None else total + vc
+                hi = vc if hi is None else max(hi, vc)
+                lo = vc if lo is None else min(lo, vc)
+            else:
+                vc = None
+            rows.append((int(seq), key[0], int(ts), vc, cnt, total, vals, first_ts, hi, lo))
+        state.update((cnt, total, vals, first_ts, hi, lo))
+        out = pd.DataFrame(rows, columns=["seq", "sensor_id", "ts", "vc", "cnt", "sum_vc", "vals",
+                                          "first_ts", "max_vc", "min_vc"])
+        for c in ("vc", "sum_vc", "max_vc", "min_vc"):
+            out[c] = out[c].astype("Int64")
+        yield out
+
+    return readings.groupBy("sensor_id").applyInPandasWithState(
+        step, ROLLING_SCHEMA, _ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def changelog_from_rolling(rolling: DataFrame) -> DataFrame:
+    """Retract/add rows from running aggregates (``cnt``, ``sum_vc``, ``vals`` = non-null
+    count): the first reading adds its aggregate, each later one retracts the previous
+    (count - 1, sum before this reading) and adds the new."""
+    prev_vals = F.col("vals") - F.when(F.col("vc").isNotNull(), 1).otherwise(0)
+    prev_sum = F.when(prev_vals == 0, F.lit(None)) \
+        .otherwise(F.col("sum_vc") - F.coalesce(F.col("vc"), F.lit(0)))
+    add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("cnt"), F.col("sum_vc").alias("sum_vc"))
+    retract = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("cnt"),
+                       prev_sum.cast("bigint").alias("sum_vc"))
+    rows = F.when(F.col("cnt") == 1, F.array(add)).otherwise(F.array(retract, add))
+    return rolling.select("seq", "sensor_id", F.explode(rows).alias("_c")) \
+        .select("seq", "sensor_id", "_c.is_add", "_c.cnt", "_c.sum_vc")

@@ -40,7 +40,7 @@ def _feed(src, dst, names):
 
 def _same(a, b):
     key = lambda r: tuple(normalize(v) for v in r)
-    return sorted(map(key, a.collect())) == sorted(map(key, b.collect()))
+    return sorted(map(key, a.collect()), key=repr) == sorted(map(key, b.collect()), key=repr)
 
 
 def test_word_count_stream_resumes(spark, data_root):
@@ -136,3 +136,45 @@ def test_jdbc_append_replayed_batch_adds_nothing(spark, data_root):
     back = jdbc.read_query(spark, url, 'SELECT "sensor_id", "ts", "vc" FROM READINGS')
     assert back.count() == readings.count()
     assert _same(back, clean_readings(readings).select("sensor_id", "ts", "vc"))
+
+
+def test_rolling_state_and_changelog(spark, data_root):
+    from eventide.plans.sensors import retract_changelog
+    from eventide.operators.sequence import running_aggregates
+    from eventide.streaming.stateful import changelog_from_rolling, rolling_stream
+    tmp = tempfile.mkdtemp()
+    readings = read_table(spark, f"{data_root}/odd", "sensor_readings")
+    names = _stage(readings, f"{tmp}/staged", 4, "seq")
+    for part in (names[:2], names[2:]):
+        _feed(f"{tmp}/staged", f"{tmp}/feed", part)
+        stream = clean_readings(stream_sensor_folder(spark, f"{tmp}/feed", 1))
+        run_available(append_files(rolling_stream(stream), f"{tmp}/out", f"{tmp}/ck"))
+    rolled = spark.read.parquet(f"{tmp}/out")
+    want = running_aggregates(clean_readings(readings), ["sensor_id"], "seq",
+                              {"first_ts": ("first", "ts"), "max_vc": ("max", "vc"), "min_vc": ("min", "vc")})
+    assert _same(rolled.select("seq", "first_ts", "max_vc", "min_vc"), want.select("seq", "first_ts", "max_vc", "min_vc"))
+    assert _same(changelog_from_rolling(rolled), retract_changelog(clean_readings(readings)))
+
+
+def test_cleaning_streams_keep_rejects(spark, data_root):
+    from eventide.operators.clickstream import clean_trace, rejected_messages
+    from eventide.operators.logs import clean_log_events
+    from eventide.streaming.cleaning import log_etl_stream, trace_clean_to_table
+    tmp = tempfile.mkdtemp()
+    folder = f"{data_root}/odd"
+    logs = read_table(spark, folder, "app_logs")
+    _stage(logs, f"{tmp}/logs", 2, "event_id")
+    writer = log_etl_stream(stream_folder(spark, f"{tmp}/logs", TABLE_SCHEMAS["app_logs"], 1),
+                            f"{tmp}/kept", f"{tmp}/dropped", f"{tmp}/counts", f"{tmp}/ck_logs")
+    run_available(writer)
+    kept = spark.read.parquet(f"{tmp}/kept").drop("_batch")
+    assert _same(kept, clean_log_events(logs))
+    totals = spark.read.parquet(f"{tmp}/counts").agg(F.sum("kept"), F.sum("dropped")).first()
+    assert (totals[0], totals[1]) == (kept.count(), logs.count() - kept.count())
+    records = read_table(spark, folder, "trace_records")
+    _stage(records, f"{tmp}/trace", 2, "kafka_offset")
+    stream = stream_folder(spark, f"{tmp}/trace", TABLE_SCHEMAS["trace_records"])
+    for w in trace_clean_to_table(stream, f"{tmp}/clean", f"{tmp}/rejects", f"{tmp}/ck_trace"):
+        run_available(w)
+    assert _same(spark.read.parquet(f"{tmp}/clean"), clean_trace(records))
+    assert _same(spark.read.parquet(f"{tmp}/rejects"), rejected_messages(records))
