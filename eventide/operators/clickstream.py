@@ -68,7 +68,9 @@ def parse_trace(records: DataFrame) -> DataFrame:
     has the layout yyyy-MM-dd HH:mm:ss.
     """
     p = F.from_json(F.col("value"), TRACE_VALUE_SCHEMA, {"allowSingleQuotes": "false"})
-    parsed = records.withColumn("p", p)
+    # The one-row generator parses each value once; a plain column would be
+    # inlined into every filter predicate pushed below it and parsed again each time.
+    parsed = records.select("*", F.inline(F.array(F.struct(p.alias("p")))))
     t = F.col("p.time")
     event_time = F.when(t.rlike(_TIME_LAYOUT), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
     return parsed.withColumn("event_time", event_time)
@@ -81,8 +83,10 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
 
     Messages with identical value text are one event.  Rows are kept when the
     value parses with a valid time, ``is_test`` is not true, the upper-cased
-    (untrimmed) app id is in ``apps`` and the event is in ``events``.  Filters
-    run before the de-duplication so only kept rows are shuffled.
+    (untrimmed) app id is in ``apps`` and the event is in ``events``.  Every
+    test depends on the value text alone, so a table is first made distinct on
+    the text (partially on the map side, shuffling nothing but the text) and
+    then parsed once per distinct value, spread over the shuffle partitions.
 
     With ``watermark`` (for streams), the output keeps a ``day_ts`` column,
     the clamped time's day, carrying an event-time watermark of that delay;
@@ -91,6 +95,9 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     keeps client clocks that run ahead from pushing the watermark.
     """
     now_col = F.lit(now or DEFAULT_NOW).cast("timestamp") if not isinstance(now, Column) else now
+    distinct_first = dedupe and not records.isStreaming
+    if distinct_first:
+        records = records.select("value").distinct()
     parsed = parse_trace(records)
     app = F.upper(F.col("p.app_id"))
     kept = parsed.where(F.col("event_time").isNotNull()
@@ -100,8 +107,8 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
                            .otherwise(F.col("event_time")))
     if watermark:
         kept = kept.withColumn("day_ts", F.date_trunc("day", F.col("_time"))).withWatermark("day_ts", watermark)
-    if dedupe:
-        if kept.isStreaming and watermark:
+    if dedupe and not distinct_first:
+        if watermark:
             kept = kept.dropDuplicatesWithinWatermark(["value"])
         else:
             kept = kept.dropDuplicates(["value"])
