@@ -12,7 +12,7 @@ def line_words(line: Column) -> Column:
     Leading and inner empty tokens stay, as the empty word; a line that is
     empty or all spaces gives no token.
     """
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line, F.lit(" "))
     return F.when(trimmed == "", F.array().cast("array<string>")) \
         .otherwise(F.split(trimmed, " ", -1))
 

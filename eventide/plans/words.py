@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from eventide.functions.text import register_text_length, utf16_length
 from eventide.operators.aggregates import weighted_word_count as weighted_words
 from eventide.operators.aggregates import word_count as count_words
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread_scan
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every word over all document texts."""
-    return count_words(read_table(spark, folder, "documents"), "text")
+    return count_words(spread_scan(read_table(spark, folder, "documents").select("text")), "text")
 
 
 # The same count stated with DuckDB list functions.

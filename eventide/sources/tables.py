@@ -73,3 +73,17 @@ def stream_folder(spark: SparkSession, path: str, schema: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan read as fewer tasks than the session has cores.
+
+    A large table is read as many splits and comes back unchanged.  A small
+    file of one row group is read by a single task, so before CPU-heavy row
+    work (splitting text, parsing) its rows are dealt round-robin over the
+    cores.  Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
