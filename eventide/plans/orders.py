@@ -121,12 +121,19 @@ def order_amount_lists(lines: DataFrame) -> DataFrame:
 
 
 def order_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, sum, largest, smallest and product of each order's quantities."""
-    lists = order_amount_lists(read_table(spark, folder, "order_lines"))
-    a = F.col("amounts")
-    return lists.select("order_id", F.size(a).cast("int").alias("n"), A.array_sum(a).alias("total"),
-                        F.array_max(a).alias("max_amount"), F.array_min(a).alias("min_amount"),
-                        A.array_product(a).alias("product"))
+    """Size, sum, largest, smallest and product of each order's quantities.
+
+    All five are plain aggregates over the order's non-null amounts, combined
+    partially before the shuffle, so no order's amounts are gathered into one
+    row however many lines it has.
+    """
+    lines = read_table(spark, folder, "order_lines")
+    amount = F.col("amount")
+    return lines.groupBy("order_id").agg(
+        F.count(amount).cast("int").alias("n"),
+        F.coalesce(F.sum(amount.cast("bigint")), F.lit(0)).cast("bigint").alias("total"),
+        F.max(amount).alias("max_amount"), F.min(amount).alias("min_amount"),
+        F.coalesce(F.product(amount.cast("double")), F.lit(1.0)).alias("product"))
 
 
 ORDER_AMOUNT_STATS_SQL = """
