@@ -22,17 +22,36 @@ from pyspark.sql import functions as F
 from eventide.functions.arrays import repeat_counted
 from eventide.operators import sequence
 
-# Largest dimension, in rows, that is shipped whole to every task.
+# Largest dimension, in rows and in estimated bytes, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+# Fixed cost per field of a row held in memory, added to the text size of its values.
+_FIELD_BYTES = 8
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def estimated_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """Rows and estimated in-memory bytes of ``df``, reading at most ``max_rows + 1`` rows.
 
-    Counting a dimension is a cheap job; past the bound ``df`` is returned
-    unchanged and the planner uses a shuffle join.
+    The limit bounds the cost of asking about a table that turns out to be
+    large.  Bytes are the text length of every value plus a fixed cost per field.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    text = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    row_bytes = sum(text[1:], text[0]) if text else F.lit(0)
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+                                       F.sum(row_bytes.cast("bigint")).alias("b")).first()
+    rows = int(stats["n"])
+    return rows, int(stats["b"] or 0) + rows * (len(df.columns) + 1) * _FIELD_BYTES
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is checked to be within both bounds.
+
+    Past either bound ``df`` is returned unchanged and the planner uses a
+    shuffle join, with adaptive execution splitting skewed partitions.
+    """
+    rows, size = estimated_size(df, max_rows)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],

@@ -40,3 +40,23 @@ def test_running_totals_never_gather_one_partition(spark, data_root):
 def test_sketched_report_aggregates_partially(spark, data_root):
     plan = _plan(trace.trace_app_daily(spark, f"{data_root}/sf0.01"))
     assert "partial_approx_count_distinct" in plan or "partial_" in plan
+
+
+def test_dimension_past_the_byte_bound_is_shuffled(spark):
+    from eventide.operators.joins import broadcast_if_small, estimated_size, lookup_join
+
+    fact = spark.createDataFrame([(i, i % 3) for i in range(30)], "id INT, k INT")
+    dim = spark.createDataFrame([(0, "a" * 100), (1, "b"), (2, None)], "k INT, name STRING")
+    rows, size = estimated_size(dim, 10)
+    # key and name text: 1 + 100, 1 + 1, 1 + 0; plus 8 bytes for each of 2 fields and the row
+    assert rows == 3 and size == 104 + 3 * 3 * 8
+    assert estimated_size(dim, 1)[0] == 2
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = _plan(lookup_join(fact, dim, ["k"]))
+        large = _plan(fact.join(broadcast_if_small(dim, max_bytes=100), ["k"], "left"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large
