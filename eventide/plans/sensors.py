@@ -380,8 +380,9 @@ def sensor_session_lateness(spark: SparkSession, folder: str, gap: int = 5, dela
     A reading is accepted while its arrival watermark (greatest earlier time
     minus ``delay``) is below the end of its own session window ``ts + gap``
     plus ``lateness``; accepted late readings can bridge two sessions into
-    one.  Output: one row per session with its late-reading count, plus the
-    dropped-reading count of the sensor's session.
+    one.  Output: one row per session (sensor, start, end = last time plus
+    ``gap``) with its readings, late readings and level sum; dropped readings
+    are left out, as :func:`sensor_late_side_output` lists them.
     """
     marked = _lateness(spark, folder, gap, delay, lateness)
     own_end = F.col("ts") + gap
