@@ -18,13 +18,20 @@ KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "t
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Subscribe to a topic as a stream; ``starting`` is latest, earliest or a JSON offset map.
 
     Group offsets are not used: progress is kept in the query's checkpoint.
+    Each batch is read as at least ``min_partitions`` tasks (default: the
+    session's parallelism); the offset ranges of busy topic partitions are
+    split without a shuffle, so a topic with few partitions, or one hot
+    partition, still keeps every core busy.
     """
+    tasks = min_partitions or spark.sparkContext.defaultParallelism
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers) \
-        .option("subscribe", topic).option("startingOffsets", starting)
+        .option("subscribe", topic).option("startingOffsets", starting) \
+        .option("minPartitions", str(tasks))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load()
