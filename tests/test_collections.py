@@ -75,3 +75,12 @@ def test_partition_tags_and_event_time(spark):
     assert with_partition(df, only=0).count() == with_partition(df).where("partition = 0").count()
     t = with_event_time(spark.createDataFrame([(1714521600,)], "ts BIGINT"), "ts").first().event_time
     assert t.year == 2024
+
+
+def test_array_statistics(spark):
+    from eventide.functions.arrays import array_product, array_sum
+
+    df = spark.createDataFrame([([2, 3, 4],), ([],), ([-1, 5],)], "a ARRAY<INT>")
+    got = [(r["s"], r["p"]) for r in df.select(array_sum(F.col("a")).alias("s"),
+                                                 array_product(F.col("a")).alias("p")).collect()]
+    assert got == [(9, 24.0), (0, 1.0), (4, -5.0)]
