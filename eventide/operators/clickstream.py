@@ -349,52 +349,76 @@ def _keyed(clean: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, l
     return keyed, keyed.columns[:len(keys)]
 
 
-_ROW = "\u0000row"
-
-
-def _merge_expr(kind: str, col: str) -> Column:
-    """How partial values of a row measure combine across levels."""
-    return F.max(col) if kind == "max" else F.sum(col)
+def _row_value(kind: str, cond: Column, col: str | None) -> tuple[Column, str]:
+    """Per-event contribution of a row measure and how contributions combine."""
+    c = _true(cond)
+    if kind == "rows":
+        return F.when(c, F.lit(1).cast("bigint")), "count"
+    if kind == "nonnull":
+        return F.when(c & F.col(col).isNotNull(), F.lit(1).cast("bigint")), "count"
+    if kind == "sum":
+        return F.when(c, F.col(col).cast("bigint")), "sum"
+    if kind == "sum0":
+        return F.when(c, F.coalesce(F.col(col).cast("bigint"), F.lit(0).cast("bigint"))), "count"
+    raise ValueError(f"unknown measure kind {kind!r}")
 
 
 def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time: bool = False,
            rsd: float = 0.02, exact: bool = False) -> DataFrame:
     """Grouped aggregation of ``measures`` per key, in one pass over the rows.
 
-    Each row is expanded into one entry for its row measures (counts, sums,
-    last time) and one ``(measure, value)`` entry per distinct measure it
-    meets.  The entries are aggregated per ``(group, measure)`` - with one
-    HyperLogLog++ sketch per distinct measure, or (``exact``) first per
-    ``(group, measure, value)`` so the values are counted exactly - and then
-    folded into one row per group with conditional aggregates.  Every level
-    aggregates partially, and the input is read and cleaned once.
+    Every row measure's condition is evaluated once per event, before any
+    expansion.  Each event then becomes one entry carrying those values
+    (``m`` null) and one ``(m, v)`` entry per distinct measure it meets.
+    Entries are aggregated per ``(group, m)`` - with one HyperLogLog++ sketch
+    per distinct measure, or (``exact``) first per ``(group, m, v)`` so the
+    values are counted exactly - and folded into one row per group.  Every
+    level aggregates partially, and the input is read and cleaned once.
     """
     keyed, names = _keyed(clean, keys)
     plain = [m for m in measures if m[1] != "distinct"]
     distinct = [m for m in measures if m[1] == "distinct"]
-    is_row = F.col("_m") == _ROW
-    entries = [F.struct(F.lit(_ROW).alias("m"), F.lit(None).cast("string").alias("v"))]
-    entries += [F.when(_true(cond), F.struct(F.lit(name).alias("m"), F.col(col).cast("string").alias("v")))
-                for name, _, cond, col in distinct]
-    exploded = keyed.withColumn("_e", F.explode(F.array_compact(F.array(*entries)))) \
-        .withColumn("_m", F.col("_e.m")).withColumn("_v", F.col("_e.v")).drop("_e") \
-        .where(is_row | F.col("_v").isNotNull())
-
-    row_aggs = ([F.max(F.when(is_row, F.col("time"))).alias("last_time")] if last_time else []) + \
-        measure_columns([(n, k, _true(c) & is_row, col) for n, k, c, col in plain], rsd)
-    row_names = (["last_time"] if last_time else []) + [n for n, *_ in plain]
-    row_kinds = (["max"] if last_time else []) + [k for _, k, _, _ in plain]
+    row_cols, row_rules = [], []
+    if last_time:
+        row_cols.append(("last_time", F.col("time"), "timestamp"))
+        row_rules.append("max")
+    for name, kind, cond, col in plain:
+        value, rule = _row_value(kind, cond, col)
+        row_cols.append((name, value, "bigint"))
+        row_rules.append(rule)
+    slots = [f"_r{i}" for i in range(len(row_cols))]
+    own = F.struct(F.lit(None).cast("string").alias("m"), F.lit(None).cast("string").alias("v"),
+                   *[value.cast(t).alias(slot) for (_, value, t), slot in zip(row_cols, slots)])
+    hits = [F.when(_true(cond), F.struct(F.lit(name).alias("m"), F.col(col).cast("string").alias("v"),
+                                         *[F.lit(None).cast(t).alias(slot)
+                                           for (_, _, t), slot in zip(row_cols, slots)]))
+            for name, _, cond, col in distinct]
+    exploded = keyed.select(*names, F.explode(F.array_compact(F.array(own, *hits))).alias("_e")) \
+        .select(*names, "_e.*").where(F.col("m").isNull() | F.col("v").isNotNull())
+
+    def combine(rule: str, slot: str) -> Column:
+        return F.max(slot) if rule == "max" else F.sum(slot)
+
     if exact:
-        level1 = exploded.groupBy(*names, "_m", "_v").agg(*row_aggs)
-        level2 = level1.groupBy(*names, "_m").agg(
-            F.count("_v").alias("_n"), *[_merge_expr(k, n).alias(n) for n, k in zip(row_names, row_kinds)])
+        level1 = exploded.groupBy(*names, "m", "v").agg(
+            *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
+        level2 = level1.groupBy(*names, "m").agg(
+            F.count("v").alias("_n"), *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
     else:
-        level2 = exploded.groupBy(*names, "_m").agg(F.approx_count_distinct("_v", rsd).alias("_n"), *row_aggs)
+        level2 = exploded.groupBy(*names, "m").agg(
+            F.approx_count_distinct("v", rsd).alias("_n"),
+            *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
+    is_own = F.col("m").isNull()
     folded = level2.groupBy(*names).agg(
-        *[F.max(F.when(is_row, F.col(n))).alias(n) for n in row_names],
-        *[F.coalesce(F.max(F.when(F.col("_m") == name, F.col("_n"))), F.lit(0)).cast("bigint").alias(name)
+        *[F.max(F.when(is_own, F.col(slot))).alias(slot) for slot in slots],
+        *[F.coalesce(F.max(F.when(F.col("m") == name, F.col("_n"))), F.lit(0)).cast("bigint").alias(name)
           for name, *_ in distinct])
-    return folded.select(*names, *(["last_time"] if last_time else []), *[name for name, *_ in measures])
+    finals = []
+    for (name, _, _), rule, slot in zip(row_cols, row_rules, slots):
+        value = F.coalesce(F.col(slot), F.lit(0).cast("bigint")) if rule == "count" else F.col(slot)
+        finals.append(value.alias(name))
+    return folded.select(*names, *finals, *[name for name, *_ in distinct]) \
+        .select(*names, *(["last_time"] if last_time else []), *[name for name, *_ in measures])
 
 
 def app_daily(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
