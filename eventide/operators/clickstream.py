@@ -387,14 +387,21 @@ def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time:
         row_cols.append((name, value, "bigint"))
         row_rules.append(rule)
     slots = [f"_r{i}" for i in range(len(row_cols))]
+    # The event's own values travel as one array (times as microseconds), so the
+    # entries of distinct measures carry a single null field instead of one per value.
+    packed = [F.unix_micros(value) if t == "timestamp" else value.cast("bigint") for _, value, t in row_cols]
     own = F.struct(F.lit(None).cast("string").alias("m"), F.lit(None).cast("string").alias("v"),
-                   *[value.cast(t).alias(slot) for (_, value, t), slot in zip(row_cols, slots)])
+                   F.array(*packed).alias("r"))
     hits = [F.when(_true(cond), F.struct(F.lit(name).alias("m"), F.col(col).cast("string").alias("v"),
-                                         *[F.lit(None).cast(t).alias(slot)
-                                           for (_, _, t), slot in zip(row_cols, slots)]))
+                                         F.lit(None).cast("array<bigint>").alias("r")))
             for name, _, cond, col in distinct]
+    own_values = [F.col("_e.r")[i] for i in range(len(row_cols))]
+    own_values = [F.timestamp_micros(v) if t == "timestamp" else v
+                  for v, (_, _, t) in zip(own_values, row_cols)]
     exploded = keyed.select(*names, F.explode(F.array_compact(F.array(own, *hits))).alias("_e")) \
-        .select(*names, "_e.*").where(F.col("m").isNull() | F.col("v").isNotNull())
+        .select(*names, F.col("_e.m").alias("m"), F.col("_e.v").alias("v"),
+                *[v.alias(slot) for v, slot in zip(own_values, slots)]) \
+        .where(F.col("m").isNull() | F.col("v").isNotNull())
 
     def combine(rule: str, slot: str) -> Column:
         return F.max(slot) if rule == "max" else F.sum(slot)
