@@ -45,14 +45,18 @@ def clean_log_events(events: DataFrame) -> DataFrame:
 
 
 def page_time(events: DataFrame) -> DataFrame:
-    """Events, total time and distinct users per page over clean events with a page object."""
+    """Events, total time and distinct users per page over clean events with a page object.
+
+    ``json_tuple`` reads the body's ``page`` and ``common`` in one pass over the
+    text; the page's own fields are then read from the page text alone.
+    """
     text = body_text(F.col("body"))
-    page = F.get_json_object(text, "$.page")
-    during_text = F.get_json_object(text, "$.page.during_time")
-    during = F.when(during_text.rlike(r"^-?[0-9]+$"), during_text.try_cast("bigint"))
-    rows = events.where(F.ltrim(text).startswith("{") & F.ltrim(page).startswith("{")).select(
-        F.get_json_object(text, "$.page.page_id").alias("page_id"), during.alias("during"),
-        F.get_json_object(text, "$.common.uid").alias("uid"))
-    return rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("events"),
-                                       F.sum("during").alias("total_during"),
-                                       F.countDistinct("uid").alias("users"))
+    top = events.select(F.json_tuple(text, "page", "common").alias("page", "common"))
+    pages = top.where(F.json_object_keys(F.col("page")).isNotNull())
+    rows = pages.select(F.json_tuple("page", "page_id", "during_time").alias("page_id", "during_text"),
+                        "common")
+    during = F.when(F.col("during_text").rlike(r"^-?[0-9]+$"), F.col("during_text").try_cast("bigint"))
+    return rows.select("page_id", during.alias("during"), F.get_json_object("common", "$.uid").alias("uid")) \
+        .groupBy("page_id").agg(F.count(F.lit(1)).alias("events"),
+                                F.sum("during").alias("total_during"),
+                                F.countDistinct("uid").alias("users"))

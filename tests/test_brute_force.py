@@ -32,6 +32,7 @@ LOG_BODIES = [
     '{"page":{"page_id":"home","during_time":7},"common":{"uid":"u1"}}',
     '[1, 2]',
     '{"page":{"page_id":"cart","during_time":-2},"common":{"uid":7}}',
+    '{"page":"{not an object","common":{"uid":"u6"}}',
 ]
 
 
