@@ -370,10 +370,11 @@ def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time:
     Every row measure's condition is evaluated once per event, before any
     expansion.  Each event then becomes one entry carrying those values
     (``m`` null) and one ``(m, v)`` entry per distinct measure it meets.
-    Entries are aggregated per ``(group, m)`` - with one HyperLogLog++ sketch
-    per distinct measure, or (``exact``) first per ``(group, m, v)`` so the
-    values are counted exactly - and folded into one row per group.  Every
-    level aggregates partially, and the input is read and cleaned once.
+    Entries are aggregated per ``(group, m)`` with one HyperLogLog++ sketch
+    per distinct measure and folded into one row per group; or (``exact``)
+    made distinct per ``(group, m, v)`` and folded straight into one row per
+    group that counts each measure's values.  Every level aggregates
+    partially, and the input is read and cleaned once.
     """
     keyed, names = _keyed(clean, keys)
     plain = [m for m in measures if m[1] != "distinct"]
@@ -407,19 +408,22 @@ def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time:
         return F.max(slot) if rule == "max" else F.sum(slot)
 
     if exact:
+        # Distinct (group, measure, value) rows; the fold counts each measure's values.
         level1 = exploded.groupBy(*names, "m", "v").agg(
             *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
-        level2 = level1.groupBy(*names, "m").agg(
-            F.count("v").alias("_n"), *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
+        folded = level1.groupBy(*names).agg(
+            *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)],
+            *[F.count(F.when(F.col("m") == name, F.col("v"))).cast("bigint").alias(name)
+              for name, *_ in distinct])
     else:
         level2 = exploded.groupBy(*names, "m").agg(
             F.approx_count_distinct("v", rsd).alias("_n"),
             *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
-    is_own = F.col("m").isNull()
-    folded = level2.groupBy(*names).agg(
-        *[F.max(F.when(is_own, F.col(slot))).alias(slot) for slot in slots],
-        *[F.coalesce(F.max(F.when(F.col("m") == name, F.col("_n"))), F.lit(0)).cast("bigint").alias(name)
-          for name, *_ in distinct])
+        is_own = F.col("m").isNull()
+        folded = level2.groupBy(*names).agg(
+            *[F.max(F.when(is_own, F.col(slot))).alias(slot) for slot in slots],
+            *[F.coalesce(F.max(F.when(F.col("m") == name, F.col("_n"))), F.lit(0)).cast("bigint").alias(name)
+              for name, *_ in distinct])
     finals = []
     for (name, _, _), rule, slot in zip(row_cols, row_rules, slots):
         value = F.coalesce(F.col(slot), F.lit(0).cast("bigint")) if rule == "count" else F.col(slot)
