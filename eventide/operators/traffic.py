@@ -17,11 +17,14 @@ _WHOLE = r"^[0-9]+$"
 _SIGNED_WHOLE = r"^[+-]?[0-9]+$"
 
 
+# Characters trimmed from each field: space, tab, line feed, vertical tab, form feed, carriage return.
+_BLANKS = " \t\n\u000b\f\r"
+
+
 def split_fields(line: Column, sep: str = "\t") -> Column:
-    """Fields of a delimited line: trailing empty fields dropped, each field trimmed."""
-    stripped = F.regexp_replace(line, f"{sep}+$", "")
-    return F.transform(F.split(stripped, sep, -1),
-                       lambda f: F.regexp_replace(f, r"^\s+|\s+$", ""))
+    """Fields of a delimited line: trailing empty fields dropped, each field trimmed of blanks."""
+    stripped = F.rtrim(line, F.lit(sep))
+    return F.transform(F.split(stripped, sep, -1), lambda f: F.trim(f, F.lit(_BLANKS)))
 
 
 def parse_flow_lines(lines: DataFrame) -> DataFrame:

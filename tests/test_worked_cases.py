@@ -167,3 +167,22 @@ def test_text_length(spark):
                     "text_length_test(12345) AS c").first()
     assert (row.a, row.b, row.c) == (3, 0, 5)
     assert spark.range(1).select(utf16_length(F.lit("é😀"))).first()[0] == 3
+
+
+def test_split_fields_trims_blanks_and_drops_trailing_empty_fields(spark):
+    from eventide.operators.traffic import split_fields
+
+    # Made-up traffic lines with every kind of blank around the fields.
+    lines = ["1\t 13736230513 \t192.0.2.1\t\r2481\t24681\f\t200\t\t",
+             "\u000b7\t\n\t\t9\t ",
+             "\t\t",
+             "",
+             "a b\t c "]
+    df = spark.createDataFrame([(x,) for x in lines], "line STRING")
+    got = [list(r["f"]) for r in df.select(split_fields(F.col("line")).alias("f")).collect()]
+
+    def by_hand(line):
+        fields = line.rstrip("\t").split("\t")
+        return [f.strip(" \t\n\u000b\f\r") for f in fields]
+
+    assert got == [by_hand(x) for x in lines]
