@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import clickstream as C
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming import operators as S
+from eventide.streaming.runner import latest_rows, run_available, upsert_by_batch
 
 
 def _clean(spark: SparkSession, folder: str, events=C.EVENTS) -> DataFrame:
@@ -315,3 +318,21 @@ WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
                    '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false)
    OR try_strptime(json_extract_string(value, '$.time'), '%Y-%m-%d %H:%M:%S') IS NULL
 """
+
+
+def trace_app_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily app report kept by a stream over the topic table, final rows.
+
+    Cleaning carries an event-time watermark of one day and one second on the
+    day, so finished days leave the state; each micro-batch upserts the changed
+    report rows by key and the stream resumes from its checkpoint.  Here the
+    stream processes the available input and stops; on a live topic run the
+    same plan with ``streaming.runner.run_every(writer, "60 seconds")``.
+    """
+    base = work_dir(spark, "trace_app_daily_stream")
+    clean = S.trace_clean_stream(stream_table(spark, folder, "trace_records"))
+    report = S.app_daily_stream(clean)
+    run_available(upsert_by_batch(report, f"{base}/out", f"{base}/checkpoint", "update"))
+    keys = ["day", "app_version", "lib"]
+    measures = [name for name, *_ in C.measure_tables()["APP_DAILY_MEASURES"]]
+    return latest_rows(spark, f"{base}/out", keys).select(*keys, *measures)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import clickstream as C
 from eventide.operators.windows import session_windows, sliding_windows, tumbling_windows
+from eventide.plans import trace
 from eventide.plans.moves import click_move_interval_join, click_move_window_outer_join
 from eventide.plans.sensors import clean_readings
 from eventide.sources.tables import TABLE_SCHEMAS, read_table, stream_folder
@@ -112,3 +113,11 @@ def test_trace_reports_stream(spark, data_root):
     got = latest_rows(spark, f"{tmp}/sku", keys)
     want = C.sku_daily(C.clean_trace(records))
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_daily_app_report_stream_equals_the_batch_report(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    got = trace.trace_app_daily_stream(spark, folder)
+    want = trace.trace_app_daily(spark, folder)
+    assert got.columns == want.columns
+    assert _rows(got) == _rows(want)
