@@ -8,6 +8,7 @@ from eventide.operators import clickstream as C
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import operators as S
+from eventide.streaming.cleaning import trace_clean_to_table
 from eventide.streaming.runner import latest_rows, run_available, upsert_by_batch
 
 
@@ -336,3 +337,20 @@ def trace_app_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["day", "app_version", "lib"]
     measures = [name for name, *_ in C.measure_tables()["APP_DAILY_MEASURES"]]
     return latest_rows(spark, f"{base}/out", keys).select(*keys, *measures)
+
+
+def trace_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trace events appended to a table by a restartable stream.
+
+    The topic table is read as a stream with its declared schema; cleaning
+    carries a watermark of one day and one second on the day and drops
+    redelivered messages within it; unusable messages go with their reason
+    to a rejects table beside it.  The file sinks' commit logs make every
+    micro-batch land once, also after a restart.  Returns the clean table.
+    """
+    base = work_dir(spark, "trace_clean_stream")
+    records = stream_table(spark, folder, "trace_records")
+    for writer in trace_clean_to_table(records, f"{base}/clean", f"{base}/rejects", f"{base}/checkpoint"):
+        run_available(writer)
+    schema = C.clean_trace(read_table(spark, folder, "trace_records")).schema
+    return spark.read.schema(schema).parquet(f"{base}/clean")

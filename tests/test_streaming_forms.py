@@ -121,3 +121,11 @@ def test_daily_app_report_stream_equals_the_batch_report(spark, data_root):
     want = trace.trace_app_daily(spark, folder)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+def test_cleaning_stream_appends_the_cleaned_events(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = trace.trace_clean_stream(spark, folder)
+    want = trace.trace_clean(spark, folder)
+    assert got.columns == want.columns
+    assert _rows(got) == _rows(want)
