@@ -78,7 +78,7 @@ def parse_trace(records: DataFrame) -> DataFrame:
 
 def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
                 apps: Iterable[str] = APPS, events: Iterable[str] = EVENTS,
-                dedupe: bool = True, watermark: str | None = None) -> DataFrame:
+                dedupe: bool = True, watermark: str | None = None, bucket: str = "day") -> DataFrame:
     """Clean trace messages into one typed row per event.
 
     Messages with identical value text are one event.  Rows are kept when the
@@ -88,11 +88,12 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     the text (partially on the map side, shuffling nothing but the text) and
     then parsed once per distinct value, spread over the shuffle partitions.
 
-    With ``watermark`` (for streams), the output keeps a ``day_ts`` column,
-    the clamped time's day, carrying an event-time watermark of that delay;
-    redelivered values are then dropped while within the watermark, and
-    reports grouped by ``day_ts`` can expire finished days.  Clamping first
-    keeps client clocks that run ahead from pushing the watermark.
+    With ``watermark`` (for streams), the output keeps a ``<bucket>_ts``
+    column (``day_ts`` by default, or ``hour_ts``), the clamped time truncated
+    to the bucket, carrying an event-time watermark of that delay; redelivered
+    values are then dropped while within the watermark, and reports grouped by
+    the bucket can expire finished buckets.  Clamping first keeps client
+    clocks that run ahead from pushing the watermark.
     """
     now_col = F.lit(now or DEFAULT_NOW).cast("timestamp") if not isinstance(now, Column) else now
     distinct_first = dedupe and not records.isStreaming
@@ -106,7 +107,8 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     kept = kept.withColumn("_time", F.when(F.col("event_time") > now_col, now_col)
                            .otherwise(F.col("event_time")))
     if watermark:
-        kept = kept.withColumn("day_ts", F.date_trunc("day", F.col("_time"))).withWatermark("day_ts", watermark)
+        bucket_col = f"{bucket}_ts"
+        kept = kept.withColumn(bucket_col, F.date_trunc(bucket, F.col("_time"))).withWatermark(bucket_col, watermark)
     if dedupe and not distinct_first:
         if watermark:
             kept = kept.dropDuplicatesWithinWatermark(["value"])
@@ -130,7 +132,7 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
         F.col("p.pageduration").try_cast("bigint").alias("pageduration"),
         F.col("p.user_cityid").try_cast("bigint").alias("user_cityid"),
         F.col("p.city_region_id").try_cast("int").alias("city_region_id"),
-        *([F.col("day_ts")] if watermark else []))
+        *([F.col(f"{bucket}_ts")] if watermark else []))
     return out
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.functions.timekeys import day_key, hour_key
 from eventide.operators import clickstream as C
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
@@ -321,22 +323,76 @@ WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
 """
 
 
+def _report_by_stream(spark: SparkSession, folder: str, name: str, build, keys: list[str],
+                      events=C.EVENTS, delay: str = "1 day 1 second", bucket: str = "day") -> DataFrame:
+    """Run the report ``build(clean)`` as a stream over the topic table; final rows.
+
+    Cleaning carries an event-time watermark of ``delay`` on the ``bucket``
+    (day or hour) of each event, so finished buckets leave the state; each
+    micro-batch upserts the changed report rows by key and the stream resumes
+    from its checkpoint.  Here the stream processes the available input and
+    stops; on a live topic run the same plan with
+    ``streaming.runner.run_every(writer, "60 seconds")``.
+    """
+    base = work_dir(spark, name)
+    clean = S.trace_clean_stream(stream_table(spark, folder, "trace_records"), events, delay, bucket)
+    run_available(upsert_by_batch(build(clean), f"{base}/out", f"{base}/checkpoint", "update"))
+    return latest_rows(spark, f"{base}/out", keys)
+
+
+def _named(clean: DataFrame) -> DataFrame:
+    return clean.withColumn("userid", F.coalesce(F.col("userid"), F.lit("0")))
+
+
 def trace_app_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily app report kept by a stream over the topic table, final rows.
+    """The daily app report kept by a stream with a one-day watermark, final rows."""
+    return _report_by_stream(spark, folder, "trace_app_daily_stream", S.app_daily_stream,
+                             ["day", "app_version", "lib"])
+
+
+def trace_app_daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The revised daily app report (camel-case order events) kept by a stream, final rows."""
+    def build(clean: DataFrame) -> DataFrame:
+        rows = clean.where(F.col("event").isin(list(C.APP_ORDER_EVENTS)))
+        return S.report_stream(rows, ["day", "app_version", "lib"],
+                               C.measure_tables()["APP_ORDER_MEASURES"])
+
+    return _report_by_stream(spark, folder, "trace_app_daily_orders_stream", build,
+                             ["day", "app_version", "lib"], events=C.APP_ORDER_EVENTS)
+
+
+def trace_sku_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily SKU table upserted by key from a stream, final rows."""
+    return _report_by_stream(spark, folder, "trace_sku_daily_stream", S.sku_daily_stream,
+                             ["date_key", "app_id", "app_version", "sku_id"])
+
+
+def trace_user_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily user table upserted by key from a stream, final rows.
 
-    Cleaning carries an event-time watermark of one day and one second on the
-    day, so finished days leave the state; each micro-batch upserts the changed
-    report rows by key and the stream resumes from its checkpoint.  Here the
-    stream processes the available input and stops; on a live topic run the
-    same plan with ``streaming.runner.run_every(writer, "60 seconds")``.
+    A stream keeps each user's devices as a sketch that merges across
+    batches, where the batch job counts them exactly.
     """
-    base = work_dir(spark, "trace_app_daily_stream")
-    clean = S.trace_clean_stream(stream_table(spark, folder, "trace_records"))
-    report = S.app_daily_stream(clean)
-    run_available(upsert_by_batch(report, f"{base}/out", f"{base}/checkpoint", "update"))
-    keys = ["day", "app_version", "lib"]
-    measures = [name for name, *_ in C.measure_tables()["APP_DAILY_MEASURES"]]
-    return latest_rows(spark, f"{base}/out", keys).select(*keys, *measures)
+    def build(clean: DataFrame) -> DataFrame:
+        keys = [day_key(F.col("day")).alias("date_key"), "app_id", "app_version", "userid"]
+        return S.report_stream(_named(clean), keys, C.measure_tables()["USER_DAILY_MEASURES"],
+                               last_time=True)
+
+    return _report_by_stream(spark, folder, "trace_user_daily_stream", build,
+                             ["date_key", "app_id", "app_version", "userid"])
+
+
+def trace_user_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly user report kept by a stream with a watermark of one hour and one
+    second on the hour bucket, final rows (devices sketched, as in the daily stream)."""
+    def build(clean: DataFrame) -> DataFrame:
+        keys = [hour_key(F.col("time")).alias("hour_key"), "app_id", "app_version", "userid"]
+        return S.report_stream(clean, keys, C.measure_tables()["USER_HOURLY_MEASURES"],
+                               bucket="hour_ts", last_time=True)
+
+    return _report_by_stream(spark, folder, "trace_user_hourly_stream", build,
+                             ["hour_key", "app_id", "app_version", "userid"],
+                             delay="1 hour 1 second", bucket="hour")
 
 
 def trace_clean_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,9 +87,10 @@ def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ms: str
                          *[F.col(f"r.{c}") for c in right.columns if c != key])
 
 
-def trace_clean_stream(records: DataFrame, events=C.EVENTS, delay: str = "1 day 1 second") -> DataFrame:
-    """Clean trace messages on a stream; ``day_ts`` carries a watermark of ``delay``."""
-    return C.clean_trace(records, events=events, watermark=delay)
+def trace_clean_stream(records: DataFrame, events=C.EVENTS, delay: str = "1 day 1 second",
+                       bucket: str = "day") -> DataFrame:
+    """Clean trace messages on a stream; ``<bucket>_ts`` carries a watermark of ``delay``."""
+    return C.clean_trace(records, events=events, watermark=delay, bucket=bucket)
 
 
 def report_stream(clean: DataFrame, keys: Sequence[Column | str], measures, bucket: str = "day_ts",

@@ -129,3 +129,27 @@ def test_cleaning_stream_appends_the_cleaned_events(spark, data_root):
     want = trace.trace_clean(spark, folder)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+def test_revised_and_sku_reports_stream_equal_the_batch_reports(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    for stream_job, batch_job in ((trace.trace_app_daily_orders_stream, trace.trace_app_daily_orders),
+                                  (trace.trace_sku_daily_stream, trace.trace_sku_daily)):
+        got, want = stream_job(spark, folder), batch_job(spark, folder)
+        assert got.columns == want.columns
+        assert _rows(got) == _rows(want)
+
+
+def test_user_reports_stream_equal_the_batch_reports_with_sketched_devices(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    for stream_job, batch_job, key in ((trace.trace_user_daily_stream, trace.trace_user_daily, "date_key"),
+                                       (trace.trace_user_hourly_stream, trace.trace_user_hourly, "hour_key")):
+        got, want = stream_job(spark, folder), batch_job(spark, folder)
+        assert got.columns == want.columns
+        exact = [c for c in want.columns if c != "device_cnt"]
+        assert _rows(got.select(*exact)) == _rows(want.select(*exact))
+        keys = [key, "app_id", "app_version", "userid"]
+        pairs = got.alias("g").join(want.alias("w"), [got[k].eqNullSafe(want[k]) for k in keys]) \
+            .select(F.col("g.device_cnt").alias("g"), F.col("w.device_cnt").alias("w")).collect()
+        assert len(pairs) == want.count()
+        assert all(abs(p["g"] - p["w"]) <= 0.1 * p["w"] for p in pairs)
