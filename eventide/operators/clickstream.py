@@ -549,12 +549,14 @@ def search_keywords(clean: DataFrame) -> DataFrame:
     return keyword_occurrences(clean).groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def report_messages(report_rows: DataFrame, key_col: str, time_cols: Sequence[str] = ("last_time",)) -> DataFrame:
+def report_messages(report_rows: DataFrame, key_col: str, time_cols: Sequence[str] = ("last_time",),
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Topic messages of report rows: ``key`` is ``key_col``, ``value`` the row as JSON.
 
     Times are written as yyyy-MM-dd HH:mm:ss and nulls kept as JSON null.
+    Columns named in ``keep`` are passed through before ``key`` and ``value``.
     """
     cols = [F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss").alias(c) if c in time_cols else F.col(c)
             for c in report_rows.columns]
     value = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    return report_rows.select(F.col(key_col).cast("string").alias("key"), value.alias("value"))
+    return report_rows.select(*keep, F.col(key_col).cast("string").alias("key"), value.alias("value"))

@@ -395,6 +395,24 @@ def trace_user_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
                              delay="1 hour 1 second", bucket="hour")
 
 
+def trace_report_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily SKU report rows published by a stream, final message of each row.
+
+    Each micro-batch publishes the report rows that changed, keyed by SKU with
+    the row as JSON, so a row's last message is its current state.  A folder
+    of per-batch message files stands in for the topic (a replayed batch
+    rewrites its own files, so nothing is published twice); with a broker,
+    pass the same messages to ``sources.topics.write_topic(..., output_mode="update")``.
+    """
+    base = work_dir(spark, "trace_report_publish_stream")
+    keys = ["date_key", "app_id", "app_version", "sku_id"]
+    clean = S.trace_clean_stream(stream_table(spark, folder, "trace_records"))
+    report = S.sku_daily_stream(clean)
+    messages = C.report_messages(report, "sku_id", keep=keys)
+    run_available(upsert_by_batch(messages, f"{base}/topic", f"{base}/checkpoint", "update"))
+    return latest_rows(spark, f"{base}/topic", keys).select("key", "value")
+
+
 def trace_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned trace events appended to a table by a restartable stream.
 

@@ -56,11 +56,16 @@ def decode_csv(value: Column, schema: str) -> Column:
     return F.from_csv(value.cast("string"), schema)
 
 
-def write_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str) -> DataStreamWriter:
-    """Publish ``key``/``value`` rows of a stream to a Kafka topic."""
+def write_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,
+                output_mode: str = "append") -> DataStreamWriter:
+    """Publish ``key``/``value`` rows of a stream to a Kafka topic.
+
+    ``output_mode="update"`` publishes the rows of an aggregation that changed
+    in each micro-batch.
+    """
     return stream.select(F.col("key").cast("string"), F.col("value").cast("string")) \
         .writeStream.format("kafka").option("kafka.bootstrap.servers", servers) \
-        .option("topic", topic).option("checkpointLocation", checkpoint)
+        .option("topic", topic).option("checkpointLocation", checkpoint).outputMode(output_mode)
 
 
 def write_topic_folder(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

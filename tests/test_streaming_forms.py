@@ -153,3 +153,11 @@ def test_user_reports_stream_equal_the_batch_reports_with_sketched_devices(spark
             .select(F.col("g.device_cnt").alias("g"), F.col("w.device_cnt").alias("w")).collect()
         assert len(pairs) == want.count()
         assert all(abs(p["g"] - p["w"]) <= 0.1 * p["w"] for p in pairs)
+
+
+def test_published_report_stream_ends_with_the_batch_messages(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    got = trace.trace_report_publish_stream(spark, folder)
+    want = trace.trace_report_publish(spark, folder)
+    assert got.columns == want.columns
+    assert _rows(got) == _rows(want)
