@@ -395,6 +395,35 @@ def trace_user_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
                              delay="1 hour 1 second", bucket="hour")
 
 
+def trace_app_daily_exact_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact daily app report kept by two streams over the topic, final rows.
+
+    One stream keeps the row measures per (day, version, lib); the other makes
+    (day, version, lib, measure, user) distinct within the day watermark and
+    counts users per measure, so distinct state lives only until the day's
+    watermark passes.  Both upsert changed rows per micro-batch and resume from
+    their checkpoints; their final rows are joined into the report's columns.
+    """
+    base = work_dir(spark, "trace_app_daily_exact_stream")
+    keys = ["day", "app_version", "lib"]
+    clean = S.trace_clean_stream(stream_table(spark, folder, "trace_records"))
+    named = clean.where(F.col("event").isin(list(C.APP_EVENTS)) & F.col("userid").isNotNull())
+    tables = C.measure_tables()
+    counts = S.report_stream(named, keys, tables["APP_EXACT_ROW_MEASURES"])
+    run_available(upsert_by_batch(counts, f"{base}/rows", f"{base}/checkpoint_rows", "update"))
+    users = S.exact_user_pairs_stream(clean)
+    run_available(upsert_by_batch(users, f"{base}/users", f"{base}/checkpoint_users", "update"))
+
+    rows = latest_rows(spark, f"{base}/rows", keys)
+    names = [name for name, *_ in tables["APP_EXACT_DISTINCT_MEASURES"]]
+    pivoted = latest_rows(spark, f"{base}/users", [*keys, "measure"]).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("measure") == n, F.col("users"))).alias(n) for n in names])
+    joined = rows.join(pivoted, [rows[k].eqNullSafe(pivoted[k]) for k in keys], "left")
+    return joined.select(*[rows[k] for k in keys],
+                         *[F.coalesce(pivoted[c], F.lit(0)).cast("bigint").alias(c) if c in names else rows[c]
+                           for c in C.APP_EXACT_COLUMNS if c not in keys])
+
+
 def trace_report_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily SKU report rows published by a stream, final message of each row.
 

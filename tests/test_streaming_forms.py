@@ -161,3 +161,11 @@ def test_published_report_stream_ends_with_the_batch_messages(spark, data_root):
     want = trace.trace_report_publish(spark, folder)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+def test_exact_daily_report_streams_equal_the_batch_report(spark, data_root):
+    for folder in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        got = trace.trace_app_daily_exact_stream(spark, folder)
+        want = trace.trace_app_daily_exact(spark, folder)
+        assert got.columns == want.columns
+        assert _rows(got) == _rows(want)
