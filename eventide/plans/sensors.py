@@ -114,13 +114,14 @@ SELECT 'temp' AS origin, seq, sensor_id, ts, CAST(NULL AS INTEGER) AS vc, temp F
 """
 
 
-def _window_aggs():
+def window_aggregates():
+    """Readings, water-level sum and peak temperature: the values of every sensor window."""
     return {"readings": F.count(F.lit(1)), "sum_vc": _vc_sum(), "max_temp": F.max("temp")}
 
 
 def sensor_tumbling_window(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Readings, water-level sum and peak temperature per sensor and 5-second window."""
-    return tumbling_windows(_readings(spark, folder), ["sensor_id"], "ts", size, _window_aggs())
+    return tumbling_windows(_readings(spark, folder), ["sensor_id"], "ts", size, window_aggregates())
 
 
 SENSOR_TUMBLING_WINDOW_SQL = SENSOR_BASE_SQL + """
@@ -133,7 +134,7 @@ FROM s GROUP BY ALL
 def sensor_sliding_window(spark: SparkSession, folder: str, size: int = 15,
                           slide: int = 5) -> DataFrame:
     """Readings and water-level sum per sensor in 15-second windows sliding every 5 seconds."""
-    return sliding_windows(_readings(spark, folder), ["sensor_id"], "ts", size, slide, _window_aggs())
+    return sliding_windows(_readings(spark, folder), ["sensor_id"], "ts", size, slide, window_aggregates())
 
 
 SENSOR_SLIDING_WINDOW_SQL = SENSOR_BASE_SQL + """
@@ -148,7 +149,7 @@ GROUP BY sensor_id, window_start
 
 def sensor_session_window(spark: SparkSession, folder: str, gap: int = 5) -> DataFrame:
     """Sensor sessions split by gaps longer than 5 seconds, with start, end and counts."""
-    out = session_windows(_readings(spark, folder), ["sensor_id"], "ts", gap, _window_aggs())
+    out = session_windows(_readings(spark, folder), ["sensor_id"], "ts", gap, window_aggregates())
     return out.select("sensor_id", "session_start", "session_end", "readings", "sum_vc", "max_temp")
 
 

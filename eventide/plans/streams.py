@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from eventide.operators.aggregates import word_count as count_words
 from eventide.operators.joins import broadcast_if_small
 from eventide.plans.moves import current_cities
-from eventide.plans.sensors import clean_readings, filtered_totals
+from eventide.plans.sensors import clean_readings, filtered_totals, window_aggregates
 from eventide.session import work_dir
 from eventide.sources import jdbc
 from eventide.sources.tables import read_table, stream_folder, stream_table
 from eventide.sources.topics import csv_value, write_topic_folder
+from eventide.streaming.operators import tumbling_stream
+from eventide.streaming.stateful import RUNNING_SCHEMA, running_totals_stream
 from eventide.streaming.runner import (append_files, append_jdbc_once, latest_rows, per_batch,
                                        run_available, upsert_by_batch)
 
@@ -228,3 +230,31 @@ WITH d AS (SELECT city_id, city_name FROM (SELECT city_id, city_name,
            row_number() OVER (PARTITION BY city_id ORDER BY ts DESC, city_name DESC) AS rn FROM city_versions) WHERE rn = 1)
 SELECT m.seq, m.user_id, m.user_name, m.city_id, m.ts, d.city_name FROM user_moves m JOIN d ON m.city_id = d.city_id
 """
+
+
+def sensor_tumbling_window_stream(spark: SparkSession, folder: str, size: int = 5,
+                                  delay: str = "2 seconds") -> DataFrame:
+    """Per-sensor 5-second window values kept by a stream with a 2-second watermark.
+
+    Each micro-batch upserts the windows that changed; windows older than the
+    watermark leave the state, and readings for them are dropped.  Returns
+    each window's final values.
+    """
+    base = work_dir(spark, "sensor_tumbling_window_stream")
+    readings = clean_readings(stream_table(spark, folder, "sensor_readings"))
+    windows = tumbling_stream(readings, ["sensor_id"], "ts", size, window_aggregates(), delay)
+    run_available(upsert_by_batch(windows, f"{base}/out", f"{base}/checkpoint", "update"))
+    return latest_rows(spark, f"{base}/out", ["sensor_id", "window_start"])
+
+
+def sensor_running_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running water-level sums and counts per sensor from keyed state on a stream.
+
+    Every reading gets one output row; the totals live in per-sensor state
+    across micro-batches and restarts, and the file sink lands each batch once.
+    """
+    base = work_dir(spark, "sensor_running_totals_stream")
+    readings = clean_readings(stream_table(spark, folder, "sensor_readings"))
+    run_available(append_files(running_totals_stream(readings), f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.schema(RUNNING_SCHEMA).parquet(f"{base}/out")
+

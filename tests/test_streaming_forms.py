@@ -169,3 +169,14 @@ def test_exact_daily_report_streams_equal_the_batch_report(spark, data_root):
         want = trace.trace_app_daily_exact(spark, folder)
         assert got.columns == want.columns
         assert _rows(got) == _rows(want)
+
+
+def test_sensor_window_and_running_total_streams_equal_the_batch_jobs(spark, data_root):
+    from eventide.plans import sensors, streams
+
+    for folder in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        for stream_job, batch_job in ((streams.sensor_tumbling_window_stream, sensors.sensor_tumbling_window),
+                                      (streams.sensor_running_totals_stream, sensors.sensor_running_totals)):
+            got, want = stream_job(spark, folder), batch_job(spark, folder)
+            assert got.columns == want.columns
+            assert _rows(got) == _rows(want)
