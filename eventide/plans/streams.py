@@ -24,7 +24,8 @@ from eventide.sources import jdbc
 from eventide.sources.tables import read_table, stream_folder, stream_table
 from eventide.sources.topics import csv_value, write_topic_folder
 from eventide.streaming.operators import tumbling_stream
-from eventide.streaming.stateful import RUNNING_SCHEMA, running_totals_stream
+from eventide.streaming.stateful import (ROLLING_SCHEMA, RUNNING_SCHEMA, changelog_from_rolling,
+                                         rolling_stream, running_totals_stream)
 from eventide.streaming.runner import (append_files, append_jdbc_once, latest_rows, per_batch,
                                        run_available, upsert_by_batch)
 
@@ -258,3 +259,27 @@ def sensor_running_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     run_available(append_files(running_totals_stream(readings), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema(RUNNING_SCHEMA).parquet(f"{base}/out")
 
+
+def sensor_rolling_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running maximum level with the first reading's time, and running minimum level with
+    the newest reading's time, kept per sensor in stream state across batches and restarts."""
+    base = work_dir(spark, "sensor_rolling_reduce_stream")
+    readings = clean_readings(stream_table(spark, folder, "sensor_readings"))
+    run_available(append_files(rolling_stream(readings), f"{base}/out", f"{base}/checkpoint"))
+    rolled = spark.read.schema(ROLLING_SCHEMA).parquet(f"{base}/out")
+    return rolled.select("seq", "sensor_id", "first_ts", "max_vc", "ts", "min_vc")
+
+
+def sensor_retract_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The retract/add changelog of per-sensor count and level sum, emitted by a stream.
+
+    Each reading retracts the sensor's previous aggregate (``is_add`` false)
+    and adds the new one; the first reading of a sensor only adds.
+    """
+    base = work_dir(spark, "sensor_retract_changelog_stream")
+    readings = clean_readings(stream_table(spark, folder, "sensor_readings"))
+    changelog = changelog_from_rolling(rolling_stream(readings))
+    run_available(append_files(changelog, f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.schema("seq BIGINT, sensor_id STRING, is_add BOOLEAN, cnt BIGINT, sum_vc BIGINT") \
+        .parquet(f"{base}/out")
+

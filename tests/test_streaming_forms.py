@@ -180,3 +180,14 @@ def test_sensor_window_and_running_total_streams_equal_the_batch_jobs(spark, dat
             got, want = stream_job(spark, folder), batch_job(spark, folder)
             assert got.columns == want.columns
             assert _rows(got) == _rows(want)
+
+
+def test_rolling_reduce_and_changelog_streams_equal_the_batch_jobs(spark, data_root):
+    from eventide.plans import sensors, streams
+
+    for folder in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        for stream_job, batch_job in ((streams.sensor_rolling_reduce_stream, sensors.sensor_rolling_reduce),
+                                      (streams.sensor_retract_changelog_stream, sensors.sensor_retract_changelog)):
+            got, want = stream_job(spark, folder), batch_job(spark, folder)
+            assert got.columns == want.columns
+            assert _rows(got) == _rows(want)
