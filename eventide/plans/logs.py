@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.logs import body_text, clean_log_events, is_single_json, page_time
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import TABLE_SCHEMAS, read_table, stream_table
+from eventide.streaming.cleaning import log_etl_stream
+from eventide.streaming.runner import run_available
 
 
 def log_etl(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +27,19 @@ def log_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     """Agent log events dropped by cleaning because their body is not one JSON value."""
     events = read_table(spark, folder, "app_logs")
     return events.where(~is_single_json(body_text(F.col("body")))).select("event_id", "body")
+
+
+def log_etl_streamed(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent log cleaning run as a restartable stream; returns the kept events.
+
+    Each micro-batch writes its kept events, its dropped events and the
+    counts of both under its own batch folder, so a batch replayed after a
+    restart rewrites its output instead of repeating it.
+    """
+    base = work_dir(spark, "log_etl_stream")
+    events = stream_table(spark, folder, "app_logs")
+    run_available(log_etl_stream(events, f"{base}/kept", f"{base}/dropped", f"{base}/counts",
+                                 f"{base}/checkpoint"))
+    kept = spark.read.schema(TABLE_SCHEMAS["app_logs"] + ", _batch BIGINT").parquet(f"{base}/kept")
+    return kept.select("event_id", "body", "headers")
+

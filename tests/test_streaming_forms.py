@@ -191,3 +191,12 @@ def test_rolling_reduce_and_changelog_streams_equal_the_batch_jobs(spark, data_r
             got, want = stream_job(spark, folder), batch_job(spark, folder)
             assert got.columns == want.columns
             assert _rows(got) == _rows(want)
+
+
+def test_log_cleaning_stream_keeps_the_batch_events(spark, data_root):
+    from eventide.plans import logs
+
+    folder = f"{data_root}/odd"
+    got, want = logs.log_etl_streamed(spark, folder), logs.log_etl(spark, folder)
+    assert got.columns == want.columns
+    assert _rows(got) == _rows(want)
