@@ -23,7 +23,7 @@ from eventide.session import work_dir
 from eventide.sources import jdbc
 from eventide.sources.tables import read_table, stream_folder, stream_table
 from eventide.sources.topics import csv_value, write_topic_folder
-from eventide.streaming.operators import tumbling_stream
+from eventide.streaming.operators import sliding_stream, tumbling_stream
 from eventide.streaming.stateful import (ROLLING_SCHEMA, RUNNING_SCHEMA, changelog_from_rolling,
                                          rolling_stream, running_totals_stream)
 from eventide.streaming.runner import (append_files, append_jdbc_once, latest_rows, per_batch,
@@ -248,6 +248,18 @@ def sensor_tumbling_window_stream(spark: SparkSession, folder: str, size: int =
     return latest_rows(spark, f"{base}/out", ["sensor_id", "window_start"])
 
 
+def sensor_sliding_window_stream(spark: SparkSession, folder: str, size: int = 15, slide: int = 5,
+                                 delay: str = "2 seconds") -> DataFrame:
+    """Per-sensor 15-second windows sliding every 5 seconds, kept by a stream with a 2-second
+    watermark; each reading updates the three windows it falls in.  Returns each window's
+    final values."""
+    base = work_dir(spark, "sensor_sliding_window_stream")
+    readings = clean_readings(stream_table(spark, folder, "sensor_readings"))
+    windows = sliding_stream(readings, ["sensor_id"], "ts", size, slide, window_aggregates(), delay)
+    run_available(upsert_by_batch(windows, f"{base}/out", f"{base}/checkpoint", "update"))
+    return latest_rows(spark, f"{base}/out", ["sensor_id", "window_start"])
+
+
 def sensor_running_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running water-level sums and counts per sensor from keyed state on a stream.
 

@@ -176,6 +176,7 @@ def test_sensor_window_and_running_total_streams_equal_the_batch_jobs(spark, dat
 
     for folder in (f"{data_root}/sf0.01", f"{data_root}/odd"):
         for stream_job, batch_job in ((streams.sensor_tumbling_window_stream, sensors.sensor_tumbling_window),
+                                      (streams.sensor_sliding_window_stream, sensors.sensor_sliding_window),
                                       (streams.sensor_running_totals_stream, sensors.sensor_running_totals)):
             got, want = stream_job(spark, folder), batch_job(spark, folder)
             assert got.columns == want.columns
