@@ -61,54 +61,55 @@ def share(part: str, whole: str) -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """Each rule votes 1 (good), -1 (bad) or 0 (abstains) on the counts of a text."""
-
-    def vote(value, good, bad):
-        return F.when(bad(value), -1).when(good(value), 1).otherwise(0)
+    """Each rule votes 1 (good), -1 (bad) or 0 (abstains) on the counts of a text.
 
+    Most look for one fault and abstain without it: text that is free of one
+    fault may well have another.
+    """
+    fault = lambda bad: F.when(bad, -1).otherwise(0)
+    length = share("word_chars", "n_words")
     return {
-        "word_length": vote(share("word_chars", "n_words"), lambda x: x.between(3.5, 9), lambda x: (x > 14) | (x < 2)),
-        "symbols": vote(share("n_symbols", "n_words"), lambda x: x < 0.03, lambda x: x > 0.15),
-        "lines": vote(share("n_dup_lines", "n_lines"), lambda x: (x == 0) & (F.col("n_lines") > 2), lambda x: x > 0.3),
-        "repeats": vote(share("n_repeat_words", "n_words"), lambda x: x < 0.1, lambda x: x > 0.3),
-        "capitals": vote(share("n_capitals", "word_chars"), lambda x: x < 0.1, lambda x: x > 0.4),
-        "shouting": vote(share("n_marks", "n_words"), lambda x: x < 0.02, lambda x: x > 0.2),
-        "short_words": vote(share("n_spaces", "n_chars"), lambda x: x.between(0.1, 0.25), lambda x: (x > 0.4) | (x < 0.05)),
+        "prose": F.when(length.between(3, 9) & (share("n_letters", "word_chars") > 0.9)
+                        & (share("n_loose", "n_words") < 0.02), 1).otherwise(0),
+        "word_length": fault((length > 14) | (length < 2)),
+        "symbols": fault(share("n_symbols", "n_words") > 0.15),
+        "letters": fault(share("n_letters", "word_chars") < 0.8),
+        "loose_symbols": fault(share("n_loose", "n_words") > 0.1),
+        "lines": fault(share("n_dup_lines", "n_lines") > 0.3),
+        "repeats": fault(share("n_repeat_words", "n_words") > 0.3),
+        "capitals": fault(share("n_capitals", "word_chars") > 0.4),
+        "shouting": fault(share("n_marks", "n_words") > 0.2),
     }
 
 
-def estimate(votes: DataFrame, names: list[str], rounds: int = 25) -> Column:
+def estimate(votes: DataFrame, names: list[str], good_share: float = 0.8, rounds: int = 20) -> Column:
     """The probability that a row is good, given its votes.
 
-    ``votes`` is first counted by pattern (there are at most 3 to the number of
-    rules), so a round of estimation reads a small table, whatever the input.
-    Rules start as mostly right; counts of one keep unseen votes possible.
+    A rule that votes is right with an unknown accuracy.  The expectation step
+    weighs the votes by the accuracies, the maximisation step sets an accuracy to
+    the rule's agreement with that.  Accuracies stay between 0.6 and 0.99, as
+    rules are written to be right.  ``good_share`` is the share of good rows to
+    expect before any vote.  ``votes`` is first counted by pattern (there
+    are at most 3 to the number of rules), so each round reads a small table.
     """
-    patterns = keep(votes.groupBy(*names).agg(F.count("*").alias("n")), "votes")
-    good = {name: {1: 0.7, 0: 0.2, -1: 0.1} for name in names}
-    bad = {name: {1: 0.2, 0: 0.2, -1: 0.6} for name in names}
-    prior, posterior = 0.8, None
+    patterns = keep(votes.groupBy(*names).agg(F.count("*").alias("n")), "patterns")
+    accuracy = dict.fromkeys(names, 0.8)
     for _ in range(rounds):
-        odds = F.lit(math.log(prior / (1 - prior)))
+        odds = F.lit(math.log(good_share / (1 - good_share)))
         for name in names:
-            ratio = {vote: math.log(good[name][vote] / bad[name][vote]) for vote in (1, 0, -1)}
-            odds = odds + F.when(F.col(name) == 1, ratio[1]).when(F.col(name) == 0, ratio[0]).otherwise(ratio[-1])
-        posterior = 1 / (1 + F.exp(-odds))
-        of = lambda weight, name, vote: F.coalesce(F.sum(F.when(F.col(name) == vote, weight)), F.lit(0.0))
-        sums = patterns.withColumn("good", F.col("n") * posterior).withColumn("bad", F.col("n") - F.col("good")).agg(
-            F.sum("good").alias("good"), F.sum("bad").alias("bad"),
-            *(of(F.col(kind), name, vote).alias(f"{kind} {name} {vote}")
-              for kind in ("good", "bad") for name in names for vote in (1, 0, -1))).first()
-        if sums["good"] is None:
-            break
-        new = (sums["good"] + 1) / (sums["good"] + sums["bad"] + 2)
-        for kind, table in (("good", good), ("bad", bad)):
-            for name in names:
-                table[name] = {vote: (sums[f"{kind} {name} {vote}"] + 1) / (sums[kind] + 3) for vote in (1, 0, -1)}
-        done, prior = abs(new - prior) < 1e-5, new
-        if done:
+            odds = odds + F.col(name) * math.log(accuracy[name] / (1 - accuracy[name]))
+        quality = 1 / (1 + F.exp(-odds))
+        right = lambda name: F.when(F.col(name) == 1, F.col("quality")).when(F.col(name) == -1, 1 - F.col("quality"))
+        sums = patterns.withColumn("quality", quality).agg(
+            *(F.sum(F.col("n") * right(name)).alias(f"right {name}") for name in names),
+            *(F.sum(F.when(F.col(name) != 0, F.col("n"))).alias(f"votes {name}") for name in names)).first()
+        before = dict(accuracy)
+        for name in names:
+            new = ((sums[f"right {name}"] or 0) + 4) / ((sums[f"votes {name}"] or 0) + 5)
+            accuracy[name] = min(max(new, 0.6), 0.99)
+        if all(abs(accuracy[name] - before[name]) < 1e-4 for name in names):
             break
-    return posterior
+    return quality
 
 
 def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -124,12 +125,13 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(
-        "doc_id", text_counts(text).alias("counts"), F.length(text).alias("n_chars"),
-        count_of(text, SPACES).alias("n_spaces"), count_of(text, SYMBOLS).alias("n_symbols"),
+        "doc_id", text_counts(text).alias("counts"),
+        (F.length(text) - count_of(text, SPACES)).alias("word_chars"), count_of(text, SYMBOLS).alias("n_symbols"),
         count_of(text, "!").alias("n_marks"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}", ""))).alias("n_capitals"))
-    found = found.select("doc_id", "counts.of_words.*", "counts.of_lines.*", "n_symbols", "n_marks", "n_capitals",
-                         "n_chars", "n_spaces", (F.col("n_chars") - F.col("n_spaces")).alias("word_chars"))
+        (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("n_capitals"),
+        (F.length(text) - F.length(F.regexp_replace(text, r"\p{L}+", ""))).alias("n_letters"),
+        F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)")).alias("n_loose"))
+    found = found.select("doc_id", "counts.of_words.*", "counts.of_lines.*", "n_symbols", "n_marks", "n_capitals", "n_letters", "n_loose", "word_chars")
     voted = rules()
     found = keep(found.select("doc_id", *(F.col(name).cast("long") for name in COUNTS),
                               *(rule.cast("int").alias(name) for name, rule in voted.items())), "votes")
