@@ -159,8 +159,8 @@ def fit(docs: DataFrame, limit: int = TRAINING_TEXTS) -> Model:
     return train([row["text"] for row in rows], [row["lang"] for row in rows])
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, lang_pred, score, n_switches`` per row.
+def identify(docs: DataFrame, model: Model, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``lang_pred, score, n_switches`` per row, after the columns named in ``carry``.
 
     ``score`` is the language's share of the text's words, by their
     probabilities; ``n_switches`` counts neighbouring words of different
@@ -187,11 +187,12 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 changed[starts] = 0
                 switches[some] = np.add.reduceat(changed, starts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(best, pa.string()), pa.array(share), pa.array(switches, pa.int64())],
-                ["doc_id", "lang_pred", "score", "n_switches"])
+                [*map(batch.column, carry), pa.array(best, pa.string()), pa.array(share), pa.array(switches, pa.int64())],
+                [*carry, "lang_pred", "score", "n_switches"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double, n_switches long")
+    kept = "".join(f"`{name}` {kind}, " for name, kind in docs.select(*carry).dtypes)
+    return docs.select(*dict.fromkeys((*carry, "text"))).mapInArrow(
+        run, f"{kept}lang_pred string, score double, n_switches long")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

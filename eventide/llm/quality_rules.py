@@ -112,10 +112,10 @@ def estimate(votes: DataFrame, names: list[str], good_share: float = 0.8, rounds
     return quality
 
 
-def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, threshold: float = 0.5, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Counts, quality probability and verdict per document.
 
-    ``doc_id``; ``n_words``; ``word_chars``, the characters in words;
+    The columns named in ``carry``; ``n_words``; ``word_chars``, the characters in words;
     ``n_symbols``; ``n_dup_lines``, lines with a word that equal an earlier one;
     ``n_repeat_words``, words in repeated three-word windows; ``base_failed``,
     fewer than 50 words or more than half of them repeated; ``quality``, the
@@ -125,19 +125,19 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(
-        "doc_id", text_counts(text).alias("counts"),
+        F.struct(*carry).alias("carried"), text_counts(text).alias("counts"),
         (F.length(text) - count_of(text, SPACES)).alias("word_chars"), count_of(text, SYMBOLS).alias("n_symbols"),
         count_of(text, "!").alias("n_marks"),
         (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("n_capitals"),
         (F.length(text) - F.length(F.regexp_replace(text, r"\p{L}+", ""))).alias("n_letters"),
         F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)")).alias("n_loose"))
-    found = found.select("doc_id", "counts.of_words.*", "counts.of_lines.*", "n_symbols", "n_marks", "n_capitals", "n_letters", "n_loose", "word_chars")
+    found = found.select("carried", "counts.of_words.*", "counts.of_lines.*", "n_symbols", "n_marks", "n_capitals", "n_letters", "n_loose", "word_chars")
     voted = rules()
-    found = keep(found.select("doc_id", *(F.col(name).cast("long") for name in COUNTS),
+    found = keep(found.select("carried", *(F.col(name).cast("long") for name in COUNTS),
                               *(rule.cast("int").alias(name) for name, rule in voted.items())), "votes")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     quality = estimate(found, list(voted))
-    return found.select("doc_id", *COUNTS, failed.alias("base_failed"), quality.alias("quality")).withColumn(
+    return found.select("carried.*", *COUNTS, failed.alias("base_failed"), quality.alias("quality")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
 
 
