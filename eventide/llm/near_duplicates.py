@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from eventide.llm.common import keep, mix, read_table, text_bytes
 from eventide.llm.components import connected_components
 
-#: Bands of two hash functions (four values) each.  A pair at similarity 0.8
-#: misses every band with probability (1 - 0.8**4)**32, about 5e-8.
-BANDS = 32
+#: Bands of three hash functions (six values) each.  A pair at similarity 0.8
+#: misses every band with probability (1 - 0.8**6)**44, about 2e-6; a pair that
+#: only shares a passage (0.3) meets in one with probability 0.03.
+BANDS, BAND_FUNCTIONS = 44, 3
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -44,15 +45,15 @@ def min_max_bands(shingles: np.ndarray, functions: np.ndarray) -> np.ndarray:
         hashed = np.multiply.outer(functions, shingles[at:at + 2048])
         np.minimum(low, hashed.min(axis=1), out=low)
         np.maximum(high, hashed.max(axis=1), out=high)
-    key = np.arange(1, len(functions) // 2 + 1, dtype=np.uint64)
-    for value in (low[::2], high[::2], low[1::2], high[1::2]):
-        key = mix(key + value)
+    key = np.arange(1, len(functions) // BAND_FUNCTIONS + 1, dtype=np.uint64)
+    for k in range(BAND_FUNCTIONS):
+        key = mix(mix(key + low[k::BAND_FUNCTIONS]) + high[k::BAND_FUNCTIONS])
     return key.view(np.int64)
 
 
 def sign(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id, n_shingles, digest, bands`` of every document."""
-    functions = np.random.default_rng(11).integers(0, 2**32, 2 * BANDS, np.uint32) | np.uint32(1)
+    functions = np.random.default_rng(11).integers(0, 2**32, BANDS * BAND_FUNCTIONS, np.uint32) | np.uint32(1)
 
     def run(batches):
         for batch in batches:
@@ -137,11 +138,13 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if not left:
             break
         if last:
-            side = open_rows.select("band", "label").distinct()
-            pairs = side.select("band", F.col("label").alias("a")).join(
-                side.select("band", F.col("label").alias("b")), "band").where("a > b").select("a", "b").distinct()
             docs = grouped.select("doc_id", "label").distinct()
-            counts = docs.groupBy("label").agg(F.ceil(F.count("*") / 64).alias("parts"))
+            counts = keep(docs.groupBy("label").agg(F.ceil(F.count("*") / 64).alias("parts")), "sizes")
+            # The smaller group comes first: its sets travel to the blocks of the larger one.
+            side = open_rows.select("band", "label").distinct().join(counts, "label").select(
+                "band", F.struct("parts", "label").alias("group"))
+            pairs = side.withColumnRenamed("group", "a").join(side.withColumnRenamed("group", "b"), "band").where(
+                "a < b").select("a.label", F.col("b.label").alias("b")).withColumnRenamed("label", "a").distinct()
             placed = docs.join(counts, "label").join(sets, "doc_id").withColumn(
                 "part", F.pmod(F.xxhash64("doc_id"), "parts"))
             blocks = keep(placed.groupBy("label", "part").agg(F.collect_list("shingles").alias("sets")), "blocks")
