@@ -156,18 +156,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     starts = {length: (group["rank"].to_numpy(), group[["sequence_id", "offset"]].to_numpy())
               for length, group in plan.groupby("length")}
 
+    columns = pieces.columns
+
     def run(batches):
         for batch in batches:
-            batch = batch.to_pandas()
-            out = np.empty((len(batch), 2), np.int64)
-            for length, rows in batch.groupby("length").indices.items():
+            lengths, all_ranks = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
+            out = np.empty((len(lengths), 2), np.int64)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
                 first, places = starts[length]
-                ranks = batch["rank"].to_numpy()[rows]
-                at = np.searchsorted(first, ranks, "right") - 1
+                at = np.searchsorted(first, all_ranks[rows], "right") - 1
                 out[rows] = places[at]
-                out[rows, 0] += ranks - first[at]
-            batch["sequence_id"], batch["offset"] = out[:, 0], out[:, 1]
-            yield pa.RecordBatch.from_pandas(batch.drop(columns="rank"), preserve_index=False)
+                out[rows, 0] += all_ranks[rows] - first[at]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(out[:, 0]), pa.array(out[:, 1])],
+                                             [*columns, "sequence_id", "offset"])
 
     within = Window.partitionBy("slice", "length").orderBy("doc_id", "piece")
     ranked = sliced.withColumn("at", F.row_number().over(within) - 1).join(
