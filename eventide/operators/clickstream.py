@@ -17,6 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.json import exactly_one, is_object_text, is_one_value
 from eventide.functions.timekeys import day_key, hour_key
 
 # Upper-cased app ids the reports cover.
@@ -67,7 +68,8 @@ def parse_trace(records: DataFrame) -> DataFrame:
     ``event_time`` is null unless the value is a JSON object whose ``time``
     has the layout yyyy-MM-dd HH:mm:ss.
     """
-    p = F.from_json(F.col("value"), TRACE_VALUE_SCHEMA, {"allowSingleQuotes": "false"})
+    found = exactly_one(F.col("value"), f"struct<{TRACE_VALUE_SCHEMA}, _end BOOLEAN>", '{"_end":true}')
+    p = F.when((F.size(found) == 2) & F.get(found, F.lit(1))["_end"], F.get(found, F.lit(0)))
     # The one-row generator parses each value once; a plain column would be
     # inlined into every filter predicate pushed below it and parsed again each time.
     parsed = records.select("*", F.inline(F.array(F.struct(p.alias("p")))))
@@ -83,10 +85,10 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
 
     Messages with identical value text are one event.  Rows are kept when the
     value parses with a valid time, ``is_test`` is not true, the upper-cased
-    (untrimmed) app id is in ``apps`` and the event is in ``events``.  Every
-    test depends on the value text alone, so a table is first made distinct on
-    the text (partially on the map side, shuffling nothing but the text) and
-    then parsed once per distinct value, spread over the shuffle partitions.
+    (untrimmed) app id is in ``apps`` and the event is in ``events``.  Messages
+    are parsed and filtered where they are read.  Repeats are then found by a
+    digest of the text next to the typed columns, which all follow from the
+    text; the text itself is not shuffled and not kept as stream state.
 
     With ``watermark`` (for streams), the output keeps a ``<bucket>_ts``
     column (``day_ts`` by default, or ``hour_ts``), the clamped time truncated
@@ -98,7 +100,7 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     now_col = F.lit(now or DEFAULT_NOW).cast("timestamp") if not isinstance(now, Column) else now
     distinct_first = dedupe and not records.isStreaming
     if distinct_first:
-        records = records.select("value").distinct()
+        records = records.select("value")
     parsed = parse_trace(records)
     app = F.upper(F.col("p.app_id"))
     kept = parsed.where(F.col("event_time").isNotNull()
@@ -109,11 +111,12 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     if watermark:
         bucket_col = f"{bucket}_ts"
         kept = kept.withColumn(bucket_col, F.date_trunc(bucket, F.col("_time"))).withWatermark(bucket_col, watermark)
+    kept = kept.withColumn("_digest", F.unhex(F.md5("value")))
     if dedupe and not distinct_first:
         if watermark:
-            kept = kept.dropDuplicatesWithinWatermark(["value"])
+            kept = kept.dropDuplicatesWithinWatermark(["_digest"])
         else:
-            kept = kept.dropDuplicates(["value"])
+            kept = kept.dropDuplicates(["_digest"])
     time = F.col("_time")
     event = F.col("p.event")
     sku = F.when(event.isin("exposure_product", "view_operate"), F.col("p.dataid")) \
@@ -132,16 +135,15 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
         F.col("p.pageduration").try_cast("bigint").alias("pageduration"),
         F.col("p.user_cityid").try_cast("bigint").alias("user_cityid"),
         F.col("p.city_region_id").try_cast("int").alias("city_region_id"),
-        *([F.col(f"{bucket}_ts")] if watermark else []))
-    return out
+        *([F.col(f"{bucket}_ts")] if watermark else []), *(["_digest"] if distinct_first else []))
+    return out.distinct().drop("_digest") if distinct_first else out
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:
     """Messages cleaning cannot use: ``tombstone`` (no value), ``not_json_object``, or
     ``bad_time`` (no time in the layout yyyy-MM-dd HH:mm:ss)."""
     parsed = parse_trace(records)
-    is_object = F.coalesce(F.try_parse_json(F.col("value")).isNotNull()
-                           & F.ltrim(F.col("value")).startswith("{"), F.lit(False))
+    is_object = is_one_value(F.col("value")) & is_object_text(F.col("value"))
     reason = F.when(F.col("value").isNull(), "tombstone") \
         .when(~is_object, "not_json_object").when(F.col("event_time").isNull(), "bad_time")
     return parsed.select("kafka_partition", "kafka_offset", reason.alias("reason")) \
@@ -539,7 +541,8 @@ def event_detail(clean: DataFrame) -> DataFrame:
 def keyword_occurrences(clean: DataFrame) -> DataFrame:
     """One row per keyword occurrence: a JSON array gives its elements, other text itself."""
     rows = clean.where(F.col("keywords").isNotNull())
-    items = F.from_json(F.col("keywords"), "array<string>")
+    found = exactly_one(F.col("keywords"), "array<string>", '["end of value"]')
+    items = F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[0] == "end of value"), F.get(found, F.lit(0)))
     words = F.coalesce(items, F.array(F.col("keywords")))
     return rows.select(F.explode(words).alias("keyword")).where(F.col("keyword").isNotNull())
 

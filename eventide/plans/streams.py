@@ -104,8 +104,7 @@ def sensor_db_append(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "sensor_db_append")
     url = jdbc.derby_url(f"{base}/db")
     readings = clean_readings(stream_table(spark, folder, "sensor_readings")).select("sensor_id", "ts", "vc")
-    run_available(append_jdbc_once(readings, url, "SENSOR_READINGS", f"{base}/checkpoint",
-                                   column_types="sensor_id VARCHAR(200)"))
+    run_available(append_jdbc_once(readings, url, "SENSOR_READINGS", f"{base}/checkpoint"))
     return jdbc.read_query(spark, url, 'SELECT "sensor_id", "ts", "vc" FROM SENSOR_READINGS')
 
 

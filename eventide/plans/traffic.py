@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.traffic import parse_flow_lines, rank_traffic, rank_within_routes, route_of, traffic_totals
 from eventide.session import work_dir
-from eventide.sources.files import write_delimited
+from eventide.sources.files import read_text_fields, write_text_lines
 from eventide.sources.tables import read_table
 
 
@@ -45,9 +45,8 @@ def flow_traffic_totals(spark: SparkSession, folder: str, out_path: str | None =
     """Traffic per phone, also written as tab-separated lines phone, up, down, total."""
     path = out_path or work_dir(spark, "flow_totals")
     totals = _totals(spark, folder)
-    write_delimited(totals.select("phone", "up", "down", "total"), path, "\t")
-    return spark.read.schema("phone STRING, up BIGINT, down BIGINT, total BIGINT") \
-        .option("sep", "\t").csv(path)
+    write_text_lines(totals, path, ["phone", "up", "down", "total"])
+    return read_text_fields(spark, path, "phone STRING, up BIGINT, down BIGINT, total BIGINT")
 
 
 def flow_route_by_prefix(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -63,9 +62,8 @@ def flow_rank_traffic(spark: SparkSession, folder: str, out_path: str | None = N
     """Phones ranked by total traffic, written as one range-ordered text output."""
     path = out_path or work_dir(spark, "flow_ranked")
     ranked = rank_traffic(_totals(spark, folder)).select("position", "phone", "up", "down", "total")
-    write_delimited(ranked, path, "\t")
-    return spark.read.schema("position BIGINT, phone STRING, up BIGINT, down BIGINT, total BIGINT") \
-        .option("sep", "\t").csv(path)
+    write_text_lines(ranked, path, ranked.columns)
+    return read_text_fields(spark, path, "position BIGINT, phone STRING, up BIGINT, down BIGINT, total BIGINT")
 
 
 def flow_sort_within_routes(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

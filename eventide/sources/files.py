@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -35,16 +37,6 @@ def from_rows(spark: SparkSession, rows: Sequence, schema: str) -> DataFrame:
     return spark.createDataFrame(list(rows), schema)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
-    """Write rows as delimited text part files without quoting; nulls become empty fields.
-
-    The part files keep the DataFrame's partition order, so a range-sorted
-    input gives files that are in order one after another.
-    """
-    df.write.mode(mode).option("sep", sep).option("quote", "\u0000") \
-        .option("emptyValue", "").option("nullValue", "").csv(path)
-
-
 def write_text_lines(df: DataFrame, path: str, columns: Sequence[str], sep: str = "\t",
                      mode: str = "overwrite") -> None:
     """Write each row as one text line of its columns joined by ``sep`` (nulls as empty)."""
@@ -52,6 +44,14 @@ def write_text_lines(df: DataFrame, path: str, columns: Sequence[str], sep: str
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
+def read_text_fields(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
+    """Text lines split at ``sep`` into typed columns, with no quoting: the inverse of
+    ``write_text_lines`` for fields that hold neither ``sep`` nor a line break."""
+    fields = F.split("value", re.escape(sep), -1)
+    names = StructType.fromDDL(schema)
+    return spark.read.text(path).select(*[fields[k].cast(field.dataType).alias(field.name) for k, field in enumerate(names)])
+
+
 def read_tagged_folder(spark: SparkSession, path: str, sep: str,
                        layouts: Mapping[str, Sequence[str]], rule: Column) -> DataFrame:
     """Read every text file of a folder, choosing each line's layout from its file name.

@@ -23,12 +23,12 @@ def _rows(df, *cols):
 
 
 def test_join_and_cogroup(spark):
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (2, "d"), (5, "e")], "k INT, l STRING")
-    right = spark.createDataFrame([(1, 4), (2, 5), (3, 6), (4, 5), (2, 6)], "k INT, r INT")
-    assert left.join(right, "k", "left").count() == 6
+    left = spark.createDataFrame([(7, "oak"), (7, "elm"), (9, "fir")], "k INT, l STRING")
+    right = spark.createDataFrame([(7, 30), (8, 10), (7, 20)], "k INT, r INT")
+    assert left.join(right, "k", "left").count() == 5
     out = cogroup_lists(left, right, "k", "l", "r", "ls", "rs")
     got = {r.k: (list(r.ls), list(r.rs)) for r in out.collect()}
-    assert got == {1: (["a"], [4]), 2: (["b", "d"], [5, 6]), 3: ([], [6]), 4: ([], [5]), 5: (["e"], [])}
+    assert got == {7: (["elm", "oak"], [20, 30]), 8: ([], [10]), 9: (["fir"], [])}
 
 
 def test_asof_join_takes_newest_version_at_or_before(spark, monkeypatch):
@@ -68,10 +68,9 @@ def test_reconcile_statuses(spark):
 
 
 def test_words(spark):
-    lines = spark.createDataFrame([("a b c d",)] * 4 + [("a b c",)] * 3 + [("a b",)] * 2 + [("a",)],
-                                  "line STRING").withColumn("w", F.lit(1))
+    lines = spark.createDataFrame([("rain sun rain", 5), ("sun", 3), ("fog", -1), (None, 2)], "line STRING, w INT")
     got = {r.word: r.weight for r in weighted_word_count(lines, "line", "w").collect()}
-    assert got == {"a": 10, "b": 9, "c": 7, "d": 4}
+    assert got == {"rain": 10, "sun": 8, "fog": -1}
     docs = spark.createDataFrame([(" a  b  \nb\n\n   ",), (None,)], "text STRING")
     counts = {r.word: r.occurrences for r in word_count(docs, "text").collect()}
     assert counts == {"": 2, "a": 1, "b": 2}
@@ -79,10 +78,10 @@ def test_words(spark):
 
 
 def test_int_avg_truncates_toward_zero(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 2), ("c", 3), ("b", 4), ("c", 5), ("c", 6),
-                                ("n", -7), ("n", 0), ("z", None)], "k STRING, v INT")
+    df = spark.createDataFrame([("up", 10), ("up", 11), ("up", 12), ("up", 20), ("down", -7), ("down", 0),
+                                ("none", None), ("one", 8)], "k STRING, v INT")
     native = {r.k: r.m for r in df.groupBy("k").agg(int_avg("v").alias("m")).collect()}
-    assert native == {"a": 1, "b": 4, "c": 4, "n": -3, "z": None}
+    assert native == {"up": 13, "down": -3, "none": None, "one": 8}
     register_int_avg(spark, "int_avg_test")
     df.createOrReplaceTempView("int_avg_cases")
     sql = {r.k: r.m for r in spark.sql("SELECT k, int_avg_test(v) AS m FROM int_avg_cases GROUP BY k").collect()}
@@ -114,10 +113,10 @@ def test_array_folds_and_groups(spark):
 
 
 def test_zip_by_position(spark):
-    a = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "x INT")
-    b = spark.createDataFrame([(i,) for i in (3, 4, 5, 6)], "y INT")
+    a = spark.createDataFrame([(i,) for i in (40, 10, 30)], "x INT")
+    b = spark.createDataFrame([(i,) for i in (7, 9, 8)], "y INT")
     out = zip_by_position(a, b, [F.col("x")], [F.col("y")])
-    assert _rows(out, "left_x", "right_y") == [(1, 3), (2, 4), (3, 5), (4, 6)]
+    assert _rows(out, "left_x", "right_y") == [(10, 7), (30, 8), (40, 9)]
 
 
 def test_positions_are_a_total_order(spark):
