@@ -11,6 +11,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,19 @@ from pyspark.sql import functions as F
 from eventide.llm.common import keep, read_table, text_bytes
 
 CAPACITY = 2048
-#: Words remembered with their ids by one task; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words remembered with their ids by a Python worker, over all its tasks (about
+#: 300 MB); beyond that it starts afresh.
+REMEMBERED_WORDS = 1_500_000
+
+
+@cache
+def word_encoder(tokenizer_file: str):
+    """The tokenizer, and the ids of the words it has met in this process."""
+    # Spark runs a task per core; threads of the tokenizer would only compete with these.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file), {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -33,10 +45,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     """
 
     def run(batches):
-        from tokenizers import Tokenizer
+        # Looked up by module, so that the worker's own memory is used from task to task.
+        from eventide.llm.packing import word_encoder
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[bytes, bytes] = {}
+        tokenizer, known = word_encoder(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
