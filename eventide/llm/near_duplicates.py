@@ -21,6 +21,9 @@ from eventide.llm.components import connected_components
 #: misses every band with probability (1 - 0.8**6)**44, about 2e-6; a pair that
 #: only shares a passage (0.3) meets in one with probability 0.03.
 BANDS, BAND_FUNCTIONS = 44, 3
+#: Pairs whose signatures agree in fewer values than similar sets would, by this
+#: many standard deviations, are not compared in full (about one similar pair in 10**8).
+DEVIATIONS = 6
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -36,8 +39,8 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def min_max_bands(shingles: np.ndarray, functions: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band from the minimum and maximum under each hash function."""
+def min_max_bands(shingles: np.ndarray, functions: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """One 64-bit key per band from the minimum and maximum under each hash function, and one byte of each value."""
     shingles = (shingles >> np.uint64(32)).astype(np.uint32)
     low = np.full(len(functions), np.iinfo(np.uint32).max, np.uint32)
     high = np.zeros(len(functions), np.uint32)
@@ -48,27 +51,30 @@ def min_max_bands(shingles: np.ndarray, functions: np.ndarray) -> np.ndarray:
     key = np.arange(1, len(functions) // BAND_FUNCTIONS + 1, dtype=np.uint64)
     for k in range(BAND_FUNCTIONS):
         key = mix(mix(key + low[k::BAND_FUNCTIONS]) + high[k::BAND_FUNCTIONS])
-    return key.view(np.int64)
+    return key.view(np.int64), np.concatenate([low, high]).astype(np.uint8).tobytes()
 
 
 def sign(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands`` of every document."""
+    """``doc_id, n_shingles, digest, bands, sketch`` of every document."""
     functions = np.random.default_rng(11).integers(0, 2**32, BANDS * BAND_FUNCTIONS, np.uint32) | np.uint32(1)
 
     def run(batches):
         for batch in batches:
-            counts, digests, bands = [], [], []
+            counts, digests, bands, sketches = [], [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), shingle)
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                bands.append(min_max_bands(found, functions) if len(found) else [])
+                keys, sketch = min_max_bands(found, functions) if len(found) else ([], b"")
+                bands.append(keys)
+                sketches.append(sketch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+        run, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
@@ -85,34 +91,46 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
 
 def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> bool:
     """Whether any set on the left reaches the similarity with any set on the right."""
-    columns = np.unique(np.concatenate(left))
-    both = np.zeros((len(left), len(right)))
-    for at in range(0, len(columns), 1 << 16):
-        values = columns[at:at + (1 << 16)]
-        tables = []
-        for sets in (left, right):
-            table = np.zeros((len(sets), len(values)), np.float32)
-            for row, found in zip(table, sets):
-                place = np.minimum(np.searchsorted(values, found), len(values) - 1)
-                row[place[values[place] == found]] = 1
-            tables.append(table)
-        both += tables[0] @ tables[1].T
-    sizes = np.add.outer([len(x) for x in left], [len(x) for x in right])
-    return bool((100 * both >= percent * (sizes - both)).any())
+    if len(left) > len(right):
+        left, right = right, left
+    sizes = np.array([len(found) for found in right])
+    values, starts = np.concatenate(right), np.cumsum(sizes) - sizes
+    for found in left:
+        place = np.minimum(np.searchsorted(found, values), len(found) - 1)
+        both = np.add.reduceat(found[place] == values, starts, dtype=np.int64)
+        if (100 * both >= percent * (sizes + len(found) - both)).any():
+            return True
+    return False
 
 
-def confirm(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of labels ``a, b`` for which a set of ``block_a`` is similar to one of ``block_b``."""
+def alike(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> bool:
+    """Whether any sketch on the left agrees with any on the right as often as those of similar sets do."""
+    right, share = np.stack(right), percent / 100
+    least = share * right.shape[1] - DEVIATIONS * (share * (1 - share) * right.shape[1]) ** 0.5
+    return any(np.count_nonzero(right == sketch, axis=1).max() >= least for sketch in left)
+
+
+def matching(pairs: DataFrame, blocks: DataFrame, column: str, kind: type, test, percent: int) -> DataFrame:
+    """The ``pairs`` of blocks whose arrays in ``column`` pass the test."""
 
     def run(batches):
         for batch in batches:
-            linked = [similar(*([np.frombuffer(x, np.uint64) for x in side.as_py()] for side in sides), percent)
-                      for sides in zip(batch.column("sets_a"), batch.column("sets_b"))]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            passed = [test(*([np.frombuffer(x, kind) for x in side.as_py()] for side in sides), percent)
+                      for sides in zip(batch.column("left"), batch.column("right"))]
+            yield batch.drop_columns(["left", "right"]).filter(pa.array(passed, pa.bool_()))
+
+    side = lambda name, to: blocks.select(F.col("block").alias(name), F.col(column).alias(to))
+    return pairs.join(side("block_a", "left"), "block_a").join(side("block_b", "right"), "block_b").select(
+        *pairs.columns, "left", "right").mapInArrow(run, pairs.schema)
 
-    side = lambda name: blocks.select(F.col("block").alias(f"block_{name}"), F.col("sets").alias(f"sets_{name}"))
-    return pairs.join(side("a"), "block_a").join(side("b"), "block_b").select(
-        "a", "b", "sets_a", "sets_b").mapInArrow(run, "a long, b long").distinct()
+
+def confirm(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """The pairs of labels ``a, b`` for which a set of ``block_a`` is similar to one of ``block_b``.
+
+    The short sketches rule out most pairs, so few whole sets travel.
+    """
+    likely = keep(matching(pairs, blocks, "sketches", np.uint8, alike, percent), "likely")
+    return matching(likely, blocks, "sets", np.uint64, similar, percent).select("a", "b").distinct()
 
 
 def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -128,7 +146,7 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     grouped = members.withColumn("label", F.col("doc_id"))
     fits = F.least("n_shingles", "other_shingles") * 100 >= F.greatest("n_shingles", "other_shingles") * percent
-    single = sets.select(F.col("doc_id").alias("block"), F.array("shingles").alias("sets"))
+    single = sets.select(F.col("doc_id").alias("block"), F.array("shingles").alias("sets"), F.array("sketch").alias("sketches"))
     before, turn = None, 0
     while True:
         split = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -147,7 +165,8 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 "a < b").select("a.label", F.col("b.label").alias("b")).withColumnRenamed("label", "a").distinct()
             placed = docs.join(counts, "label").join(sets, "doc_id").withColumn(
                 "part", F.pmod(F.xxhash64("doc_id"), "parts"))
-            blocks = keep(placed.groupBy("label", "part").agg(F.collect_list("shingles").alias("sets")), "blocks")
+            blocks = keep(placed.groupBy("label", "part").agg(
+                F.collect_list("shingles").alias("sets"), F.collect_list("sketch").alias("sketches")), "blocks")
             blocks = blocks.withColumn("block", F.struct("label", "part"))
             names = blocks.select("label", "block")
             pairs = pairs.join(names.select(F.col("label").alias("a"), F.col("block").alias("block_a")), "a").join(
@@ -189,7 +208,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     bands = unique.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     members = keep(bands.join(shared.select("band"), "band", "left_semi").distinct(), "bands")
-    sets = keep(shingle_sets(docs, members.select("doc_id").distinct(), shingle), "sets")
+    wanted = members.select("doc_id").distinct()
+    sketches = unique.select("doc_id", "sketch").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = keep(shingle_sets(docs, wanted, shingle).join(sketches, "doc_id"), "sets")
     labels = link_groups(members, sets, percent)
     groups = first.join(labels, F.col("first_id") == F.col("doc_id"), "left").select(
         "digest", F.coalesce("label", "first_id").alias("component_id"))
