@@ -13,7 +13,6 @@ Design rules at scale:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -104,16 +103,6 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
                         repeat_counted(F.col("_r"), "v", "n").cast(f"array<{rtype}>").alias(right_name))
 
 
-def _time_chunks(df: DataFrame, time_col: str, rows_per_chunk: int | None) -> tuple[int, int]:
-    rows_per_chunk = rows_per_chunk or sequence.ROWS_PER_CHUNK
-    stats = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"] or stats["lo"] is None:
-        return 0, 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return int(stats["lo"]), max(1, math.ceil(span * rows_per_chunk / stats["n"]))
-
-
 def asof_join(probes: DataFrame, versions: DataFrame, key: str, probe_time: str,
               version_time: str, version_cols: Sequence[str],
               rows_per_chunk: int | None = None) -> DataFrame:
@@ -140,8 +129,7 @@ def asof_join(probes: DataFrame, versions: DataFrame, key: str, probe_time: str,
                                .alias("_probe"),
                                F.struct(*[F.col(c) for c in vcols]).alias("_ver"))
     both = tagged_p.unionByName(tagged_v)
-    lo, width = _time_chunks(both, "_t", rows_per_chunk)
-    both = both.withColumn("_chunk", F.floor((F.col("_t") - lo) / width).cast("bigint"))
+    both = sequence.add_order_chunks(both, "_t", rows_per_chunk, "_chunk")
 
     # Every (key, chunk) holding any row gets a carried value, also chunks with probes only.
     last_in_chunk = both.groupBy("_k", "_chunk").agg(F.max("_ver").alias("_last"))

@@ -35,25 +35,44 @@ ROWS_PER_CHUNK = 1 << 16
 _KINDS = ("sum", "count", "count_all", "max", "min", "first")
 
 
+# Shares of the rows at which the order column may be cut; the close cuts at
+# both ends keep a few far-off values from widening the chunks of many rows.
+CUTS = (0.001, 0.01, *(k / 64 for k in range(1, 64)), 0.99, 0.999)
+
+
 def add_order_chunks(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
                      chunk_col: str = CHUNK) -> DataFrame:
     """Add ``chunk_col`` = the range of ``order_col`` a row falls in.
 
-    The width of a range is chosen from the column's span and the row count so
-    that a chunk holds about ``rows_per_chunk`` rows; when the order column is
-    unique a chunk can never hold more rows than its width.  The statistics are
-    one row read on the driver.
+    Approximate quantiles cut the order column into stretches of at least
+    ``rows_per_chunk`` rows, and long stretches into equal spans of about that
+    many rows.  The statistics are one row read on the driver.  A null has a
+    null chunk.
     """
     rows_per_chunk = rows_per_chunk or ROWS_PER_CHUNK
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if n == 0 or lo is None:
+                   F.count(order_col).alias("n"),
+                   F.percentile_approx(order_col, list(CUTS)).alias("cuts")).first()
+    if not stats["n"]:
         return df.withColumn(chunk_col, F.lit(0).cast("bigint"))
-    span = int(hi) - int(lo) + 1
-    width = max(1, math.ceil(span * rows_per_chunk / n))
-    return df.withColumn(chunk_col, F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width))
-                         .cast("bigint"))
+    starts = [(int(stats["lo"]), 0.0)]
+    for value, share in zip(stats["cuts"], CUTS):
+        if value > starts[-1][0] and (share - starts[-1][1]) * stats["n"] >= rows_per_chunk:
+            starts.append((int(value), share))
+    ends = [*starts[1:], (int(stats["hi"]) + 1, 1.0)]
+    chunk, first = None, 0
+    for (start, below), (end, share) in zip(starts, ends):
+        parts = max(1, math.ceil((share - below) * stats["n"] / rows_per_chunk))
+        width = max(1, math.ceil((end - start) / parts))
+        place = F.floor((F.col(order_col) - F.lit(start)) / F.lit(width)) + F.lit(first)
+        chunk = place if chunk is None else F.when(F.col(order_col) >= F.lit(start), place).otherwise(chunk)
+        first += parts
+    return df.withColumn(chunk_col, chunk.cast("bigint"))
+
+
+def with_group_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add the keys as one struct, which equals itself in joins even where a key is null."""
+    return (df.withColumn("_key", F.struct(*keys)), ["_key"]) if keys else (df, [])
 
 
 def _within(kind: str, col: str, order_col: str) -> Column:
@@ -124,6 +143,8 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
     if added:
         chunk_col = CHUNK
         df = add_order_chunks(df, order_col, rows_per_chunk, chunk_col)
+    columns = df.columns
+    df, keys = with_group_key(df, keys)
 
     totals = df.groupBy(*keys, chunk_col).agg(
         *[_chunk_total(kind, col or order_col, order_col).alias(f"_t_{name}")
@@ -142,7 +163,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
         for name, (kind, col) in aggs.items()])
 
     joined = running.join(carried, [*keys, chunk_col], "left")
-    out = joined.select(*df.columns, *[
+    out = joined.select(*columns, *[
         _merge(kind, F.col(f"_c_{name}"), F.col(f"_r_{name}")).alias(name)
         for name, (kind, _) in aggs.items()])
     return out.drop(chunk_col) if added else out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timekeys import window_start
 from eventide.operators.sequence import (add_order_chunks, framed_aggregates, row_numbers,
-                                         running_aggregates)
+                                         running_aggregates, with_group_key)
 
 
 def tumbling_windows(df: DataFrame, keys: Sequence[str], time_col: str, size: int,
@@ -53,9 +53,8 @@ def session_ids(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     and the latest session start of earlier chunks are carried in, so a busy
     key is spread over many tasks.
     """
-    keys = list(keys)
     t = F.col(time_col)
-    chunked = add_order_chunks(df, time_col, rows_per_chunk, "_tchunk")
+    chunked, keys = with_group_key(add_order_chunks(df, time_col, rows_per_chunk, "_tchunk"), keys)
     earlier = Window.partitionBy(*keys).orderBy("_tchunk").rowsBetween(Window.unboundedPreceding, -1)
 
     last_time = chunked.groupBy(*keys, "_tchunk").agg(F.max(time_col).alias("_last"))
