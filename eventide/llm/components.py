@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from eventide.llm.common import keep
 
 
+def merged_neighbours(links: DataFrame) -> DataFrame:
+    """``node, component``: the smallest node at most two links of ``links(a, b)`` away.
+
+    This joins every star of links; longer chains may keep several nodes.  It is
+    a cheap step on the way, where all links are followed to their end later.
+    """
+    both = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b"))
+    low = both.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "b")
+    return both.join(low, "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges(a, b)``: its smallest reachable node.
 
@@ -28,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.union(low.where("low < a")).distinct()
+        large = large.union(low.where("low < a"))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a")
         links = small.select("a", F.col("low").alias("b")).union(

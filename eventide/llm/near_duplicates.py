@@ -8,6 +8,8 @@ as many hash evaluations fill the same number of bands.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.common import keep, mix, read_table, text_bytes
-from eventide.llm.components import connected_components
+from eventide.llm.components import connected_components, merged_neighbours
 
 #: Bands of three hash functions (six values) each.  A pair at similarity 0.8
 #: misses every band with probability (1 - 0.8**6)**44, about 2e-6; a pair that
@@ -134,7 +136,7 @@ def confirm(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, label`` for documents in ``members(band, doc_id, n_shingles)`` that share a band.
+    """``doc_id, label`` of the documents in ``members(band, doc_id, n_shingles)`` that have a link.
 
     Comparing all pairs of a band would be quadratic in a large group of near
     copies.  Instead every document is compared with the centre it shares most
@@ -142,12 +144,13 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     centres until no group shares a band with another, or the number of groups
     that do no longer falls by a third: what is left are mostly different texts.
     Groups that still share a band are then compared whole, block by block, so
-    no link is lost.
+    no link is lost.  A group is named by one of its documents, so the links of
+    all turns together connect the documents; they are followed once, at the end.
     """
     grouped = members.withColumn("label", F.col("doc_id"))
     fits = F.least("n_shingles", "other_shingles") * 100 >= F.greatest("n_shingles", "other_shingles") * percent
     single = sets.select(F.col("doc_id").alias("block"), F.array("shingles").alias("sets"), F.array("sketch").alias("sketches"))
-    before, turn = None, 0
+    found, before, turn = [], None, 0
     while True:
         split = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         open_rows = keep(grouped.join(split.select("band"), "band", "left_semi"), "open_bands")
@@ -171,7 +174,8 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             names = blocks.select("label", "block")
             pairs = pairs.join(names.select(F.col("label").alias("a"), F.col("block").alias("block_a")), "a").join(
                 names.select(F.col("label").alias("b"), F.col("block").alias("block_b")), "b")
-            links = confirm(pairs, blocks, percent)
+            found.append(confirm(pairs, blocks, percent))
+            break
         else:
             centre = open_rows.groupBy("band").agg(F.min(F.struct(
                 F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "n_shingles", "label")).alias("centre"))
@@ -180,15 +184,14 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             near = open_rows.join(centre, "band").where((F.col("label") != F.col("b")) & fits)
             near = near.groupBy("doc_id", "label", "other", "b").agg(F.count("*").alias("shared"))
             near = near.groupBy("doc_id", "label").agg(F.max(F.struct("shared", "other", "b")).alias("best"))
-            links = confirm(near.select(F.col("label").alias("a"), "best.b", F.col("doc_id").alias("block_a"),
-                                        F.col("best.other").alias("block_b")), single, percent)
-        joined = connected_components(links)
-        grouped = keep(grouped.join(joined, F.col("label") == F.col("node"), "left").select(
-            "band", "doc_id", "n_shingles", F.coalesce("component", "label").alias("label")), "grouped")
-        if last:
-            break
-        before, turn = left, turn + 1
-    return grouped.select("doc_id", "label").distinct()
+            links = keep(confirm(near.select(F.col("label").alias("a"), "best.b", F.col("doc_id").alias("block_a"),
+                                             F.col("best.other").alias("block_b")), single, percent), "links")
+            found.append(links)
+            grouped = keep(grouped.join(merged_neighbours(links), F.col("label") == F.col("node"), "left").select(
+                "band", "doc_id", "n_shingles", F.coalesce("component", "label").alias("label")), "grouped")
+            before, turn = left, turn + 1
+    links = reduce(DataFrame.union, found, members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0))
+    return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
