@@ -7,8 +7,6 @@ batch read fails early when the stored layout drifts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared layouts of the raw inputs, column order as stored.
@@ -44,26 +42,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def _is_single_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.isfile(local)
-
-
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a file stream with its declared schema.
 
-    A table stored as a folder of parts is streamed directly; one stored as a
-    single file is picked out of its folder by name, since file streams watch
-    folders.
+    The path is given as a pattern that matches only itself: file streams take
+    a plain path for a folder, but read whatever a pattern matches, so a table
+    may be a single file or a folder of parts in any storage.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    if _is_single_local_file(path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str,

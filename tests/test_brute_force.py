@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import eventide.operators.sequence as sequence
 from eventide.plans import logs, sensors, streams, trace
-from eventide.sources.tables import TABLE_SCHEMAS
+from eventide.sources.tables import TABLE_SCHEMAS, read_table, stream_table
 
 # Made-up agent log bodies, with broken, partial and repeated ones.
 LOG_BODIES = [
@@ -181,6 +181,32 @@ def test_session_lateness_matches_a_direct_simulation(spark, tmp_path, monkeypat
     assert got == want
 
 
+def test_windows_fire_on_time_and_again_for_each_late_reading(spark, tmp_path):
+    readings = [
+        (1, "a", 11, 5), (2, "a", 17, 1),
+        (3, "a", 14, 2), (4, "a", 12, None),  # late: the watermark is 15, the window ends at 15
+        (5, "b", 10, 3),  # late, and the only reading of its window
+        (6, "a", 19, 4),
+        (7, "a", 13, 9),  # dropped: the watermark is 17
+    ]
+    spark.createDataFrame([(*r, 20.0) for r in readings], TABLE_SCHEMAS["sensor_readings"]) \
+        .write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    got = {tuple(r) for r in sensors.sensor_window_firings(spark, str(tmp_path)).collect()}
+    assert got == {("a", 10, None, 1, 5), ("a", 10, 3, 2, 7), ("a", 10, 4, 3, 7), ("b", 10, 5, 1, 3),
+                   ("a", 15, None, 2, 5)}
+
+
+def test_a_table_streams_the_same_as_one_file_and_as_a_folder(spark, data_root, tmp_path):
+    name, whole = "sensor_readings", f"{data_root}/sf0.001"
+    batch = read_table(spark, whole, name)
+    batch.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for folder in (whole, str(tmp_path)):
+        query = stream_table(spark, folder, name).writeStream.format("memory").queryName("streamed") \
+            .trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert Counter(spark.table("streamed").collect()) == Counter(batch.collect())
+
+
 def test_task_context_maps_every_reading_once_and_numbers_rows_per_task(spark, data_root):
     folder = f"{data_root}/sf0.001"
     out = streams.sensor_task_context(spark, folder).collect()

@@ -36,7 +36,7 @@ def _jobs_with_sql():
 JOBS = _jobs_with_sql()
 CHUNKED = {"sensor_session_window", "sensor_count_window", "sensor_sliding_count_window",
            "sensor_running_totals", "sensor_moving_totals", "sensor_rolling_reduce",
-           "sensor_retract_changelog", "sensor_window_lateness", "sensor_late_side_output",
+           "sensor_retract_changelog", "sensor_window_lateness", "sensor_window_firings", "sensor_late_side_output",
            "city_asof_join", "city_latest_join", "order_events_sorted", "flow_rank_traffic",
            "flow_sort_within_routes"}
 
