@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,91 +22,156 @@ from eventide.operators.joins import broadcast_if_small
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-CONTAINERS = frozenset("html body main article section div td blockquote".split())
+CONTAINERS = frozenset("html body main article section div form td blockquote".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that never hold main text, and words in class, id or role that say the same.
-OUTSIDE = frozenset("head nav header footer aside form menu dialog button select figure".split())
-OUTSIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
-    "disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
-    "replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that never hold main text.
+NEVER = frozenset("head nav footer button select".split())
+#: Elements that seldom hold main text, and words in class, id or role that say the same.
+OUTSIDE = frozenset("header aside form menu dialog".split())
+REPLIES = frozenset("comment comments disqus replies reply respond".split())
+OUTSIDE_NAMES = REPLIES | frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent contentinfo cookie cookies "
+    "footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
+    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: A name is no sign against text if it marks more than this share of a page's prose, and at least so many
+#: characters.  Readers' replies are prose too, so their names need almost all of it.
+MOST, NEARLY_ALL, LEAST_PROSE = 0.5, 0.9, 250
 CLOSED_BY = {"p": CONTAINERS | frozenset("p ul ol table h1 h2 h3 h4 h5 h6 pre hr".split()),
              "li": frozenset(["li"]), "td": frozenset(["td", "tr", "th"]), "tr": frozenset(["tr"])}
 
 
-def named(attributes: str) -> list[str]:
-    return re.findall(r"[a-z]+", " ".join("".join(found) for found in NAMES.findall(attributes)).lower())
+class Piece(NamedTuple):
+    """A run of text; ``signs`` are the names against it, each with the path of the container that bears it."""
 
+    at: int
+    path: str
+    signs: tuple[tuple[str, str | None], ...]
+    link: bool
+    heading: bool
+    text: str
 
-def containers(page: str) -> dict[str, list]:
-    """Text and score of each container path of a page: ``path -> [score, [(position, text), ...]]``.
+
+def names_of(attributes: str) -> list[str]:
+    return " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split()
+
+
+def sign_in(name: str) -> str | None:
+    """What a name says against the text: ``x-widget`` for ``x-widget-text``, the whole name if it begins so."""
+    for word in re.finditer(r"[a-z]+", name):
+        if word[0] in OUTSIDE_NAMES:
+            return name[:word.end()] if word.start() else name
+    return None
+
+
+def pieces(page: str) -> list[Piece]:
+    """The text of a page in order, without elements that never hold main text.
 
     A path names the containers from the root, each by tag and class words, so
-    numbers in class names do not tell pages apart.  Text counts fully for its
-    container and half for the next one up; link text counts against it.
+    numbers in class names do not tell pages apart.
     """
-    found: dict[str, list] = defaultdict(lambda: [0.0, []])
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, outside, in a link
+    found: list[Piece] = []
+    stack: list[tuple] = [("", "", (), False, False, False)]  # tag, path, signs, in a link, in a heading, never text
     end = 0
 
     def text(raw: str) -> None:
-        tag, path, outside, link = stack[-1]
-        if raw and not outside:
-            if raw.isspace():
-                found[path][1].append((end, " "))
-                return
-            weight = len(raw) * (-1 if link else 1)
-            found[path][0] += weight
-            found[path.rpartition("/")[0]][0] += weight / 2
-            found[path][1].append((end, raw))
+        if raw and not stack[-1][5]:
+            found.append(Piece(end, *stack[-1][1:5], " " if raw.isspace() else raw))
 
     for token in TOKEN.finditer(page):
         text(page[end:token.start()])
         end = token.end()
         tag = (token[3] or "").lower()
-        if tag and tag not in INLINE and not stack[-1][2]:
-            found[stack[-1][1]][1].append((token.start(), " "))
+        if tag and tag not in INLINE and not stack[-1][5]:
+            found.append(Piece(token.start(), *stack[-1][1:5], " "))
         if not tag or (tag in EMPTY):
             continue
         if token[2]:
             at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             crossed = any(stack[k][0] in CONTAINERS for k in range(at + 1, len(stack)))
-            if at and not (crossed and tag not in CONTAINERS and tag not in OUTSIDE):
+            if at and not (crossed and tag not in CONTAINERS and tag not in OUTSIDE and tag not in NEVER):
                 del stack[at:]
         else:
             while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1][0], ()):
                 stack.pop()
-            _, path, outside, link = stack[-1]
-            if tag in CONTAINERS or token[4]:
-                words = named(token[4])
-                outside = outside or (tag not in ("html", "body") and not OUTSIDE_NAMES.isdisjoint(words))
-                if tag in CONTAINERS:
-                    path = f"{path}/{'.'.join([tag, *words])}"
-            stack.append((tag, path, outside or tag in OUTSIDE, link or tag == "a"))
+            _, path, signs, link, heading, never = stack[-1]
+            names = names_of(token[4]) if token[4] else []
+            if tag in CONTAINERS:
+                path = f"{path}/{'.'.join([tag, *re.findall('[a-z]+', ' '.join(names))])}"
+            # The header of an article holds its title, and a heading may be named after its section's header.
+            around = path if tag in CONTAINERS else None
+            if tag in OUTSIDE and not (tag == "header" and re.search(r"/(?:article|main)\b", path)):
+                signs = (*signs, (f"<{tag}>", around))
+            if names and tag not in ("html", "body"):
+                signs = (*signs, *((sign, around) for sign in map(sign_in, names)
+                                   if sign and not (tag in HEADINGS and sign.endswith("header"))))
+            stack.append((tag, path, signs, link or tag == "a", heading or tag in HEADINGS, never or tag in NEVER))
     text(page[end:] if "<" not in page[end:] else page[end:].partition("<")[0])
-    for path, entry in found.items():
-        if path.rpartition("/")[2].startswith(("article", "main")):
-            entry[0] *= 1.5
     return found
 
 
-def best_path(page: str) -> str | None:
-    found = {path: entry[0] for path, entry in containers(page).items() if entry[0] > 0}
-    return max(found, key=lambda path: (found[path], path)) if found else None
+def within(path: str, outer: str) -> bool:
+    return path == outer or path.startswith(f"{outer}/")
+
+
+def main_pieces(page: str, chosen: str | None = None) -> list[Piece]:
+    """The pieces with no valid sign against them.
+
+    A sign is not valid if it marks most of the prose, or belongs to a container
+    around the ``chosen`` one.
+    """
+    found = pieces(page)
+    if chosen:
+        found = [piece._replace(signs=tuple(sign for sign in piece.signs if not (sign[1] and within(chosen, sign[1]))))
+                 if piece.signs else piece for piece in found]
+    prose = [(len(piece.text), {name for name, _ in piece.signs}) for piece in found if not piece.link and piece.text != " "]
+    marked: dict[str, int] = defaultdict(int)
+    for size, names in prose:
+        for name in names:
+            marked[name] += size
+    reply = lambda name: not REPLIES.isdisjoint(re.findall("[a-z]+", name))
+    void: set[str] = set()
+    for name in sorted(marked, key=lambda name: (reply(name), -marked[name], name)):
+        if marked[name] >= LEAST_PROSE:
+            rest = sum(size for size, names in prose if name not in names and names <= void)
+            if marked[name] > (NEARLY_ALL if reply(name) else MOST) * (marked[name] + rest):
+                void.add(name)
+    return [piece for piece in found if all(name in void for name, _ in piece.signs)]
+
+
+def is_article(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(("article", "main"))
+
+
+def best_path(kept: list[Piece]) -> str | None:
+    """The container with the best score.
+
+    Text counts fully for its container and half for the next one up; link text counts against it.
+    """
+    scores: dict[str, float] = defaultdict(float)
+    for piece in kept:
+        if piece.text != " ":
+            weight = len(piece.text) * (-1 if piece.link else 1)
+            scores[piece.path] += weight
+            scores[piece.path.rpartition("/")[0]] += weight / 2
+    for path in scores:
+        if is_article(path):
+            scores[path] *= 1.5
+    scores = {path: score for path, score in scores.items() if score > 0}
+    return max(scores, key=lambda path: (scores[path], path)) if scores else None
 
 
 def text_at(page: str, path: str | None) -> str:
     """The text under ``path``, or under the page's own best path if it has none there."""
-    found = containers(page)
-    under = lambda path: [part for own, (_, parts) in found.items()
-                          if own == path or own.startswith(f"{path}/") for part in parts]
-    parts = under(path) if path else []
-    if not any(not part.isspace() for _, part in parts):
-        scored = {path: entry[0] for path, entry in found.items() if entry[0] > 0}
-        parts = under(max(scored, key=lambda path: (scored[path], path))) if scored else []
-    return " ".join(html.unescape("".join(part for _, part in sorted(parts, key=lambda x: x[0]))).split())
+    under = lambda kept, path: [piece.text for piece in kept if within(piece.path, path)]
+    parts = under(main_pieces(page, path), path) if path else []
+    if all(map(str.isspace, parts)):
+        kept = main_pieces(page)
+        own = best_path(kept)
+        parts = under(kept, own) if own is not None else []
+    return " ".join(html.unescape("".join(parts)).split())
 
 
 def host_of(url: str = "url"):
@@ -122,7 +188,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     def vote(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array([best_path(page.as_py() or "") for page in batch.column("html")], pa.string())],
+                [batch.column("host"), pa.array([best_path(main_pieces(page.as_py() or "")) for page in batch.column("html")], pa.string())],
                 ["host", "path"])
 
     def extract(batches):

@@ -278,3 +278,17 @@ def test_captures_are_judged_at_fetch_time(spark):
     found = url_filters.filter_captures(captures, changes).where("blocked").select("page_id", "entry").collect()
     assert sorted(map(tuple, found)) == [(2, "bad.example"), (4, "bad.example"), (5, "ok.example/x")]
     assert url_filters.filter_captures(captures.limit(0), changes).count() == 0
+
+
+def test_names_that_mark_the_whole_text_do_not_hide_it():
+    text = "A sentence of the article, long enough to be one. " * 9
+    read = lambda page: html_text.text_at(page, html_text.best_path(html_text.main_pieces(page)))
+    body = f"<p>{text}</p><div class=ad>buy</div><div class=sidebar>aside</div>"
+    for start, end in (("<form action=x>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"),
+                       ("<div class=elementor-widget><div class=inner>", "</div></div>")):
+        assert read(f"<body><nav>menu</nav>{start}{body}{end}<footer>foot</footer>") == text.strip()
+    figure = "<figure><table><tr><th>Year<th>Sum</table><figcaption>Caption</figcaption></figure>"
+    page = f"<article><header><h1>Title</h1></header><h2 class='section-header'>Part</h2><p>{text}</p>{figure}</article>"
+    assert read(page) == f"Title Part {text}Year Sum Caption"
+    replies = f"<div class=comments><p>{text[:300]}</p></div>"
+    assert read(f"<article><p>{text[:200]}</p>{replies}</article>") == text[:200].strip()
