@@ -1,8 +1,9 @@
 """Main text of web pages by a vote of each site's pages.
 
 Pages of one host share a layout.  Every page scores its containers by the prose
-they hold and votes for the path of the best; the host's winning path then tells
-where the text is on all its pages, also on those where the score alone would err.
+they hold and votes for the path of the best, with the title and lead around it; the
+host's winning path then tells where the text is on all its pages, also on those where
+the score alone would err.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ OUTSIDE_NAMES = REPLIES | frozenset(
 #: A name is no sign against text if it marks more than this share of a page's prose, and at least so many
 #: characters.  Readers' replies are prose too, so their names need almost all of it.
 MOST, NEARLY_ALL, LEAST_PROSE = 0.5, 0.9, 250
+#: A run of text outside headings and links counts as prose from so many characters on.
+LEAST_RUN = 40
 CLOSED_BY = {"p": CONTAINERS | frozenset("p ul ol table h1 h2 h3 h4 h5 h6 pre hr".split()),
              "li": frozenset(["li"]), "td": frozenset(["td", "tr", "th"]), "tr": frozenset(["tr"])}
 
@@ -163,13 +166,31 @@ def best_path(kept: list[Piece]) -> str | None:
     return max(scores, key=lambda path: (scores[path], path)) if scores else None
 
 
+def page_path(kept: list[Piece]) -> str | None:
+    """The best container, widened to those around it that add mostly prose: titles, leads and shorter sections.
+
+    The enclosing article or main element is the widest; ``body`` holds the whole page, so it is never widened to.
+    Headings and longer runs of text are prose, links and short labels are not.
+    """
+    best = outer = best_path(kept)
+    while outer and not is_article(outer):
+        outer = outer.rpartition("/")[0]
+        if outer.rpartition("/")[2].partition(".")[0] in ("", "html", "body"):
+            break
+        rest = [piece for piece in kept if piece.text != " " and within(piece.path, outer) and not within(piece.path, best)]
+        prose = sum(len(piece.text) for piece in rest if not piece.link and (piece.heading or len(piece.text) >= LEAST_RUN))
+        if 2 * prose > sum(len(piece.text) for piece in rest):
+            best = outer
+    return best
+
+
 def text_at(page: str, path: str | None) -> str:
     """The text under ``path``, or under the page's own best path if it has none there."""
     under = lambda kept, path: [piece.text for piece in kept if within(piece.path, path)]
     parts = under(main_pieces(page, path), path) if path else []
     if all(map(str.isspace, parts)):
         kept = main_pieces(page)
-        own = best_path(kept)
+        own = page_path(kept)
         parts = under(kept, own) if own is not None else []
     return " ".join(html.unescape("".join(parts)).split())
 
@@ -188,7 +209,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     def vote(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array([best_path(main_pieces(page.as_py() or "")) for page in batch.column("html")], pa.string())],
+                [batch.column("host"), pa.array([page_path(main_pieces(page.as_py() or "")) for page in batch.column("html")], pa.string())],
                 ["host", "path"])
 
     def extract(batches):

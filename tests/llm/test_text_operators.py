@@ -282,7 +282,7 @@ def test_captures_are_judged_at_fetch_time(spark):
 
 def test_names_that_mark_the_whole_text_do_not_hide_it():
     text = "A sentence of the article, long enough to be one. " * 9
-    read = lambda page: html_text.text_at(page, html_text.best_path(html_text.main_pieces(page)))
+    read = lambda page: html_text.text_at(page, html_text.page_path(html_text.main_pieces(page)))
     body = f"<p>{text}</p><div class=ad>buy</div><div class=sidebar>aside</div>"
     for start, end in (("<form action=x>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"),
                        ("<div class=elementor-widget><div class=inner>", "</div></div>")):
@@ -292,3 +292,14 @@ def test_names_that_mark_the_whole_text_do_not_hide_it():
     assert read(page) == f"Title Part {text}Year Sum Caption"
     replies = f"<div class=comments><p>{text[:300]}</p></div>"
     assert read(f"<article><p>{text[:200]}</p>{replies}</article>") == text[:200].strip()
+
+
+def test_title_and_lead_outside_the_body_container_are_kept(spark):
+    lead, text = "The lead tells in one sentence what follows.", "A sentence of the article, long enough to be one. " * 20
+    page = lambda tag: (f"<body><div class=top><a href=x>Home</a> Search</div><{tag}><h1>Title</h1><div class=lead>{lead}</div>"
+                        f"<div class=text><p>{text}</p></div></{tag}><div class=end>All rights reserved</div></body>")
+    rows = [(k, f"https://{tag}.example/{k}", page(tag)) for tag in ("article", "div") for k in range(3)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row.text for row in found} == {f"Title {lead} {text.strip()}"} and len(found) == 6
+    links = f"<div class=page><div class=more>{'<a href=x>Another page</a> ' * 9}</div><div class=text>{text}</div></div>"
+    assert html_text.page_path(html_text.main_pieces(links)) == "/div.page/div.text"
