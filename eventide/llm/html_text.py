@@ -22,6 +22,8 @@ from eventide.operators.joins import broadcast_if_small
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>", re.S | re.I)
+#: A tag that the end of the page breaks off.
+BROKEN_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 CONTAINERS = frozenset("html body main article section div form td blockquote".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
@@ -111,7 +113,7 @@ def pieces(page: str) -> list[Piece]:
                 signs = (*signs, *((sign, around) for sign in map(sign_in, names)
                                    if sign and not (tag in HEADINGS and sign.endswith("header"))))
             stack.append((tag, path, signs, link or tag == "a", heading or tag in HEADINGS, never or tag in NEVER))
-    text(page[end:] if "<" not in page[end:] else page[end:].partition("<")[0])
+    text(BROKEN_TAG.sub("", page[end:]))
     return found
 
 

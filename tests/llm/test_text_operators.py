@@ -303,3 +303,9 @@ def test_title_and_lead_outside_the_body_container_are_kept(spark):
     assert {row.text for row in found} == {f"Title {lead} {text.strip()}"} and len(found) == 6
     links = f"<div class=page><div class=more>{'<a href=x>Another page</a> ' * 9}</div><div class=text>{text}</div></div>"
     assert html_text.page_path(html_text.main_pieces(links)) == "/div.page/div.text"
+
+
+def test_only_a_broken_tag_is_cut_from_the_end_of_a_page():
+    read = lambda page: html_text.text_at(page, None)
+    assert read("if a < b and b < c, a is least") == "if a < b and b < c, a is least"
+    assert read("<p>1 < 2 holds <a href='x") == "1 < 2 holds"
