@@ -18,11 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Template = Callable[[list[dict]], str]
-#: A turn is rendered after at most so many earlier ones, so a very long
-#: conversation takes time in proportion to its turns.
+#: With a context-free template, a turn is rendered after at most so many earlier
+#: ones, so a very long conversation takes time in proportion to its turns.
 CONTEXT_TURNS = 32
 
 
+def context_free(template: Template) -> Template:
+    """Declare that a template writes each turn the same way, whatever turns stand before it."""
+    template.context_free = True
+    return template
+
+
 def escape(text: str) -> str:
     """Break up control strings: every ``<|``, also an escaped one, gets one more backslash inside."""
     return re.sub(r"<(\\*)\|", r"<\1\\|", text)
@@ -32,6 +38,7 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+@context_free
 def marked_turns(turns: list[dict]) -> str:
     """The default template: each turn between a start mark with its role and an end mark."""
     return "".join(f"<|im_start|>{escape(turn['role'])}\n{escape(turn['text'])}<|im_end|>\n" for turn in turns)
@@ -47,7 +54,11 @@ def common(a: str, b: str) -> int:
 
 
 def spans(turns: Iterator[dict], template: Template) -> Iterator[tuple[str, int, int, bool]]:
-    """For each turn: the text it adds, where its own text begins and ends there, and whether earlier output changed."""
+    """For each turn: the text it adds, where its own text begins and ends there, and whether earlier output changed.
+
+    Each turn is rendered after all earlier ones, or after the last few if the template is declared context-free.
+    """
+    first = -CONTEXT_TURNS if getattr(template, "context_free", False) else 0
     context: list[dict] = []
     for turn in turns:
         before = template(context) if context else ""
@@ -57,7 +68,7 @@ def spans(turns: Iterator[dict], template: Template) -> Iterator[tuple[str, int,
         start = common(one, other)
         tail = len(one) - start - 1
         yield after[kept:], max(0, start - kept), max(0, len(after) - tail - kept), kept < len(before)
-        context = [*context, turn][-CONTEXT_TURNS:]
+        context = [*context, turn][first:]
 
 
 def format_turns(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
@@ -67,7 +78,9 @@ def format_turns(conversations: DataFrame, template: Template = marked_turns) ->
     text; ``loss`` marks assistant turns, whose text is learned.  Turns are
     ordered by ``turn``, then role and text; a null role or text is empty, rows
     with a null ``conv_id`` form one conversation, repeated rows are turns of
-    their own.  A conversation is streamed, never held whole.
+    their own.  A conversation is streamed; it is held whole only for a template
+    that is not declared ``context_free``, which also takes time with the square
+    of its turns, as any turn may change what the template writes for others.
     """
 
     def run(batches):

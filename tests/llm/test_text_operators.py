@@ -265,6 +265,20 @@ def test_templates_that_rewrite_history_are_found():
     assert [rewrites for *_, rewrites in chat_format.spans(iter(turns), chat_format.marked_turns)] == [False, False]
 
 
+def test_templates_see_long_conversations_from_the_first_turn(spark):
+    # Made-up turns; the template numbers them and marks the first one once there are 40.
+    def numbered(turns):
+        assert turns[0]["role"] == "system"
+        return "".join(f"{'!' if k == 0 and len(turns) >= 40 else k}:{turn['text']};" for k, turn in enumerate(turns))
+
+    data = spark.createDataFrame([(1, k, "user" if k else "system", f"t{k}") for k in range(45)],
+                                 "conv_id long, turn int, role string, text string")
+    rows = chat_format.format_turns(data, numbered).collect()
+    assert [k for k, row in enumerate(rows) if row.rewrites] == [39]
+    assert [row.rendered for row in rows[36:39]] == ["36:t36;", "37:t37;", "38:t38;"]
+    assert all(row.rendered[row.text_start:row.text_end] == f"t{k}" for k, row in enumerate(rows))
+
+
 def test_captures_are_judged_at_fetch_time(spark):
     changes = spark.createDataFrame([
         ("bad.example", "spam", True, "2024-01-10"), ("bad.example", "spam", False, "2024-03-01"),
