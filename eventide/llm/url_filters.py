@@ -39,9 +39,10 @@ def active_intervals(changes: DataFrame) -> DataFrame:
 
     A change holds until the next one of the same entry and category; the last
     has no end.  Of several changes at one time the removal counts.  Rows with a
-    null are no changes.
+    null are no changes.  Case counts in an entry's path, not in its host.
     """
-    changes = changes.select(F.lower("entry").alias("entry"), "category", "listed", "at").dropna()
+    entry = F.concat(F.lower(F.regexp_extract("entry", "^[^/]*", 0)), F.regexp_extract("entry", "(?s)/.*$", 0))
+    changes = changes.select(entry.alias("entry"), "category", "listed", "at").dropna()
     changes = changes.groupBy("entry", "category", "at").agg(F.min("listed").alias("listed"))
     later = F.lead("at").over(Window.partitionBy("entry", "category").orderBy("at"))
     return changes.withColumn("valid_to", later).where("listed").select(

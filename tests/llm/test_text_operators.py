@@ -294,6 +294,16 @@ def test_captures_are_judged_at_fetch_time(spark):
     assert url_filters.filter_captures(captures.limit(0), changes).count() == 0
 
 
+def test_list_entries_keep_the_case_of_their_path(spark):
+    changes = spark.createDataFrame([("A.com/Ads",), ("B.com",)], "entry string").selectExpr(
+        "entry", "'spam' category", "true listed", "timestamp('2024-01-01') at")
+    urls = ["http://a.com/Ads/x", "http://a.com/ads/x", "http://www.b.com/Y"]
+    captures = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr(
+        "*", "timestamp('2024-02-01') fetched_at")
+    found = url_filters.filter_captures(captures, changes).where("blocked").select("page_id", "entry").collect()
+    assert sorted(map(tuple, found)) == [(0, "a.com/Ads"), (2, "b.com")]
+
+
 def test_names_that_mark_the_whole_text_do_not_hide_it():
     text = "A sentence of the article, long enough to be one. " * 9
     read = lambda page: html_text.text_at(page, html_text.page_path(html_text.main_pieces(page)))
