@@ -1,7 +1,9 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 The network is trained in numpy by backpropagation through short windows; its
-state is carried from window to window, in training and in scoring.  The output
+state is carried from window to window, in training and in scoring.  A sample gives
+its first weights; then all training documents are read once, in rounds: every
+partition trains on its documents, and the weights are averaged.  The output
 is factored: first the class of the next word, then the word within its class.
 Frequent words share learned classes.  All others fall into classes by their
 ending, where exact counts over all training documents, gathered by Spark, give
@@ -11,6 +13,7 @@ their probability; each of these classes keeps a place for an unseen word.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +29,10 @@ LEARNED = CLASSES * CLASS_WORDS
 ENDINGS = 32
 #: Words counted without a shuffle; rarer ones are counted by key.
 COUNTED = 60_000
-#: At most so many training documents shape the network and the word list.
-TRAINING_TEXTS = 2500
+#: So many training documents give the words to list and the network's first weights.
+FIRST_TEXTS = 2500
+#: The partitions' weights are averaged so many times over all training documents.
+ROUNDS = 3
 UNITS = 16
 WINDOW = 16
 
@@ -108,31 +113,36 @@ def window_slopes(net: Network, state: np.ndarray, inputs: np.ndarray, targets:
         states.append(state)
         saved.append(kept)
     chance, back = output(net, np.concatenate(states), targets.T.ravel(), slopes)
-    back, ahead = back.reshape(len(saved), *state.shape), np.zeros_like(state)
-    for (before, column, update, reset, carried, new), own in zip(reversed(saved), back[::-1]):
+    back, ahead, added = back.reshape(len(saved), *state.shape), np.zeros_like(state), []
+    for (before, _, update, reset, carried, new), own in zip(reversed(saved), back[::-1]):
         own = own + ahead
         inner = own * (1 - update) * (1 - new ** 2)
         raw = np.hstack([own * (before - new) * update * (1 - update), inner * carried * reset * (1 - reset)])
-        np.add.at(slopes.gates, column, np.hstack([raw, inner]))
+        added.append(np.hstack([raw, inner]))
         raw = np.hstack([raw, inner * reset])
         slopes.carry += before.T @ raw
         ahead = own * update + raw @ net.carry.T
+    words = inputs.T[::-1].ravel()
+    order = np.argsort(words, kind="stable")
+    found, first = np.unique(words[order], return_index=True)
+    slopes.gates[found] = np.add.reduceat(np.concatenate(added)[order], first)
     return slopes, float(chance.sum()), state
 
 
-def train(texts: list[np.ndarray], steps: int = 500, streams: int = 64) -> Network:
-    """Fit the network on word numbers; every stream reads on where its last window ended."""
+def first_weights(counts: np.ndarray) -> Network:
+    """Small random weights; the biases are the words' frequencies, so training only adds what context tells."""
     rng = np.random.default_rng(3)
     draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     net = Network(draw(LEARNED + ENDINGS, 3 * UNITS), draw(UNITS, 3 * UNITS),
                   draw(UNITS + 1, CLASSES + ENDINGS), draw(CLASSES, UNITS + 1, CLASS_WORDS))
-    line = np.concatenate([np.zeros(1, np.int64), *texts])
-    if len(line) < 2:
-        return net
-    # The biases start at the words' frequencies, so training only adds what context tells.
-    counts = np.bincount(line[1:], minlength=LEARNED + ENDINGS) + 0.5
+    counts = counts + 0.5
     net.classes[-1] = np.log(np.bincount(class_of(np.arange(len(counts))), counts))
     net.words[:, -1] = np.log(counts[:LEARNED].reshape(CLASSES, CLASS_WORDS))
+    return net
+
+
+def learn(net: Network, line: np.ndarray, steps: int, streams: int, rate: float = 0.01) -> None:
+    """Fit the network on a line of word numbers; every stream reads on where its last window ended."""
     starts = np.linspace(0, len(line) - 1, streams, endpoint=False).astype(np.int64)
     state = np.zeros((streams, UNITS), np.float32)
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in vars(net).values()]
@@ -144,7 +154,44 @@ def train(texts: list[np.ndarray], steps: int = 500, streams: int = 64) -> Netwo
             slope = slope / (streams * WINDOW)
             first += 0.1 * (slope - first)
             second += 0.01 * (slope ** 2 - second)
-            weights += 0.01 * (first / (1 - 0.9 ** turn)) / (np.sqrt(second / (1 - 0.99 ** turn)) + 1e-7)
+            weights += rate * (first / (1 - 0.9 ** turn)) / (np.sqrt(second / (1 - 0.99 ** turn)) + 1e-7)
+
+
+def train(texts: list[np.ndarray], steps: int = 500, streams: int = 64, counts: np.ndarray | None = None) -> Network:
+    """A network fitted on texts of word numbers; ``counts`` are the words' frequencies, by default in these texts."""
+    line = np.concatenate([np.zeros(1, np.int64), *texts])
+    net = first_weights(np.bincount(line[1:], minlength=LEARNED + ENDINGS) if counts is None else counts)
+    if len(line) > 1:
+        learn(net, line, steps, streams)
+    return net
+
+
+def train_on_all(read: DataFrame, net: Network, inputs: np.ndarray, rounds: int = ROUNDS) -> Network:
+    """Train on every training document of ``read`` once; each round takes its share of every partition."""
+    for turn in range(rounds):
+        sent = read.sparkSession.sparkContext.broadcast((net, inputs))
+
+        def run(batches):
+            net, inputs = sent.value
+            net, total = Network(*(x.copy() for x in vars(net).values())), 0
+            for batch in batches:
+                line = inputs[np.frombuffer(b"\0\0" + b"".join(batch.column("line").to_pylist()), "<u2")]
+                if len(line) > 1:
+                    streams = min(256, max(1, len(line) // (8 * WINDOW)))
+                    learn(net, line, -(-len(line) // (streams * WINDOW)), streams, 0.002)
+                    total += len(line) - 1
+            if total:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([np.concatenate([x.ravel() for x in vars(net).values()]).astype("<f4").tobytes()], pa.binary()),
+                     pa.array([total], pa.int64())], ["weights", "n"])
+
+        share = read.where(~F.col("held_out") & (F.col("row") % rounds == turn)).select("line")
+        found = share.mapInArrow(run, "weights binary, n long").collect()
+        if found:
+            total = sum(row["n"] for row in found)
+            flat = sum(np.frombuffer(row["weights"], "<f4") * (row["n"] / total) for row in found).astype(np.float32)
+            cuts = np.cumsum([x.size for x in vars(net).values()])[:-1]
+            net = Network(*(part.reshape(x.shape) for part, x in zip(np.split(flat, cuts), vars(net).values())))
     return net
 
 
@@ -173,79 +220,76 @@ def score_texts(net: Network, line: np.ndarray, lengths: np.ndarray) -> np.ndarr
     return out
 
 
-def fit(docs: DataFrame, limit: int = TRAINING_TEXTS) -> tuple[list[bytes], Network]:
-    """The counted words, most frequent first (the end is word 0), and the trained network."""
+def first_texts(docs: DataFrame, limit: int = FIRST_TEXTS) -> tuple[list[bytes], list[list[bytes]]]:
+    """The words to list (the end is word 0), and the words of the texts that they are from."""
     rows = docs.select("doc_id", text_bytes().alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
     texts = [bytes(row["text"]).lower().split() for row in rows]
-    counts: dict[bytes, int] = {}
-    for words in texts:
-        for word in words:
-            counts[word] = counts.get(word, 0) + 1
-    listed = [b" ", *sorted(counts, key=lambda word: (-counts[word], word))[:COUNTED - 1]]
-    number = {word: k for k, word in enumerate(listed[:LEARNED])}
-    return listed, train([np.array([number[word] if word in number else LEARNED + ending(word)
-                                    for word in words] + [0]) for words in texts])
+    counts = Counter(word for words in texts for word in words)
+    return [b" ", *sorted(counts, key=lambda word: (-counts[word], word))[:COUNTED - 1]], texts
 
 
-def read_documents(docs: DataFrame, listed: list[bytes], net: Network) -> DataFrame:
-    """One pass over the texts: the network's part of the score, and the words left to count.
+def read_documents(docs: DataFrame, listed: list[bytes]) -> DataFrame:
+    """One pass over the texts: their words as numbers, and the words left to count.
 
-    ``listed`` holds the numbers of listed words as bytes, ``rare`` a key for
-    every other word, whose last five bits are its class.
+    ``line`` holds two bytes for each word and the end: the number of a listed
+    word, or ``COUNTED`` and the class of another.  ``rare`` holds a key for every
+    other word, whose last five bits are its class.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((listed, net))
+    sent = docs.sparkSession.sparkContext.broadcast(listed)
 
     def run(batches):
-        listed, net = sent.value
-        number = {word: k for k, word in enumerate(listed)}
-        as_input = np.array([k if k < LEARNED else LEARNED + ending(word) for k, word in enumerate(listed)], np.int64)
+        number = {word: k for k, word in enumerate(sent.value)}
         for batch in batches:
-            line, lengths, known, rare = [], [], [], []
+            lines, lengths, rare = [], [], []
             for text in batch.column("text"):
                 words = text.as_py().lower().split()
                 found = np.fromiter((number.get(word, -1) for word in words), np.int64, len(words))
                 missing = np.flatnonzero(found < 0)
-                inputs = as_input[found]
                 keys = np.zeros(len(missing), np.uint64)
                 if len(missing):
                     other = [words[k] for k in missing]
                     kinds = np.fromiter(map(ending, other), np.int64, len(other))
-                    inputs[missing] = LEARNED + kinds
+                    found[missing] = COUNTED + kinds
                     keys = np.fromiter(map(xxhash.xxh3_64_intdigest, other), np.uint64, len(other))
                     keys = keys & ~np.uint64(ENDINGS - 1) | kinds.astype(np.uint64)
-                line += [inputs, [0]]
                 lengths.append(len(words) + 1)
-                known.append(np.append(found[found >= 0], 0).astype("<u2").tobytes())
+                lines.append(np.append(found, 0).astype("<u2").tobytes())
                 rare.append(keys.view(np.int64))
-            chance = score_texts(net, np.concatenate(line).astype(np.int64), np.array(lengths)) if lengths else []
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(lengths, pa.int64()),
-                 pa.array(np.asarray(chance) / np.log(10), pa.float64()), pa.array(known, pa.binary()),
-                 pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "held_out", "n_tokens", "network", "listed", "rare"])
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(lengths, pa.int64()), pa.array(lines, pa.binary()),
+                 pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "held_out", "n_tokens", "line", "rare"])
 
     return docs.select("doc_id", "held_out", text_bytes().alias("text")).mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, network double, listed binary, rare array<long>")
+        run, "doc_id long, held_out boolean, n_tokens long, line binary, rare array<long>")
 
 
-def count_listed(read: DataFrame, size: int) -> np.ndarray:
-    """How often each listed word occurs in training documents."""
+def count_numbers(read: DataFrame) -> np.ndarray:
+    """How often each word number occurs in training documents."""
 
     def run(batches):
-        total = np.zeros(size, np.int64)
+        total = np.zeros(COUNTED + ENDINGS, np.int64)
         for batch in batches:
-            for words in batch.column("listed"):
-                np.add.at(total, np.frombuffer(words.as_py(), "<u2"), 1)
+            for line in batch.column("line"):
+                np.add.at(total, np.frombuffer(line.as_py(), "<u2"), 1)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["word", "n"])
 
-    counts = np.zeros(size, np.int64)
-    for word, n in read.where("not held_out").select("listed").mapInArrow(run, "word long, n long").groupBy("word").agg(
+    counts = np.zeros(COUNTED + ENDINGS, np.int64)
+    for word, n in read.where("not held_out").select("line").mapInArrow(run, "word long, n long").groupBy("word").agg(
             F.sum("n")).collect():
         counts[word] = n
     return counts
 
 
+def network_inputs(kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The network's number for each word number: its rank for the most frequent words, else its class."""
+    inputs = np.append(np.zeros(COUNTED, np.int64), np.arange(ENDINGS)) + LEARNED
+    inputs[:len(kinds)] += kinds
+    frequent = np.append(0, 1 + np.argsort(-counts[1:len(kinds)], kind="stable"))[:LEARNED]
+    inputs[frequent] = np.arange(len(frequent))
+    return inputs
+
+
 def count_rare(read: DataFrame) -> DataFrame:
     """``doc_id, logs, known`` per document and partition, and ``kind, n, words`` per class.
 
@@ -280,7 +324,7 @@ def count_rare(read: DataFrame) -> DataFrame:
         run, "doc_id long, logs double, known long, kind int, n long, words long")
 
 
-def score_documents(docs: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
+def score_documents(docs: DataFrame, limit: int = FIRST_TEXTS) -> DataFrame:
     """Score ``docs(doc_id, text, held_out)``; rows that are not held out are learned from.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -289,37 +333,40 @@ def score_documents(docs: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
     alone and by the network.  A null or empty text is just its end.  Repeated
     rows and null ids are scored like others; other columns are ignored.
     """
-    listed, net = fit(docs.where("not held_out"), limit)
-    read = read_documents(docs, listed, net).withColumn("row", F.monotonically_increasing_id())
-    read = keep(read, "read")
-    counts = count_listed(read, len(listed))
-    rare = keep(count_rare(read), "rare")
+    listed, texts = first_texts(docs.where("not held_out"), limit)
+    read = keep(read_documents(docs, listed).withColumn("row", F.monotonically_increasing_id()), "read")
+    counts = count_numbers(read)
     kinds = np.array([ending(word) for word in listed])
-    sizes = np.zeros((ENDINGS, 2))
-    for kind, n, words in rare.where("kind is not null").groupBy("kind").agg(F.sum("n"), F.sum("words")).collect():
-        sizes[kind] = n, words
-    tokens, words = int(counts.sum() + sizes[:, 0].sum()), int((counts > 0).sum() + sizes[:, 1].sum())
-    outside = np.arange(len(listed)) >= LEARNED
-    sizes += np.stack([np.bincount(kinds[outside], weights[outside], ENDINGS) for weights in (counts, counts > 0)], 1)
-    whole = np.log10(sizes.sum(axis=1) + 1)
-    logs = np.log10(counts + 1)
-    tables = docs.sparkSession.sparkContext.broadcast((logs, np.where(outside, logs - whole[kinds], 0), counts > 0, whole))
+    inputs = network_inputs(kinds, counts)
+    number = {word: inputs[k] for k, word in enumerate(listed)}
+    net = train([np.array([number[word] if word in number else LEARNED + ending(word) for word in words] + [0])
+                 for words in texts], counts=np.bincount(inputs, counts, LEARNED + ENDINGS))
+    net = train_on_all(read, net, inputs)
+    rare = keep(count_rare(read), "rare")
+    rare_words = np.zeros(ENDINGS)
+    for kind, words in rare.where("kind is not null").groupBy("kind").agg(F.sum("words")).collect():
+        rare_words[kind] = words
+    seen = counts > 0
+    seen[COUNTED:] = False  # rare words are looked up one by one
+    tokens, words = int(counts.sum()), int(seen.sum() + rare_words.sum())
+    logs = np.where(np.arange(len(counts)) < COUNTED, np.log10(counts + 1), 0)
+    outside = inputs >= LEARNED
+    sizes = rare_words + sum(np.bincount(inputs[outside] - LEARNED, part[outside], ENDINGS) for part in (counts, seen))
+    inner = np.where(outside, logs - np.log10(sizes + 1)[np.maximum(inputs - LEARNED, 0)], 0)
+    tables = docs.sparkSession.sparkContext.broadcast((net, inputs, logs, inner, seen))
 
     def run(batches):
-        logs, inner, seen, whole = tables.value
+        net, inputs, logs, inner, seen = tables.value
         for batch in batches:
-            out = []
-            for text, rare in zip(batch.column("listed"), batch.column("rare")):
-                at = np.frombuffer(text.as_py(), "<u2")
-                kinds = np.asarray(rare.values.to_numpy(zero_copy_only=False), np.int64) & (ENDINGS - 1)
-                out.append((logs[at].sum(), inner[at].sum() - whole[kinds].sum(), seen[at].sum()))
-            out = np.array(out).reshape(-1, 3)
+            lines = [np.frombuffer(line.as_py(), "<u2") for line in batch.column("line")]
+            chance = score_texts(net, inputs[np.concatenate(lines)], np.array([*map(len, lines)])) if lines else np.empty(0)
+            out = np.array([(logs[at].sum(), inner[at].sum(), seen[at].sum()) for at in lines]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("row", "doc_id", "held_out", "n_tokens", "network")),
+                [*(batch.column(name) for name in ("row", "doc_id", "held_out", "n_tokens")), pa.array(chance / np.log(10)),
                  pa.array(out[:, 0]), pa.array(out[:, 1]), pa.array(out[:, 2].astype(np.int64))],
                 ["row", "doc_id", "held_out", "n_tokens", "network", "base", "inner", "seen"])
 
-    scored = read.select("row", "doc_id", "held_out", "n_tokens", "network", "listed", "rare").mapInArrow(
+    scored = read.select("row", "doc_id", "held_out", "n_tokens", "line").mapInArrow(
         run, "row long, doc_id long, held_out boolean, n_tokens long, network double, base double, inner double, seen long")
     rest = rare.where("kind is null").groupBy(F.col("doc_id").alias("row")).agg(
         F.sum("logs").alias("logs"), F.sum("known").alias("known"))

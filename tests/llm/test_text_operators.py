@@ -333,3 +333,20 @@ def test_only_a_broken_tag_is_cut_from_the_end_of_a_page():
     read = lambda page: html_text.text_at(page, None)
     assert read("if a < b and b < c, a is least") == "if a < b and b < c, a is least"
     assert read("<p>1 < 2 holds <a href='x") == "1 < 2 holds"
+
+
+def test_language_model_learns_from_texts_beyond_the_first(spark):
+    counts = np.zeros(language_model.LEARNED + language_model.ENDINGS)
+    counts[[0, 1, 40]] = 20, 4000, 4000
+    text = np.array([1, 40] * 200 + [0])
+    net, inputs = language_model.first_weights(counts), np.arange(len(counts))
+    rows = [(text.astype("<u2").tobytes(), k == 0, k) for k in range(60)]
+    read = spark.createDataFrame(rows, "line binary, held_out boolean, row long")
+    score = lambda net: language_model.score_texts(net, text, np.array([len(text)]))[0]
+    assert score(language_model.train_on_all(read, net, inputs)) > score(net) + 5
+
+    rng = random.Random(12)
+    docs = table(spark, [invented(rng, 3, "a")] + ["one two three four"] * 40).selectExpr("*", "false held_out")
+    first = docs.where("doc_id = 0").unionByName(docs.where("doc_id > 0"))
+    found = language_model.score_documents(first, limit=1).where("doc_id > 0").collect()
+    assert all(row.score > row.base_score - 1 for row in found)
