@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARLIEST = -5   # a receipt up to 5 s before its payment still matches
@@ -21,6 +21,12 @@ def receipts_of(receipts: DataFrame) -> DataFrame:
     return receipts.select("tx_id", "channel", F.col("ts").alias("receipt_ts")).repartition("tx_id").distinct()
 
 
+def reconcile_status(pay_ts: Column, receipt_ts: Column, earliest: int, latest: int) -> Column:
+    """``matched``, ``matched_late``, ``pay_only`` or ``receipt_only``, by the two times."""
+    return F.when(receipt_ts.isNull(), "pay_only").when(pay_ts.isNull(), "receipt_only") \
+        .when((receipt_ts - pay_ts).between(earliest, latest), "matched").otherwise("matched_late")
+
+
 def reconcile(order_events: DataFrame, receipts: DataFrame, earliest: int = EARLIEST,
               latest: int = LATEST) -> DataFrame:
     """Every payment/receipt pair with a status, plus unpaired rows of either side.
@@ -31,10 +37,7 @@ def reconcile(order_events: DataFrame, receipts: DataFrame, earliest: int = EARL
     """
     pays, recs = payments_of(order_events), receipts_of(receipts)
     joined = pays.join(recs, "tx_id", "full")
-    diff = F.col("receipt_ts") - F.col("pay_ts")
-    status = F.when(F.col("receipt_ts").isNull(), "pay_only") \
-        .when(F.col("pay_ts").isNull(), "receipt_only") \
-        .when(diff.between(earliest, latest), "matched").otherwise("matched_late")
+    status = reconcile_status(F.col("pay_ts"), F.col("receipt_ts"), earliest, latest)
     return joined.select("tx_id", "order_id", "pay_ts", "channel", "receipt_ts", status.alias("status"))
 
 
@@ -60,3 +63,15 @@ def reconcile_alerts(order_events: DataFrame, receipts: DataFrame, pay_wait: int
         .where(F.col("first_pay").isNull() | (F.col("first_pay") > receipt_deadline)) \
         .select("tx_id", F.lit("pay_late").alias("alert"), receipt_deadline.alias("deadline"))
     return late_receipts.unionByName(late_pays).distinct()
+
+
+def daily_settlement(reconciled: DataFrame) -> DataFrame:
+    """Rows of each status and mean wait per day and channel (trimmed, lower case).
+
+    The day is that of the payment, or of the receipt where there is no payment.
+    """
+    count = lambda status: F.count_if(F.col("status") == status).alias(status)
+    day = F.to_date(F.timestamp_seconds(F.coalesce("pay_ts", "receipt_ts")))
+    return reconciled.groupBy(day.alias("day"), F.lower(F.trim("channel")).alias("channel")).agg(
+        *map(count, ("matched", "matched_late", "pay_only", "receipt_only")),
+        F.avg(F.col("receipt_ts") - F.col("pay_ts")).alias("mean_wait"))

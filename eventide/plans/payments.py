@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators.reconcile import reconcile, reconcile_alerts
+from eventide.operators.reconcile import daily_settlement, reconcile, reconcile_alerts
 from eventide.sources.tables import read_table
 
 
@@ -23,6 +23,20 @@ FROM p FULL OUTER JOIN r ON p.tx_id = r.tx_id
 """
 
 
+def payment_reconcile_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily settlement report per payment channel."""
+    return daily_settlement(payment_reconcile(spark, folder))
+
+
+PAYMENT_RECONCILE_DAILY_SQL = f"""
+SELECT CAST(to_timestamp(coalesce(pay_ts, receipt_ts)) AT TIME ZONE 'UTC' AS DATE) AS day, lower(trim(channel)) AS channel,
+       count(*) FILTER (status = 'matched') AS matched, count(*) FILTER (status = 'matched_late') AS matched_late,
+       count(*) FILTER (status = 'pay_only') AS pay_only, count(*) FILTER (status = 'receipt_only') AS receipt_only,
+       avg(receipt_ts - pay_ts) AS mean_wait
+FROM ({PAYMENT_RECONCILE_SQL}) GROUP BY 1, 2
+"""
+
+
 def payment_reconcile_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Final alerts of the streaming reconciler: late receipts and late payments."""
     return reconcile_alerts(read_table(spark, folder, "order_events"),

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timekeys import day_key
 from eventide.operators import clickstream as C
+from eventide.operators.reconcile import EARLIEST, LATEST, reconcile_status
+from eventide.streaming.stateful import END_TIME
 
 
 def _seconds(col: str) -> Column:
@@ -87,6 +89,31 @@ def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ms: str
                          *[F.col(f"r.{c}") for c in right.columns if c != key])
 
 
+def reconcile_stream(pays: DataFrame, receipts: DataFrame, earliest: int = EARLIEST,
+                     latest: int = LATEST) -> DataFrame:
+    """Pairs of payments and receipts as the second of the two arrives, and at the end what stayed alone.
+
+    ``pays`` has ``tx_id, order_id, pay_ts`` and ``receipts`` has ``tx_id, channel,
+    receipt_ts``.  Both also have ``ended``, which is true only in one last row
+    that marks the end of the stream.  The join's event time is one fixed time for
+    all rows but these, so no row is ever late and both sides wait without limit;
+    once both streams have ended, the watermark passes that time, and the outer
+    join gives the rows that never met another.  The rows are those of
+    :func:`eventide.operators.reconcile.reconcile`, without the end rows.
+    """
+    def side(stream: DataFrame, name: str) -> DataFrame:
+        time = F.timestamp_seconds(F.when(F.col("ended"), END_TIME).otherwise(86400)).alias(name)
+        rows = stream.select(*[c for c in stream.columns if c != "ended"], time)
+        return rows.withWatermark(name, "2 days").dropDuplicates()
+
+    joined = side(pays, "_p").alias("p").join(
+        side(receipts, "_r").alias("r"), (F.col("p.tx_id") == F.col("r.tx_id")) & (F.col("_p") == F.col("_r")), "full")
+    ordinary = F.coalesce("_p", "_r") == F.timestamp_seconds(F.lit(86400))
+    return joined.where(ordinary).select(
+        F.coalesce("p.tx_id", "r.tx_id").alias("tx_id"), "order_id", "pay_ts", "channel", "receipt_ts",
+        reconcile_status(F.col("pay_ts"), F.col("receipt_ts"), earliest, latest).alias("status"))
+
+
 def trace_clean_stream(records: DataFrame, events=C.EVENTS, delay: str = "1 day 1 second",
                        bucket: str = "day") -> DataFrame:
     """Clean trace messages on a stream; ``<bucket>_ts`` carries a watermark of ``delay``."""
