@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import exactly_one, is_object_text, is_one_value
@@ -68,8 +68,7 @@ def parse_trace(records: DataFrame) -> DataFrame:
     ``event_time`` is null unless the value is a JSON object whose ``time``
     has the layout yyyy-MM-dd HH:mm:ss.
     """
-    found = exactly_one(F.col("value"), f"struct<{TRACE_VALUE_SCHEMA}, _end BOOLEAN>", '{"_end":true}')
-    p = F.when((F.size(found) == 2) & F.get(found, F.lit(1))["_end"], F.get(found, F.lit(0)))
+    p = exactly_one(F.col("value"), f"struct<{TRACE_VALUE_SCHEMA}, _end STRING>", '{"_end":"%s"}', lambda x: x["_end"])["value"]
     # The one-row generator parses each value once; a plain column would be
     # inlined into every filter predicate pushed below it and parsed again each time.
     parsed = records.select("*", F.inline(F.array(F.struct(p.alias("p")))))
@@ -529,6 +528,62 @@ def sku_hourly(clean: DataFrame) -> DataFrame:
     return report(clean, keys, measure_tables()["SKU_HOURLY_MEASURES"], last_time=True)
 
 
+PROFILE_SCHEMA = ("userid STRING, first_time TIMESTAMP, last_time TIMESTAMP, active_days BIGINT, events BIGINT, "
+                  "app_id STRING, app_version STRING, lib STRING, user_cityid BIGINT")
+
+
+def user_profiles(clean: DataFrame) -> DataFrame:
+    """One row per named user: first and last time, days and events, and the newest known app and city.
+
+    Each of the last four columns holds its value at the latest time at which it
+    is known; of several at that time, the greatest.  Works on tables and streams.
+    """
+    newest = lambda name: F.max(F.when(F.col(name).isNotNull(), F.struct("time", name)))[name].alias(name)
+    return clean.where("userid IS NOT NULL").groupBy("userid").agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+        F.size(F.collect_set("day")).cast("bigint").alias("active_days"), F.count(F.lit(1)).alias("events"),
+        *map(newest, ("app_id", "app_version", "lib", "user_cityid")))
+
+
+def user_retention(clean: DataFrame) -> DataFrame:
+    """How many users of each first day are active on that day and each number of days later.
+
+    A user's rows become one row with its days, which also tells the first one.
+    """
+    users = clean.where("userid IS NOT NULL").groupBy("userid").agg(
+        F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    active = users.select("first_day", F.explode("days").alias("day"))
+    counts = active.groupBy("first_day", F.datediff("day", "first_day").alias("day_no")).agg(F.count(F.lit(1)).alias("users"))
+    # One row per pair of days: small, whatever the number of users.
+    everyone = F.max(F.when(F.col("day_no") == 0, F.col("users"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("retention", F.col("users") / everyone)
+
+
+FUNNEL_STEPS = ("exposed_users", "click_users", "cart_users", "order_users")
+
+
+def purchase_funnel(clean: DataFrame) -> DataFrame:
+    """Users per day of first exposure that reach each of four steps, at times that do not decrease.
+
+    An hour of a user is first reduced to the step it leads to from each step
+    before it, so a busy user's rows never meet: an hour has few distinct times,
+    and a user few hours.
+    """
+    step = F.when(ev("exposure_product"), 1).when(ev("view_operate") & op("0"), 2) \
+        .when(ev("view_operate") & op("2"), 3).when(ev("ordersubmit"), 4)
+    rows = clean.where("userid IS NOT NULL").select("userid", "day", "time", step.alias("step")).where("step IS NOT NULL")
+    hours = rows.groupBy("userid", F.date_trunc("hour", "time").alias("hour")).agg(
+        F.array_sort(F.collect_set(F.struct("time", "step"))).alias("seen"),
+        F.min(F.when(F.col("step") == 1, F.col("day"))).alias("day"))
+    leads_to = F.aggregate("seen", F.array(*map(F.lit, range(5))), lambda steps, row: F.transform(
+        steps, lambda k: F.when(k + 1 == row["step"], row["step"]).otherwise(k)))
+    users = hours.select("userid", "day", F.struct("hour", leads_to.alias("steps")).alias("hour")).groupBy("userid").agg(
+        F.min("day").alias("day"), F.array_sort(F.collect_list("hour")).alias("hours"))
+    reached = F.aggregate("hours", F.lit(0), lambda k, hour: F.get(hour["steps"], k))
+    return users.where("day IS NOT NULL").select("day", reached.alias("reached")).groupBy("day").agg(
+        *(F.count_if(F.col("reached") >= k + 1).alias(name) for k, name in enumerate(FUNNEL_STEPS)))
+
+
 def event_detail(clean: DataFrame) -> DataFrame:
     """One row per clean event with the SKU it is attributed to and its hour key."""
     attributed = F.when(ev("exposure_product") | op("2", "3"), F.col("dataid")) \
@@ -541,8 +596,7 @@ def event_detail(clean: DataFrame) -> DataFrame:
 def keyword_occurrences(clean: DataFrame) -> DataFrame:
     """One row per keyword occurrence: a JSON array gives its elements, other text itself."""
     rows = clean.where(F.col("keywords").isNotNull())
-    found = exactly_one(F.col("keywords"), "array<string>", '["end of value"]')
-    items = F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[0] == "end of value"), F.get(found, F.lit(0)))
+    items = exactly_one(F.col("keywords"), "array<string>", '["%s"]', lambda x: F.get(x, F.lit(0)))["value"]
     words = F.coalesce(items, F.array(F.col("keywords")))
     return rows.select(F.explode(words).alias("keyword")).where(F.col("keyword").isNotNull())
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from eventide.functions.timekeys import day_key, hour_key
 from eventide.operators import clickstream as C
 from eventide.session import work_dir
-from eventide.sources.tables import read_table, stream_table
+from eventide.sources.tables import read_table, spread_scan, stream_table
 from eventide.streaming import operators as S
 from eventide.streaming.cleaning import trace_clean_to_table
+from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.runner import latest_rows, run_available, upsert_by_batch
 
 
 def _clean(spark: SparkSession, folder: str, events=C.EVENTS) -> DataFrame:
     """Clean trace events from the raw topic table."""
-    return C.clean_trace(read_table(spark, folder, "trace_records"), events=events)
+    return C.clean_trace(spread_scan(read_table(spark, folder, "trace_records").select("value")), events=events)
 
 
 def trace_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +75,16 @@ def trace_event_detail(spark: SparkSession, folder: str) -> DataFrame:
     return C.event_detail(_clean(spark, folder))
 
 
+def trace_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users first seen on a day that come back on each later day."""
+    return C.user_retention(_clean(spark, folder))
+
+
+def trace_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users first shown a product on a day that then click, add to cart and order."""
+    return C.purchase_funnel(_clean(spark, folder))
+
+
 def trace_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """How often each search keyword occurs."""
     return C.search_keywords(_clean(spark, folder))
@@ -145,6 +156,36 @@ SELECT CAST(strftime(time, '%Y%m%d%H') AS BIGINT) AS hour_key, app_id, app_versi
 FROM clean GROUP BY 1, 2, 3, 4
 """
 
+TRACE_USER_PROFILE_SQL = CLEAN_SQL + """
+SELECT userid, min(time) AS first_time, max(time) AS last_time, count(DISTINCT day) AS active_days, count(*) AS events,
+       max({'t': time, 'v': app_id}) FILTER (app_id IS NOT NULL).v AS app_id,
+       max({'t': time, 'v': app_version}) FILTER (app_version IS NOT NULL).v AS app_version,
+       max({'t': time, 'v': lib}) FILTER (lib IS NOT NULL).v AS lib,
+       max({'t': time, 'v': user_cityid}) FILTER (user_cityid IS NOT NULL).v AS user_cityid
+FROM clean WHERE userid IS NOT NULL GROUP BY userid
+"""
+
+TRACE_USER_RETENTION_SQL = CLEAN_SQL + """
+, active AS (SELECT DISTINCT userid, day FROM clean WHERE userid IS NOT NULL),
+firsts AS (SELECT userid, min(day) AS first_day FROM active GROUP BY userid),
+counts AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, count(*) AS users
+           FROM active JOIN firsts USING (userid) GROUP BY 1, 2)
+SELECT first_day, day_no, users, users / max(users) FILTER (day_no = 0) OVER (PARTITION BY first_day) AS retention FROM counts
+"""
+
+TRACE_PURCHASE_FUNNEL_SQL = CLEAN_SQL + """
+, steps AS (SELECT userid, time, day, CASE WHEN event = 'exposure_product' THEN 1
+                   WHEN event = 'view_operate' AND operatetype = '0' THEN 2
+                   WHEN event = 'view_operate' AND operatetype = '2' THEN 3 WHEN event = 'ordersubmit' THEN 4 END AS step
+            FROM clean WHERE userid IS NOT NULL),
+a AS (SELECT userid, min(time) AS time, min(day) AS day FROM steps WHERE step = 1 GROUP BY userid),
+b AS (SELECT userid, min(s.time) AS time FROM steps s JOIN a USING (userid) WHERE step = 2 AND s.time >= a.time GROUP BY userid),
+c AS (SELECT userid, min(s.time) AS time FROM steps s JOIN b USING (userid) WHERE step = 3 AND s.time >= b.time GROUP BY userid),
+d AS (SELECT userid, min(s.time) AS time FROM steps s JOIN c USING (userid) WHERE step = 4 AND s.time >= c.time GROUP BY userid)
+SELECT day, count(*) AS exposed_users, count(b.time) AS click_users, count(c.time) AS cart_users, count(d.time) AS order_users
+FROM a LEFT JOIN b USING (userid) LEFT JOIN c USING (userid) LEFT JOIN d USING (userid) GROUP BY day
+"""
+
 TRACE_EVENT_DETAIL_SQL = CLEAN_SQL + """
 SELECT time, CAST(strftime(time, '%Y%m%d%H') AS BIGINT) AS hour_key, app_id, app_version, lib, userid, device_id,
        event, operatetype, pageid, session_event,
@@ -344,6 +385,19 @@ def _named(clean: DataFrame) -> DataFrame:
     return clean.withColumn("userid", F.coalesce(F.col("userid"), F.lit("0")))
 
 
+def trace_user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of each user, kept in a keyed table by a stream over the topic.
+
+    Messages may come late, repeated or in another order: the stream remembers
+    all of them and all users, without a watermark.
+    """
+    base = work_dir(spark, "trace_user_profile")
+    profiles = KeyedTable(f"{base}/profiles", ["userid"], C.PROFILE_SCHEMA)
+    clean = C.clean_trace(stream_table(spark, folder, "trace_records"))
+    run_available(profiles.keep_updated(C.user_profiles(clean), f"{base}/checkpoint"))
+    return profiles.read(spark)
+
+
 def trace_app_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The daily app report kept by a stream with a one-day watermark, final rows."""
     return _report_by_stream(spark, folder, "trace_app_daily_stream", S.app_daily_stream,
