@@ -362,35 +362,15 @@ FROM c WHERE status <> 'dropped' GROUP BY sensor_id, window_start
 """
 
 
-def sensor_window_firings(spark: SparkSession, folder: str, size: int = 5, delay: int = 2,
-                          lateness: int = 2) -> DataFrame:
-    """Every result that a 5-second window publishes: one on time, then one per late reading.
-
-    A window first fires when the watermark passes its end, with the readings
-    that were on time (``fired_by`` is null), and again for every late reading
-    it accepts (``fired_by`` is that reading's ``seq``), with all readings so
-    far.  Redelivered readings of one ``seq`` arrive together and fire once.
-    A window with late readings only has no firing on time.  The last firing of
-    a window is its row in :func:`sensor_window_lateness`.
-    """
-    marked = _lateness(spark, folder, size, delay, lateness).where(F.col("status") != "dropped")
-    # On-time readings are summed before the shuffle, so a window has one row besides its late readings.
-    steps = marked.groupBy("sensor_id", "window_start", F.when(F.col("status") == "late", F.col("seq")).alias("fired_by")) \
-        .agg(F.count(F.lit(1)).alias("readings"), _vc_sum().alias("sum_vc"))
-    so_far = Window.partitionBy("sensor_id", "window_start").orderBy(F.col("fired_by").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.select("sensor_id", "window_start", "fired_by", F.sum("readings").over(so_far).alias("readings"),
-                        F.sum("sum_vc").over(so_far).alias("sum_vc"))
-
-
 SENSOR_WINDOW_FIRINGS_SQL = _LATENESS_SQL + """
-SELECT sensor_id, window_start, CAST(NULL AS BIGINT) AS fired_by, count(*) AS readings, CAST(sum(vc) AS BIGINT) AS sum_vc
-FROM c WHERE status = 'on_time' GROUP BY sensor_id, window_start
-UNION ALL
-SELECT DISTINCT l.sensor_id, l.window_start, l.seq, l.readings, l.sum_vc FROM (
-  SELECT *, count(*) OVER w AS readings, CAST(sum(vc) OVER w AS BIGINT) AS sum_vc FROM c WHERE status <> 'dropped'
-  WINDOW w AS (PARTITION BY sensor_id, window_start ORDER BY seq)) l
-WHERE l.status = 'late'
+, f AS (SELECT sensor_id, window_start, false AS late, CAST(NULL AS BIGINT) AS seq, count(*) AS readings, CAST(sum(vc) AS BIGINT) AS sum_vc
+        FROM c WHERE status = 'on_time' GROUP BY sensor_id, window_start
+        UNION ALL
+        SELECT sensor_id, window_start, true, seq, readings, sum_vc FROM (
+          SELECT *, count(*) OVER w AS readings, CAST(sum(vc) OVER w AS BIGINT) AS sum_vc FROM c WHERE status <> 'dropped'
+          WINDOW w AS (PARTITION BY sensor_id, window_start ORDER BY seq)) WHERE status = 'late')
+SELECT sensor_id, window_start, row_number() OVER (PARTITION BY sensor_id, window_start ORDER BY seq NULLS FIRST) AS firing,
+       late, seq, readings, sum_vc FROM f
 """
 
 

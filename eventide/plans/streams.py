@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from eventide.operators.aggregates import word_count as count_words
 from eventide.operators.joins import broadcast_if_small
 from eventide.plans.moves import current_cities
-from eventide.plans.sensors import clean_readings, filtered_totals, window_aggregates
+from eventide.plans.sensors import SENSOR_BASE_SQL, SENSOR_WINDOW_FIRINGS_SQL, clean_readings, filtered_totals, window_aggregates
 from eventide.session import work_dir
 from eventide.sources import jdbc
 from eventide.sources.tables import read_table, stream_folder, stream_table
 from eventide.sources.topics import csv_value, write_topic_folder
+from eventide.streaming.carried import (ARRIVAL, LATEST_RESULT, MONITOR_RESULT, MONITOR_STATE, SESSION_FIRINGS,
+                                        SESSION_STATE, VERSION_STATE, WINDOW_FIRINGS, WINDOW_STATE, carry, close,
+                                        latest_versions, reading_monitor, session_firings, window_firings)
 from eventide.streaming.operators import sliding_stream, tumbling_stream
 from eventide.streaming.stateful import (ROLLING_SCHEMA, RUNNING_SCHEMA, changelog_from_rolling,
                                          rolling_stream, running_totals_stream)
-from eventide.streaming.runner import (append_files, append_jdbc_once, latest_rows, per_batch,
+from eventide.streaming.runner import (BATCH_COL, append_files, append_jdbc_once, latest_rows, per_batch,
                                        run_available, upsert_by_batch)
 
 DEFAULT_SENSOR = "ws_0000000"
@@ -294,3 +297,63 @@ def sensor_retract_changelog_stream(spark: SparkSession, folder: str) -> DataFra
     return spark.read.schema("seq BIGINT, sensor_id STRING, is_add BOOLEAN, cnt BIGINT, sum_vc BIGINT") \
         .parquet(f"{base}/out")
 
+
+
+def _fired(spark: SparkSession, folder: str, name: str, state: str, step, result: str) -> DataFrame:
+    """Run the readings through ``step`` as a stream and end it; the firings."""
+    base = work_dir(spark, name)
+    readings = clean_readings(stream_table(spark, folder, "sensor_readings")).drop("temp")
+    run_available(carry(readings, base, state, step, f"{base}/checkpoint"))
+    close(spark, base, state, step)
+    return spark.read.schema(result).parquet(f"{base}/firings").drop(BATCH_COL)
+
+
+def sensor_window_firings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every firing of the 5-second windows; dropped readings are written next to them."""
+    return _fired(spark, folder, "sensor_window_firings", WINDOW_STATE, window_firings(), WINDOW_FIRINGS)
+
+
+def sensor_session_firings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every firing of the sessions split by 5-second gaps; dropped readings are written next to them."""
+    return _fired(spark, folder, "sensor_session_firings", SESSION_STATE, session_firings(), SESSION_FIRINGS)
+
+
+def sensor_count_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving totals, groups of five, and the last five at every second reading of each sensor."""
+    base = work_dir(spark, "sensor_count_monitor")
+    readings = clean_readings(stream_table(spark, folder, "sensor_readings")).drop("temp")
+    run_available(carry(readings, base, MONITOR_STATE, reading_monitor(), f"{base}/checkpoint"))
+    return spark.read.schema(MONITOR_RESULT).parquet(f"{base}/results").drop(BATCH_COL)
+
+
+SENSOR_COUNT_MONITOR_SQL = SENSOR_BASE_SQL + """
+, r AS (SELECT seq, sensor_id, row_number() OVER w AS n, count(*) OVER three AS n3, CAST(sum(vc) OVER three AS BIGINT) AS s3,
+               CAST(sum(vc) OVER five AS BIGINT) AS s5 FROM s
+        WINDOW w AS (PARTITION BY sensor_id ORDER BY seq),
+               three AS (PARTITION BY sensor_id ORDER BY seq ROWS 2 PRECEDING),
+               five AS (PARTITION BY sensor_id ORDER BY seq ROWS 4 PRECEDING))
+SELECT 'moving' AS kind, seq, sensor_id, n, n3 AS readings, s3 AS sum_vc FROM r
+UNION ALL SELECT 'group', seq, sensor_id, n, 5, s5 FROM r WHERE n % 5 = 0
+UNION ALL SELECT 'sliding', seq, sensor_id, n, 5, s5 FROM r WHERE n >= 5 AND n % 2 = 1
+"""
+
+
+def city_latest_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves with the newest city name that had arrived by then, an hour after the version's own time."""
+    base = work_dir(spark, "city_latest_join_stream")
+    names = [part.split()[0] for part in ARRIVAL.split(", ")]
+    moves = stream_table(spark, folder, "user_moves").withColumns(
+        {"city_name": F.lit(None).cast("string"), "is_version": F.lit(False)})
+    versions = stream_table(spark, folder, "city_versions").withColumns(
+        {"seq": F.lit(None).cast("bigint"), "user_name": F.lit(None).cast("string"), "is_version": F.lit(True)})
+    rows = moves.select(*names).unionByName(versions.select(*names))
+    run_available(carry(rows, base, VERSION_STATE, latest_versions(), f"{base}/checkpoint"))
+    return spark.read.schema(LATEST_RESULT).parquet(f"{base}/moves").drop(BATCH_COL)
+
+
+CITY_LATEST_JOIN_STREAM_SQL = """
+WITH c AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS clock FROM user_moves)
+SELECT seq, user_name, city_id, ts, version_ts, city_name FROM (
+  SELECT c.*, v.ts AS version_ts, v.city_name, row_number() OVER (PARTITION BY seq ORDER BY v.ts DESC, v.city_name DESC) AS rn
+  FROM c JOIN city_versions v ON c.city_id = v.city_id AND v.ts + 3600000 <= c.clock) WHERE rn = 1
+"""
