@@ -26,27 +26,34 @@ from eventide.sources.topics import csv_value, write_topic_folder
 from eventide.streaming.carried import (ARRIVAL, LATEST_RESULT, MONITOR_RESULT, MONITOR_STATE, SESSION_FIRINGS,
                                         SESSION_STATE, VERSION_STATE, WINDOW_FIRINGS, WINDOW_STATE, carry, close,
                                         latest_versions, reading_monitor, session_firings, window_firings)
+from eventide.streaming.keyed_table import KeyedTable, current_rows
 from eventide.streaming.operators import sliding_stream, tumbling_stream
 from eventide.streaming.stateful import (ROLLING_SCHEMA, RUNNING_SCHEMA, changelog_from_rolling,
                                          rolling_stream, running_totals_stream)
-from eventide.streaming.runner import (BATCH_COL, append_files, append_jdbc_once, latest_rows, per_batch,
-                                       run_available, upsert_by_batch)
+from eventide.streaming.runner import (BATCH_COL, append_files, append_jdbc_once, per_batch, run_available)
 
 DEFAULT_SENSOR = "ws_0000000"
 SENSOR_SCHEMA = "seq BIGINT, sensor_id STRING, ts BIGINT, vc INT, temp DOUBLE"
 
 
+def word_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["word"], "word STRING, occurrences BIGINT")
+
+
+def sensor_count_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["sensor_id"], "sensor_id STRING, readings BIGINT, sum_vc BIGINT")
+
+
 def stream_word_count_to(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Cumulative word counts of a text stream; each batch writes only the words that changed."""
-    counts = count_words(stream, "text")
-    run_available(upsert_by_batch(counts, out, checkpoint, "update"))
+    """Cumulative word counts of a text stream, kept in a table by word; each batch upserts the words that changed."""
+    run_available(word_table(out).keep_updated(count_words(stream, "text"), checkpoint))
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over documents arriving as a stream."""
     base = work_dir(spark, "stream_word_count")
     stream_word_count_to(stream_table(spark, folder, "documents"), f"{base}/out", f"{base}/checkpoint")
-    return latest_rows(spark, f"{base}/out", ["word"]).select("word", "occurrences")
+    return word_table(f"{base}/out").read(spark)
 
 
 def batch_word_count(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,24 +71,23 @@ def resumable_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Per-sensor reading counts and level sums kept in checkpointed state.
 
     Stopping and calling this again with the same checkpoint continues from
-    the last committed batch; rewritten batches overwrite their own output.
+    the last committed batch; a batch that was committed already changes nothing.
     """
     readings = clean_readings(stream)
     totals = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"),
                                                F.sum(F.col("vc").cast("bigint")).alias("sum_vc"))
-    run_available(upsert_by_batch(totals, out, checkpoint, "update"))
+    run_available(sensor_count_table(out).keep_updated(totals, checkpoint))
 
 
 def resumable_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["sensor_id"]).select("sensor_id", "readings", "sum_vc")
+    return sensor_count_table(out).read(spark)
 
 
 def filtered_totals_stream(spark: SparkSession, folder: str, min_vc: int = 20) -> DataFrame:
     """Water-level totals per sensor kept as an updatable table by a stream."""
     base = work_dir(spark, "sensor_filtered_totals")
     totals = filtered_totals(clean_readings(stream_table(spark, folder, "sensor_readings")), min_vc)
-    run_available(upsert_by_batch(totals, f"{base}/out", f"{base}/checkpoint", "update"))
-    return latest_rows(spark, f"{base}/out", ["sensor_id"])
+    return current_rows(totals, base, ["sensor_id"])
 
 
 def sensor_csv_sink(spark: SparkSession, folder: str, sensor: str = DEFAULT_SENSOR) -> DataFrame:
@@ -134,8 +140,7 @@ def sensor_processing_time_window(spark: SparkSession, folder: str, size: str =
         .agg(F.count(F.lit(1)).alias("readings")) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "sensor_id", "readings")
-    run_available(upsert_by_batch(counts, f"{base}/out", f"{base}/checkpoint", "update"))
-    return latest_rows(spark, f"{base}/out", ["window_start", "window_end", "sensor_id"])
+    return current_rows(counts, base, ["window_start", "window_end", "sensor_id"])
 
 
 def city_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,8 +251,7 @@ def sensor_tumbling_window_stream(spark: SparkSession, folder: str, size: int =
     base = work_dir(spark, "sensor_tumbling_window_stream")
     readings = clean_readings(stream_table(spark, folder, "sensor_readings"))
     windows = tumbling_stream(readings, ["sensor_id"], "ts", size, window_aggregates(), delay)
-    run_available(upsert_by_batch(windows, f"{base}/out", f"{base}/checkpoint", "update"))
-    return latest_rows(spark, f"{base}/out", ["sensor_id", "window_start"])
+    return current_rows(windows, base, ["sensor_id", "window_start"])
 
 
 def sensor_sliding_window_stream(spark: SparkSession, folder: str, size: int = 15, slide: int = 5,
@@ -258,8 +262,7 @@ def sensor_sliding_window_stream(spark: SparkSession, folder: str, size: int = 1
     base = work_dir(spark, "sensor_sliding_window_stream")
     readings = clean_readings(stream_table(spark, folder, "sensor_readings"))
     windows = sliding_stream(readings, ["sensor_id"], "ts", size, slide, window_aggregates(), delay)
-    run_available(upsert_by_batch(windows, f"{base}/out", f"{base}/checkpoint", "update"))
-    return latest_rows(spark, f"{base}/out", ["sensor_id", "window_start"])
+    return current_rows(windows, base, ["sensor_id", "window_start"])
 
 
 def sensor_running_totals_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from eventide.session import work_dir
 from eventide.sources.tables import read_table, spread_scan, stream_table
 from eventide.streaming import operators as S
 from eventide.streaming.cleaning import trace_clean_to_table
-from eventide.streaming.keyed_table import KeyedTable
+from eventide.streaming.keyed_table import KeyedTable, current_rows
 from eventide.streaming.runner import latest_rows, run_available, upsert_by_batch
 
 
@@ -377,8 +377,7 @@ def _report_by_stream(spark: SparkSession, folder: str, name: str, build, keys:
     """
     base = work_dir(spark, name)
     clean = S.trace_clean_stream(stream_table(spark, folder, "trace_records"), events, delay, bucket)
-    run_available(upsert_by_batch(build(clean), f"{base}/out", f"{base}/checkpoint", "update"))
-    return latest_rows(spark, f"{base}/out", keys)
+    return current_rows(build(clean), base, keys)
 
 
 def _named(clean: DataFrame) -> DataFrame:
@@ -464,13 +463,11 @@ def trace_app_daily_exact_stream(spark: SparkSession, folder: str) -> DataFrame:
     named = clean.where(F.col("event").isin(list(C.APP_EVENTS)) & F.col("userid").isNotNull())
     tables = C.measure_tables()
     counts = S.report_stream(named, keys, tables["APP_EXACT_ROW_MEASURES"])
-    run_available(upsert_by_batch(counts, f"{base}/rows", f"{base}/checkpoint_rows", "update"))
+    rows = current_rows(counts, f"{base}/rows", keys)
     users = S.exact_user_pairs_stream(clean)
-    run_available(upsert_by_batch(users, f"{base}/users", f"{base}/checkpoint_users", "update"))
-
-    rows = latest_rows(spark, f"{base}/rows", keys)
+    users = current_rows(users, f"{base}/users", [*keys, "measure"])
     names = [name for name, *_ in tables["APP_EXACT_DISTINCT_MEASURES"]]
-    pivoted = latest_rows(spark, f"{base}/users", [*keys, "measure"]).groupBy(*keys).agg(
+    pivoted = users.groupBy(*keys).agg(
         *[F.max(F.when(F.col("measure") == n, F.col("users"))).alias(n) for n in names])
     joined = rows.join(pivoted, [rows[k].eqNullSafe(pivoted[k]) for k in keys], "left")
     return joined.select(*[rows[k] for k in keys],

@@ -15,6 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from eventide.streaming.runner import run_available
 
 PART, VERSION = "_part", "_version"
 
@@ -25,7 +28,7 @@ class KeyedTable:
 
     path: str
     keys: Sequence[str]
-    schema: str
+    schema: str | StructType
     parts: int = 32
 
     def current(self, spark: SparkSession) -> tuple[int, dict[int, int]]:
@@ -77,3 +80,10 @@ class KeyedTable:
     def keep_updated(self, stream: DataFrame, checkpoint: str, output_mode: str = "update") -> DataStreamWriter:
         """Upsert the rows that each micro-batch of ``stream`` changes."""
         return stream.writeStream.outputMode(output_mode).foreachBatch(self.upsert).option("checkpointLocation", checkpoint)
+
+
+def current_rows(stream: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Keep a table under ``path`` with all that ``stream`` has to give now, and read it."""
+    table = KeyedTable(f"{path}/table", keys, stream.schema)
+    run_available(table.keep_updated(stream, f"{path}/checkpoint"))
+    return table.read(stream.sparkSession)

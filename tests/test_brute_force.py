@@ -191,9 +191,9 @@ def test_windows_fire_on_time_and_again_for_each_late_reading(spark, tmp_path):
     ]
     spark.createDataFrame([(*r, 20.0) for r in readings], TABLE_SCHEMAS["sensor_readings"]) \
         .write.parquet(str(tmp_path / "sensor_readings.parquet"))
-    got = {tuple(r) for r in sensors.sensor_window_firings(spark, str(tmp_path)).collect()}
-    assert got == {("a", 10, None, 1, 5), ("a", 10, 3, 2, 7), ("a", 10, 4, 3, 7), ("b", 10, 5, 1, 3),
-                   ("a", 15, None, 2, 5)}
+    got = {tuple(r) for r in streams.sensor_window_firings(spark, str(tmp_path)).collect()}
+    assert got == {("a", 10, 1, False, None, 1, 5), ("a", 10, 2, True, 3, 2, 7), ("a", 10, 3, True, 4, 3, 7),
+                   ("b", 10, 1, True, 5, 1, 3), ("a", 15, 1, False, None, 2, 5)}
 
 
 def test_a_table_streams_the_same_as_one_file_and_as_a_folder(spark, data_root, tmp_path):

@@ -12,10 +12,10 @@ from eventide.operators.aggregates import word_count
 from eventide.operators.reconcile import payments_of, receipts_of, reconcile_alerts
 from eventide.plans.moves import city_asof_join
 from eventide.plans.sensors import clean_readings, running_totals
-from eventide.plans.streams import resumable_counts, resumable_counts_result, stream_sensor_folder, stream_word_count_to
+from eventide.plans.streams import resumable_counts, resumable_counts_result, stream_sensor_folder, stream_word_count_to, word_table
 from eventide.sources import jdbc
 from eventide.sources.tables import TABLE_SCHEMAS, read_table, stream_folder
-from eventide.streaming.runner import append_files, append_jdbc_once, latest_rows, run_available
+from eventide.streaming.runner import append_files, append_jdbc_once, run_available
 from eventide.streaming.stateful import (END_KEY, END_TIME, asof_join_stream, reconcile_alerts_stream,
                                          running_totals_stream)
 from tests.oracle import normalize
@@ -52,7 +52,7 @@ def test_word_count_stream_resumes(spark, data_root):
     stream_word_count_to(stream_folder(spark, f"{tmp}/feed", schema, 1), f"{tmp}/out", f"{tmp}/ck")
     _feed(f"{tmp}/staged", f"{tmp}/feed", names[2:])
     stream_word_count_to(stream_folder(spark, f"{tmp}/feed", schema, 1), f"{tmp}/out", f"{tmp}/ck")
-    assert _same(latest_rows(spark, f"{tmp}/out", ["word"]).select("word", "occurrences"), word_count(docs))
+    assert _same(word_table(f"{tmp}/out").read(spark), word_count(docs))
 
 
 def test_resumable_counts(spark, data_root):
