@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructType
 
-# Columns of a record read from a Kafka topic.
-KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+# A CSV field: text in double quotes, inner ones doubled, or plain text without quotes and commas.
+_FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
@@ -51,9 +52,36 @@ def csv_value(cols: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
+def quoted_csv_value(df: DataFrame) -> Column:
+    """All columns as one CSV record: text that needs it, or is empty, in double quotes; null as an empty field."""
+    fields = []
+    for field in df.schema:
+        text = F.col(field.name).cast("string")
+        needs = (text == "") | text.rlike(r'[",\r\n]')
+        fields.append(F.coalesce(F.when(needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')))
+                                 .otherwise(text), F.lit("")))
+    return F.concat_ws(",", *fields)
+
+
 def decode_csv(value: Column, schema: str) -> Column:
-    """Message text with comma-separated fields parsed into a struct of ``schema``."""
-    return F.from_csv(value.cast("string"), schema)
+    """A message that is one CSV record, as a struct of ``schema``; null if it has other fields or types.
+
+    Text comes back as it was, with quotes, commas, line breaks and spaces: an empty
+    field is null and one of two quotes is empty text.  Numbers are not quoted.
+    """
+    text, fields = value.cast("string"), StructType.fromDDL(schema).fields
+    pattern = r"\A" + ",".join([_FIELD] * len(fields)) + r"\z"
+    fits, found = text.rlike(pattern), []
+    for k, field in enumerate(fields, 1):
+        raw = F.nullif(F.regexp_extract(text, pattern, k), F.lit(""))
+        if field.dataType == StringType():
+            inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+            typed = F.when(raw.startswith('"'), inner).otherwise(raw)
+        else:
+            typed = raw.try_cast(field.dataType)
+            fits = fits & (raw.isNull() | typed.isNotNull())
+        found.append(typed.alias(field.name))
+    return F.when(fits, F.struct(*found))
 
 
 def write_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,

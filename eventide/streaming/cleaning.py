@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.operators import clickstream as C
 from eventide.operators.logs import body_text, clean_log_events, is_single_json
+from eventide.sources.topics import decode_csv
 from eventide.streaming.runner import batch_folder
 
 
@@ -46,3 +47,16 @@ def trace_clean_to_table(records: DataFrame, out: str, rejects: str, checkpoint:
             .option("checkpointLocation", f"{checkpoint}/clean").outputMode("append"),
             rejected.writeStream.format("parquet").option("path", rejects)
             .option("checkpointLocation", f"{checkpoint}/rejects").outputMode("append")]
+
+
+def decode_topic(messages: DataFrame, schema: str, out: str, misfits: str, checkpoint: str) -> DataStreamWriter:
+    """Decode a topic's CSV messages by ``schema`` into ``out``; those that do not fit go to ``misfits`` unchanged."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = batch.withColumn("_row", decode_csv(F.col("value"), schema)).persist()
+        try:
+            decoded.where("_row IS NOT NULL").select("_row.*").write.mode("overwrite").parquet(batch_folder(out, batch_id))
+            decoded.where("_row IS NULL").drop("_row").write.mode("overwrite").parquet(batch_folder(misfits, batch_id))
+        finally:
+            decoded.unpersist()
+
+    return messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
