@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import work_dir
@@ -40,3 +40,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 def held_out(modulus: int, remainder: int, key: str = "doc_id"):
     """Whether crc32 of the key as text has this remainder; null keys are not held out."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % modulus == remainder, F.lit(False))
+
+
+def draw(rows: DataFrame, limit: int, key: str = "doc_id") -> list[Row]:
+    """The ``limit`` rows (all, if fewer) whose key has the lowest hash, to train on.
+
+    Rows far above the hash to be expected are left where they are, so the rows
+    that tasks send do not grow with the table.
+    """
+    order, share = F.xxhash64(key), 1.5 * limit / max(rows.count(), 1)
+    while True:
+        low = rows if share >= 1 else rows.where(order < int(2.0 ** 64 * share) - 2 ** 63)
+        found = low.orderBy(order, key).limit(limit).collect()
+        if len(found) == limit or share >= 1:
+            return found
+        share *= 4

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import held_out, mix, read_table
+from eventide.llm.common import draw, held_out, mix, read_table
 
 #: Weights are kept for so many hashed features.
 FEATURES = 1 << 17
@@ -154,8 +154,7 @@ def train(texts: list[str], labels: list[str], steps: int = 250, chains: int = 9
 
 def fit(docs: DataFrame, limit: int = TRAINING_TEXTS) -> Model:
     """Train on at most ``limit`` rows of ``docs(doc_id, text, lang)``, drawn by a hash of their id."""
-    rows = docs.where("text is not null and lang is not null").select("text", "lang", "doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
+    rows = draw(docs.where("text is not null and lang is not null").select("text", "lang", "doc_id"), limit)
     return train([row["text"] for row in rows], [row["lang"] for row in rows])
 
 
