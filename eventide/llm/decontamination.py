@@ -13,6 +13,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from eventide.llm.common import read_table
 
@@ -88,6 +89,7 @@ def leaks(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PER_EDI
     spark, out = docs.sparkSession, None
     texts = docs.select("doc_id", "text").where("text is not null")
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, edits int, position long"
+    kind = to_arrow_type(items.schema["item_id"].dataType)
     for block in item_blocks(items, block_chars):
         sent = spark.sparkContext.broadcast(block)
 
@@ -112,7 +114,7 @@ def leaks(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PER_EDI
                     rows += [(doc_id.as_py(), items[number][0], *match) for number, match in best.items()]
                 columns = list(zip(*rows)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], batch.schema.field("doc_id").type), pa.array(columns[1], pa.int64()),
+                    [pa.array(columns[0], batch.schema.field("doc_id").type), pa.array(columns[1], kind),
                      pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int64())],
                     ["doc_id", "item_id", "edits", "position"])
 

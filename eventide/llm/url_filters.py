@@ -7,7 +7,7 @@ whatever the list has become by then.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import broadcast_if_small
@@ -17,14 +17,19 @@ from eventide.operators.joins import broadcast_if_small
 SPAN_DAYS = 30
 
 
+def address_parts(address: Column) -> tuple[Column, Column]:
+    """Host (lower case, no port) and all parts of an address, without scheme, user, query and empty parts."""
+    clean = F.regexp_replace(F.coalesce(address, F.lit("")), r"^\w+://([^/?#@]*@)?|[?#].*$", "")
+    parts = F.filter(F.split(clean, "/"), lambda part: part != "")
+    return F.regexp_replace(F.lower(F.coalesce(F.get(parts, F.lit(0)), F.lit(""))), r":\d+$", ""), parts
+
+
 def address_keys(url: str = "url"):
     """Every host suffix and address prefix that an entry for this URL can name.
 
     ``http://a.b.com/x/y?q`` gives ``com``, ``b.com``, ``a.b.com``, ``a.b.com/x``, ``a.b.com/x/y``.
     """
-    clean = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#@]*@)?|[?#].*$", "")
-    parts = F.filter(F.split(clean, "/"), lambda part: part != "")
-    host = F.regexp_replace(F.lower(F.coalesce(F.get(parts, F.lit(0)), F.lit(""))), r":\d+$", "")
+    host, parts = address_parts(F.col(url))
     labels = F.split(host, r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
@@ -39,9 +44,11 @@ def active_intervals(changes: DataFrame) -> DataFrame:
 
     A change holds until the next one of the same entry and category; the last
     has no end.  Of several changes at one time the removal counts.  Rows with a
-    null are no changes.  Case counts in an entry's path, not in its host.
+    null are no changes.  An entry may be written as an address with scheme, port
+    or a slash at the end.  Case counts in its path, not in its host.
     """
-    entry = F.concat(F.lower(F.regexp_extract("entry", "^[^/]*", 0)), F.regexp_extract("entry", "(?s)/.*$", 0))
+    host, parts = address_parts(F.col("entry"))
+    entry = F.when(F.col("entry").isNotNull(), F.concat_ws("/", host, F.slice(parts, F.lit(2), F.greatest(F.size(parts), F.lit(1)))))
     changes = changes.select(entry.alias("entry"), "category", "listed", "at").dropna()
     changes = changes.groupBy("entry", "category", "at").agg(F.min("listed").alias("listed"))
     later = F.lead("at").over(Window.partitionBy("entry", "category").orderBy("at"))

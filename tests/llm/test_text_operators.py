@@ -119,6 +119,9 @@ def test_leaks_with_edits(spark):
     items = spark.createDataFrame([(7, item), (8, None), (9, " ")], "item_id long, text string")
     found = {(row.doc_id, row.item_id, row.edits) for row in decontamination.leaks(table(spark, texts), items).collect()}
     assert found == {(0, 7, 0), (1, 7, 2)}
+    for kind in ("int", "string"):
+        other = items.withColumn("item_id", items.item_id.cast(kind))
+        assert {row.item_id for row in decontamination.leaks(table(spark, texts), other).collect()} == {7 if kind == "int" else "7"}
     assert decontamination.leaks(odd(spark), items).count() == 0
     assert decontamination.leaks(odd(spark), items.limit(0)).count() == 0
 
@@ -350,3 +353,15 @@ def test_language_model_learns_from_texts_beyond_the_first(spark):
     first = docs.where("doc_id = 0").unionByName(docs.where("doc_id > 0"))
     found = language_model.score_documents(first, limit=1).where("doc_id > 0").collect()
     assert all(row.score > row.base_score - 1 for row in found)
+
+
+def test_list_entries_in_any_usual_form(spark):
+    entries = ["http://a.example", "b.example:80", "C.example/x/", "https://d.example:443/Y/z?q", "e.example/"]
+    changes = spark.createDataFrame([(entry, "spam", True, "2024-01-01") for entry in entries],
+                                    "entry string, category string, listed boolean, at string")
+    urls = ["http://www.a.example/1", "http://b.example", "http://c.example/x/1", "http://c.example/y", "http://d.example/Y/z/",
+            "http://d.example/y/z", "http://e.example/"]
+    captures = spark.createDataFrame([(k, url, "2024-02-01") for k, url in enumerate(urls)], "page_id long, url string, fetched_at string")
+    times = lambda df, name: df.withColumn(name, df[name].cast("timestamp"))
+    found = url_filters.filter_captures(times(captures, "fetched_at"), times(changes, "at")).where("blocked").collect()
+    assert {row.page_id for row in found} == {0, 1, 2, 4, 6}
