@@ -19,26 +19,34 @@ from eventide.operators.joins import broadcast_if_small
 LEAST_LANGUAGE_SHARE = 0.4
 
 
+def carried(docs: DataFrame) -> DataFrame:
+    """The documents with their columns numbered, except the text, so that no name clashes with a result's."""
+    return docs.toDF(*(name if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)))
+
+
 def in_one_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with letters that are mostly in one known language."""
-    columns = tuple(docs.columns)
-    found = language_id.identify(docs.withColumnRenamed("lang", "labelled"), language_id.fit(docs),
-                                 tuple("labelled" if name == "lang" else name for name in columns))
+    rows = carried(docs)
+    found = language_id.identify(rows, language_id.fit(docs), tuple(rows.columns))
     found = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return found.withColumnRenamed("labelled", "lang").select(*columns)
+    return found.select(*rows.columns).toDF(*docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    columns = tuple(docs.columns)
-    return quality_rules.judge(docs, carry=columns).where("kept").select(*columns)
+    rows = carried(docs)
+    return quality_rules.judge(rows, carry=tuple(rows.columns)).where("kept").select(*rows.columns).toDF(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group of near copies.
+
+    Of rows that repeat both id and text one stays; different texts under one id
+    stay or go together.  Rows without an id stay.
+    """
+    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    once = docs.withColumn("text_digest_", F.md5("text")).dropDuplicates(["doc_id", "text_digest_"]).drop("text_digest_")
+    return once.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
