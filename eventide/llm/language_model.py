@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import held_out, keep, read_table, text_bytes
+from eventide.llm.common import draw, held_out, keep, read_table, text_bytes
 
 CLASSES, CLASS_WORDS = 32, 32
 LEARNED = CLASSES * CLASS_WORDS
@@ -222,7 +222,7 @@ def score_texts(net: Network, line: np.ndarray, lengths: np.ndarray) -> np.ndarr
 
 def first_texts(docs: DataFrame, limit: int = FIRST_TEXTS) -> tuple[list[bytes], list[list[bytes]]]:
     """The words to list (the end is word 0), and the words of the texts that they are from."""
-    rows = docs.select("doc_id", text_bytes().alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
+    rows = draw(docs.select("doc_id", text_bytes().alias("text")), limit)
     texts = [bytes(row["text"]).lower().split() for row in rows]
     counts = Counter(word for words in texts for word in words)
     return [b" ", *sorted(counts, key=lambda word: (-counts[word], word))[:COUNTED - 1]], texts
@@ -290,38 +290,19 @@ def network_inputs(kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return inputs
 
 
-def count_rare(read: DataFrame) -> DataFrame:
-    """``doc_id, logs, known`` per document and partition, and ``kind, n, words`` per class.
+def count_rare(read: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """How many words of each class are seen in training, and ``row, logs, known`` of each document's rare words.
 
-    All occurrences of a word meet in one partition.  A word frequent enough to
-    crowd one is among the listed words, which are not shuffled.
+    A word frequent enough to crowd a task is among the listed words, which are not shuffled.
     """
-
-    def run(batches):
-        parts = [[np.asarray(batch.column(k).to_numpy(zero_copy_only=False)) for k in range(3)] for batch in batches]
-        if not parts:
-            return
-        keys, docs, held = (np.concatenate(column) for column in zip(*parts))
-        words, place = np.unique(keys, return_inverse=True)
-        counts = np.bincount(place, ~held.astype(bool), len(words))
-        ids, owner = np.unique(docs, return_inverse=True)
-        seen = counts[place]
-        kinds = words & (ENDINGS - 1)
-        empty = lambda n, kind: pa.nulls(n, kind)
-        names = ["doc_id", "logs", "known", "kind", "n", "words"]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.array(np.bincount(owner, np.log10(seen + 1))),
-             pa.array(np.bincount(owner, seen > 0).astype(np.int64)),
-             empty(len(ids), pa.int32()), empty(len(ids), pa.int64()), empty(len(ids), pa.int64())], names)
-        yield pa.RecordBatch.from_arrays(
-            [empty(ENDINGS, pa.int64()), empty(ENDINGS, pa.float64()), empty(ENDINGS, pa.int64()),
-             pa.array(np.arange(ENDINGS), pa.int32()),
-             pa.array(np.bincount(kinds, counts, ENDINGS).astype(np.int64)),
-             pa.array(np.bincount(kinds, counts > 0, ENDINGS).astype(np.int64))], names)
-
     rare = read.select(F.explode("rare").alias("key"), "row", "held_out")
-    return rare.repartition("key").mapInArrow(
-        run, "doc_id long, logs double, known long, kind int, n long, words long")
+    counts = keep(rare.groupBy("key").agg(F.count_if(~F.col("held_out")).alias("n")), "rare_counts")
+    words = np.zeros(ENDINGS)
+    kind = F.col("key").bitwiseAND(F.lit(ENDINGS - 1)).alias("kind")
+    for row in counts.where("n > 0").groupBy(kind).agg(F.count("*").alias("words")).collect():
+        words[row["kind"]] = row["words"]
+    return words, rare.join(counts, "key").groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count_if(F.col("n") > 0).alias("known"))
 
 
 def score_documents(docs: DataFrame, limit: int = FIRST_TEXTS) -> DataFrame:
@@ -342,10 +323,7 @@ def score_documents(docs: DataFrame, limit: int = FIRST_TEXTS) -> DataFrame:
     net = train([np.array([number[word] if word in number else LEARNED + ending(word) for word in words] + [0])
                  for words in texts], counts=np.bincount(inputs, counts, LEARNED + ENDINGS))
     net = train_on_all(read, net, inputs)
-    rare = keep(count_rare(read), "rare")
-    rare_words = np.zeros(ENDINGS)
-    for kind, words in rare.where("kind is not null").groupBy("kind").agg(F.sum("words")).collect():
-        rare_words[kind] = words
+    rare_words, rest = count_rare(read)
     seen = counts > 0
     seen[COUNTED:] = False  # rare words are looked up one by one
     tokens, words = int(counts.sum()), int(seen.sum() + rare_words.sum())
@@ -368,8 +346,6 @@ def score_documents(docs: DataFrame, limit: int = FIRST_TEXTS) -> DataFrame:
 
     scored = read.select("row", "doc_id", "held_out", "n_tokens", "line").mapInArrow(
         run, "row long, doc_id long, held_out boolean, n_tokens long, network double, base double, inner double, seen long")
-    rest = rare.where("kind is null").groupBy(F.col("doc_id").alias("row")).agg(
-        F.sum("logs").alias("logs"), F.sum("known").alias("known"))
     logs = F.coalesce("logs", F.lit(0.0))
     return scored.join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("seen") + F.coalesce("known", F.lit(0))).alias("n_known"),
