@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.common import keep, mix, read_table, text_bytes
 from eventide.llm.components import connected_components, merged_neighbours
+from eventide.operators.joins import broadcast_if_small
 
 #: Bands of three hash functions (six values) each.  A pair at similarity 0.8
 #: misses every band with probability (1 - 0.8**6)**44, about 2e-6; a pair that
@@ -26,6 +27,8 @@ BANDS, BAND_FUNCTIONS = 44, 3
 #: Pairs whose signatures agree in fewer values than similar sets would, by this
 #: many standard deviations, are not compared in full (about one similar pair in 10**8).
 DEVIATIONS = 6
+#: Documents that are compared with each other in one task share blocks of about so many shingles.
+BLOCK_SHINGLES = 2**15
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -105,10 +108,16 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> bo
     return False
 
 
+def least_agreement(values: int, percent: int) -> float:
+    """In how many of their ``values`` the sketches of similar sets agree at least."""
+    share = percent / 100
+    return share * values - DEVIATIONS * (share * (1 - share) * values) ** 0.5
+
+
 def alike(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> bool:
     """Whether any sketch on the left agrees with any on the right as often as those of similar sets do."""
-    right, share = np.stack(right), percent / 100
-    least = share * right.shape[1] - DEVIATIONS * (share * (1 - share) * right.shape[1]) ** 0.5
+    right = np.stack(right)
+    least = least_agreement(right.shape[1], percent)
     return any(np.count_nonzero(right == sketch, axis=1).max() >= least for sketch in left)
 
 
@@ -135,6 +144,83 @@ def confirm(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     return matching(likely, blocks, "sets", np.uint64, similar, percent).select("a", "b").distinct()
 
 
+def place_in_blocks(rows: DataFrame) -> DataFrame:
+    """``doc_id, label, n_shingles, block`` of the documents in ``rows(band, doc_id, n_shingles, label)``.
+
+    A block holds texts of similar length that share a crowded band, or that belong
+    to one large group, so texts that may be similar meet in few pairs of blocks.
+    """
+    crowds = rows.groupBy("band").agg(F.count("*").alias("crowd"))
+    docs = rows.join(crowds, "band").groupBy("doc_id", "label", "n_shingles").agg(
+        F.max(F.struct("crowd", "band")).alias("most")).select("doc_id", "label", "n_shingles", "most.band")
+    docs = keep(docs, "homes")
+    large = docs.groupBy("label").agg(F.sum("n_shingles").alias("total")).where(F.col("total") >= BLOCK_SHINGLES)
+    docs = docs.join(broadcast_if_small(large), "label", "left").withColumn("home", F.xxhash64(
+        F.when(F.col("total").isNull(), F.col("band")), F.when(F.col("total").isNotNull(), F.col("label")),
+        F.floor(4 * F.log2("n_shingles"))))
+    parts = docs.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts")).where("parts > 1")
+    return docs.join(broadcast_if_small(parts), "home", "left").select(
+        "doc_id", "label", "n_shingles",
+        F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))).alias("block"))
+
+
+def linked_labels(left: list[tuple], right: list[tuple], percent: int, same: bool) -> list[tuple[int, int]]:
+    """Links between the groups of two blocks of ``(label, sketch, set)``, without those that follow from others."""
+    joined: dict[int, int] = {}
+
+    def root(label: int) -> int:
+        while label in joined:
+            label = joined[label]
+        return label
+
+    links, sketches = [], np.stack([sketch for _, sketch, _ in right])
+    least = least_agreement(sketches.shape[1], percent)
+    for at, (label, sketch, shingles) in enumerate(left):
+        for other in np.flatnonzero(np.count_nonzero(sketches == sketch, axis=1) >= least):
+            if same and other <= at:
+                continue
+            a, b = root(label), root(right[other][0])
+            if a != b and similar([shingles], [right[other][2]], percent):
+                joined[a] = b
+                links.append((a, b))
+    return links
+
+
+def links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the labels of different groups in ``rows(band, doc_id, n_shingles, label)``.
+
+    Spark pairs blocks that share a band, never single documents.  A task
+    compares the short sketches of two blocks first; whole sets travel only for
+    blocks in which some sketches agree.
+    """
+    placed = keep(place_in_blocks(rows), "placed")
+    spans = placed.groupBy("block").agg(F.min("n_shingles").alias("short"), F.max("n_shingles").alias("long"),
+                                        F.min("label").alias("low"), F.max("label").alias("high"))
+    side = rows.select("band", "doc_id").join(placed.select("doc_id", "block"), "doc_id").select("band", "block").distinct()
+    side = keep(side.join(spans, "block").select("band", F.struct("block", "short", "long", "low", "high").alias("a")), "sides")
+    pairs = side.join(side.withColumnRenamed("a", "b"), "band").where(
+        (F.col("a.block") <= F.col("b.block")) & (F.least("a.low", "b.low") < F.greatest("a.high", "b.high"))
+        & (F.col("a.long") * 100 >= F.col("b.short") * percent) & (F.col("b.long") * 100 >= F.col("a.short") * percent))
+    pairs = pairs.select(F.col("a.block").alias("block_a"), F.col("b.block").alias("block_b")).distinct()
+    blocks = placed.select("doc_id", "label", "block").join(sets, "doc_id").groupBy("block").agg(
+        F.collect_list("sketch").alias("sketches"), F.collect_list(F.struct("label", "sketch", "shingles")).alias("members"))
+    blocks = keep(blocks, "blocks")
+
+    def run(batches):
+        members = lambda side: [(x["label"], np.frombuffer(x["sketch"], np.uint8), np.frombuffer(x["shingles"], np.uint64))
+                                for x in side.as_py()]
+        for batch in batches:
+            for a, b, left, right in zip(*(batch.column(name) for name in ("block_a", "block_b", "left", "right"))):
+                links = linked_labels(members(left), members(right), percent, a == b)
+                ends = zip(*links) if links else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int64()) for labels in ends], ["a", "b"])
+
+    likely = keep(matching(pairs, blocks, "sketches", np.uint8, alike, percent), "likely_blocks")
+    side = lambda name, to: blocks.select(F.col("block").alias(name), F.col("members").alias(to))
+    return likely.join(side("block_a", "left"), "block_a").join(side("block_b", "right"), "block_b").select(
+        "block_a", "block_b", "left", "right").mapInArrow(run, "a long, b long").distinct()
+
+
 def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id, label`` of the documents in ``members(band, doc_id, n_shingles)`` that have a link.
 
@@ -143,8 +229,8 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     bands with, and the links found join groups.  That is repeated with other
     centres until no group shares a band with another, or the number of groups
     that do no longer falls by a third: what is left are mostly different texts.
-    Groups that still share a band are then compared whole, block by block, so
-    no link is lost.  A group is named by one of its documents, so the links of
+    Documents of different groups that still share a band are then compared
+    block by block, so no link is lost.  A group is named by one of its documents, so the links of
     all turns together connect the documents; they are followed once, at the end.
     """
     grouped = members.withColumn("label", F.col("doc_id"))
@@ -159,22 +245,7 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if not left:
             break
         if last:
-            docs = grouped.select("doc_id", "label").distinct()
-            counts = keep(docs.groupBy("label").agg(F.ceil(F.count("*") / 64).alias("parts")), "sizes")
-            # The smaller group comes first: its sets travel to the blocks of the larger one.
-            side = open_rows.select("band", "label").distinct().join(counts, "label").select(
-                "band", F.struct("parts", "label").alias("group"))
-            pairs = side.withColumnRenamed("group", "a").join(side.withColumnRenamed("group", "b"), "band").where(
-                "a < b").select("a.label", F.col("b.label").alias("b")).withColumnRenamed("label", "a").distinct()
-            placed = docs.join(counts, "label").join(sets, "doc_id").withColumn(
-                "part", F.pmod(F.xxhash64("doc_id"), "parts"))
-            blocks = keep(placed.groupBy("label", "part").agg(
-                F.collect_list("shingles").alias("sets"), F.collect_list("sketch").alias("sketches")), "blocks")
-            blocks = blocks.withColumn("block", F.struct("label", "part"))
-            names = blocks.select("label", "block")
-            pairs = pairs.join(names.select(F.col("label").alias("a"), F.col("block").alias("block_a")), "a").join(
-                names.select(F.col("label").alias("b"), F.col("block").alias("block_b")), "b")
-            found.append(confirm(pairs, blocks, percent))
+            found.append(links_in_blocks(open_rows, sets, percent))
             break
         else:
             centre = open_rows.groupBy("band").agg(F.min(F.struct(

@@ -31,15 +31,8 @@ def invented(rng, words=60, start="abcdefgh"):
     return " ".join(rng.choice(start) + "".join(rng.choices("aeioklmnrst", k=5)) for _ in range(words))
 
 
-def test_near_duplicates_match_brute_force(spark):
-    rng, texts = random.Random(1), []
-    for _ in range(12):
-        base = invented(rng).split()
-        for changes in (0, 0, 1, 2, 3, 5, 8):
-            copy = list(base)
-            for _ in range(changes):
-                copy[rng.randrange(len(copy))] = invented(rng, 1)
-            texts.append(" ".join(copy))
+def groups_by_brute_force(texts):
+    """Each text's group over all pairs of two-word shingle sets that overlap by 80 %, and the sets."""
     sets = [set(zip(words, words[1:])) for words in map(str.split, texts)]
     group = list(range(len(texts)))
     for a in range(len(texts)):
@@ -47,11 +40,42 @@ def test_near_duplicates_match_brute_force(spark):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if x == high else x for x in group]
+    return group, sets
+
+
+def edited(rng, text, changes):
+    words = text.split()
+    for _ in range(changes):
+        words[rng.randrange(len(words))] = invented(rng, 1)
+    return " ".join(words)
+
+
+def test_near_duplicates_match_brute_force(spark):
+    rng, texts = random.Random(1), []
+    for _ in range(12):
+        base = invented(rng)
+        texts += [edited(rng, base, changes) for changes in (0, 0, 1, 2, 3, 5, 8)]
+    group, sets = groups_by_brute_force(texts)
     found = near_duplicates.near_duplicates(table(spark, texts), shingle=2).collect()
     assert {row.doc_id: row.component_id for row in found} == dict(enumerate(group))
     assert {row.doc_id: row.n_shingles for row in found} == {k: len(x) for k, x in enumerate(sets)}
 
 
+def test_near_duplicates_among_many_texts_just_below_the_threshold(spark, monkeypatch):
+    """Most pairs of one subject share bands without being similar, so they are compared over many blocks."""
+    in_blocks, used = near_duplicates.links_in_blocks, []
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    monkeypatch.setattr(near_duplicates, "links_in_blocks", lambda *args: used.append(args) or in_blocks(*args))
+    rng = random.Random(8)
+    base = invented(rng)
+    texts = [edited(rng, base, rng.choice((4, 5, 6))) for _ in range(150)]
+    texts += [edited(rng, text, 1) for text in texts[::10]]
+    group, _ = groups_by_brute_force(texts)
+    assert 20 < len(set(group)) < len(texts)
+    found = near_duplicates.near_duplicates(table(spark, texts), shingle=2).collect()
+    assert used and {row.doc_id: row.component_id for row in found} == dict(enumerate(group))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     found = near_duplicates.near_duplicates(odd(spark), shingle=2).collect()
     assert len(found) == 10
