@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -356,6 +357,25 @@ def test_title_and_lead_outside_the_body_container_are_kept(spark):
     assert html_text.page_path(html_text.main_pieces(links)) == "/div.page/div.text"
 
 
+def test_short_articles_inside_wrappers_come_out_whole():
+    text = "A short piece of news about the town and its people, made up for this test."
+    for start, end in (("<form id=page>", "</form>"), ("<div class='elementor-widget'>", "</div>"), ("<div class='has-sidebar'>", "</div>")):
+        page = f"<body><nav><a href=x>Home</a></nav>{start}<div class=text><p>{text}</p></div>{end}</body>"
+        assert html_text.text_at(page, None) == text
+    page = f"<body><div class=text><p>Short.</p></div><div class=ad>{text}</div><form><p>Search</p></form></body>"
+    assert html_text.text_at(page, None) == "Short."
+    assert html_text.text_at("<body><form><p>Search</p></form></body>", None) == ""
+
+
+def test_very_deep_and_very_long_pages_take_time_in_proportion():
+    run = "These words make a run that is long enough."
+    for page, runs in ((f"<div>{run} " * 20000, 20000), (f"<div><span>{run} " * 20000 + "</b></section>" * 20000, 20000),
+                       (f"<div class=post7>{run}<form>" * 20000, 20000), (f"<p>{run}</p>\n" * 40000, 40000)):
+        began = time.process_time()
+        assert html_text.text_at(page, html_text.page_path(html_text.main_pieces(page))).count(run) == runs
+        assert time.process_time() - began < 10
+
+
 def test_only_a_broken_tag_is_cut_from_the_end_of_a_page():
     read = lambda page: html_text.text_at(page, None)
     assert read("if a < b and b < c, a is least") == "if a < b and b < c, a is least"
