@@ -112,20 +112,33 @@ def isotonic(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return points, np.repeat([total / count for total, count, _ in pools], [int(covered) for *_, covered in pools])
 
 
+def boost(table: np.ndarray, toxic: np.ndarray, rounds: int, depth: int) -> list[tuple]:
+    """Trees that each correct the sum of those before."""
+    trees: list[tuple] = []
+    total = np.zeros(len(table))
+    for _ in range(rounds if len(table) else 0):
+        chance = 1 / (1 + np.exp(-total))
+        trees.append(grow(table, toxic - chance, chance * (1 - chance), np.arange(len(table)), depth))
+        total += margins(trees[-1:], table)
+    return trees
+
+
 def train(texts: list[str], labels: list[int], rounds: int = 40, depth: int = 3) -> Model:
-    """Half of the texts give the lexicon, a third the trees, the rest the calibration."""
+    """Half of the texts give the lexicon, the others the trees and the calibration.
+
+    The calibration learns from sums of trees that were grown without the text in
+    question: each third of the others is judged by trees from the other two.
+    """
     toxic = np.array(labels, float)
-    fold = np.arange(len(texts)) % 6
-    lexicon = learn_lexicon([text for text, part in zip(texts, fold) if part < 3], toxic[fold < 3])
-    table = np.array([features(text, *lexicon) for text in texts]).reshape(len(texts), -1)
-    trees: list[tuple] = []
-    grown = (fold == 3) | (fold == 4)
-    inner, target = table[grown], toxic[grown]
-    for _ in range(rounds if len(target) else 0):
-        chance = 1 / (1 + np.exp(-margins(trees, inner)))
-        trees.append(grow(inner, target - chance, chance * (1 - chance), np.arange(len(inner)), depth))
-    rest = fold >= 3
-    return Model(*lexicon, trees, isotonic(margins(trees, table[rest]), toxic[rest]))
+    first = np.arange(len(texts)) % 2 == 0
+    lexicon = learn_lexicon([text for text, chosen in zip(texts, first) if chosen], toxic[first])
+    table = np.array([features(text, *lexicon) for text, chosen in zip(texts, first) if not chosen])
+    table = table.reshape(-1, len(features("", *lexicon)))
+    target, third = toxic[~first], np.arange(len(table)) % 3
+    unseen = np.zeros(len(table))
+    for k in range(3):
+        unseen[third == k] = margins(boost(table[third != k], target[third != k], rounds, depth), table[third == k])
+    return Model(*lexicon, boost(table, target, rounds, depth), isotonic(unseen, target))
 
 
 def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> Model:

@@ -409,3 +409,22 @@ def test_list_entries_in_any_usual_form(spark):
     times = lambda df, name: df.withColumn(name, df[name].cast("timestamp"))
     found = url_filters.filter_captures(times(captures, "fetched_at"), times(changes, "at")).where("blocked").collect()
     assert {row.page_id for row in found} == {0, 1, 2, 4, 6}
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    docs, labels = odd(spark), spark.createDataFrame([], "doc_id long, toxic int")
+    assert {row.score for row in toxicity.score(docs, toxicity.fit(docs, labels)).collect()} == {0.0}
+    one = spark.createDataFrame([(3, 1)], "doc_id long, toxic int")
+    assert toxicity.score(docs, toxicity.fit(docs, one)).count() == docs.count()
+    assert toxicity.score(table(spark, []), toxicity.fit(docs, one)).count() == 0
+
+
+def test_toxicity_is_calibrated_on_texts_its_trees_have_not_seen():
+    """Labels dealt by chance cannot be learned, so no text may get a probability far from their share."""
+    rng = random.Random(5)
+    texts = [invented(rng, 20) for _ in range(1200)]
+    model = toxicity.train(texts, [int(rng.random() < 0.3) for _ in texts])
+    values = np.array([toxicity.features(text, model.lexicon, model.beginnings) for text in texts])
+    points, chances = model.steps
+    at = np.searchsorted(points, toxicity.margins(model.trees, values), "right") - 1
+    assert np.mean(np.abs(chances[np.maximum(at, 0)] - 0.3) < 0.2) > 0.9
