@@ -422,7 +422,8 @@ def test_toxicity_without_labels_or_documents(spark):
 def test_toxicity_is_calibrated_on_texts_its_trees_have_not_seen():
     """Labels dealt by chance cannot be learned, so no text may get a probability far from their share."""
     rng = random.Random(5)
-    texts = [invented(rng, 20) for _ in range(1200)]
+    texts = [invented(rng, rng.randint(5, 40)) + "!" * rng.randint(0, 9) + "?" * rng.randint(0, 9) + "A" * rng.randint(0, 9)
+             for _ in range(1200)]
     model = toxicity.train(texts, [int(rng.random() < 0.3) for _ in texts])
     values = np.array([toxicity.features(text, model.lexicon, model.beginnings) for text in texts])
     points, chances = model.steps
