@@ -177,9 +177,22 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def small_distinct_count(value: Column) -> Column:
+    """Approximate distinct count for many groups that mostly have few values each.
+
+    Its sketch starts as a list of a few dozen bytes and grows with the group's
+    values, up to 4 KB with an error of about 1.6 %.
+    """
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))  # sketches would skip empty texts
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(12)))
+
+
 def measure_columns(measures: Sequence[tuple[str, str, Column, str | None]],
-                    rsd: float = 0.02) -> list[Column]:
-    """Aggregate expressions of ``measures`` with approximate distinct counts."""
+                    rsd: float = 0.02, small_groups: bool = False) -> list[Column]:
+    """Aggregate expressions of ``measures`` with approximate distinct counts.
+
+    With ``small_groups`` these take little memory for groups with few values (see :func:`small_distinct_count`).
+    """
     out = []
     for name, kind, cond, col in measures:
         c = _true(cond)
@@ -192,7 +205,8 @@ def measure_columns(measures: Sequence[tuple[str, str, Column, str | None]],
         elif kind == "sum0":
             e = F.coalesce(F.sum(F.when(c, F.coalesce(F.col(col), F.lit(0)))), F.lit(0))
         elif kind == "distinct":
-            e = F.approx_count_distinct(F.when(c, F.col(col)), rsd)
+            value = F.when(c, F.col(col))
+            e = small_distinct_count(value) if small_groups else F.approx_count_distinct(value, rsd)
         else:
             raise ValueError(f"unknown measure kind {kind!r}")
         out.append(e.cast("bigint").alias(name))

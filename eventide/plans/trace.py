@@ -441,7 +441,7 @@ def trace_user_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     def build(clean: DataFrame) -> DataFrame:
         keys = [hour_key(F.col("time")).alias("hour_key"), "app_id", "app_version", "userid"]
         return S.report_stream(clean, keys, C.measure_tables()["USER_HOURLY_MEASURES"],
-                               bucket="hour_ts", last_time=True)
+                               bucket="hour_ts", last_time=True, small_groups=True)
 
     return _report_by_stream(spark, folder, "trace_user_hourly_stream", build,
                              ["hour_key", "app_id", "app_version", "userid"],

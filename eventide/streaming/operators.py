@@ -121,14 +121,15 @@ def trace_clean_stream(records: DataFrame, events=C.EVENTS, delay: str = "1 day
 
 
 def report_stream(clean: DataFrame, keys: Sequence[Column | str], measures, bucket: str = "day_ts",
-                  last_time: bool = False, rsd: float = 0.02) -> DataFrame:
+                  last_time: bool = False, rsd: float = 0.02, small_groups: bool = False) -> DataFrame:
     """One streaming aggregation of ``measures`` per key and time bucket (update mode).
 
-    Distinct measures are sketches, which Spark merges across batches; the
-    bucket column carries the watermark so old buckets leave the state.
+    Distinct measures are sketches, which Spark merges across batches; with
+    ``small_groups`` a sketch takes little state while its group has few values.
+    The bucket column carries the watermark so old buckets leave the state.
     """
     extra = [F.max("time").alias("last_time")] if last_time else []
-    out = clean.groupBy(F.col(bucket), *keys).agg(*extra, *C.measure_columns(measures, rsd))
+    out = clean.groupBy(F.col(bucket), *keys).agg(*extra, *C.measure_columns(measures, rsd, small_groups))
     return out.drop(bucket)
 
 

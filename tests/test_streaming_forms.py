@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import clickstream as C
@@ -201,3 +203,19 @@ def test_log_cleaning_stream_keeps_the_batch_events(spark, data_root):
     got, want = logs.log_etl_streamed(spark, folder), logs.log_etl(spark, folder)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("name", ["trace_user_hourly_stream"])
+def test_a_user_takes_little_state(spark, data_root, name):
+    getattr(trace, name)(spark, f"{data_root}/sf0.01")
+    base = max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/eventide/{name}-*"), key=os.path.getmtime)
+    for operator in (0, 1):
+        state = spark.read.format("statestore").option("operatorId", operator).option("batchId", 0).load(f"{base}/checkpoint")
+        assert state.agg(F.median(F.length(F.to_json("value")))).first()[0] < 1000
+
+
+def test_small_distinct_counts_of_few_many_empty_and_null_values(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 5, "few").otherwise("many").alias("k"),
+                                      F.when(F.col("id") == 0, "").when(F.col("id") != 1, F.col("id").cast("string")).alias("v"))
+    got = {r.k: r.n for r in rows.union(rows).groupBy("k").agg(C.small_distinct_count(F.col("v")).alias("n")).collect()}
+    assert got["few"] == 4 and abs(got["many"] - 19_995) < 0.08 * 19_995
