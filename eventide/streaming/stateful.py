@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +113,26 @@ def reconcile_alerts_stream(pays: DataFrame, receipts: DataFrame, pay_wait: int
 
 RUNNING_SCHEMA = "seq BIGINT, sensor_id STRING, ts BIGINT, vc INT, running_sum BIGINT, running_count BIGINT"
 _RUNNING_STATE = "total BIGINT, rows BIGINT"
+#: So many readings are given at a time.
+READINGS = 1 << 16
+
+
+def in_arrival_order(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``seq, ts, vc`` (NaN for null) of one sensor's readings in a batch, by ``seq``, in pieces of bounded size.
+
+    Only these numbers are held for the whole batch, as a busy sensor may have most of it.
+    """
+    parts = [(pdf["seq"].to_numpy("int64"), pdf["ts"].to_numpy("int64"), pdf["vc"].to_numpy("float64", na_value=np.nan))
+             for pdf in frames]
+    seq, ts, vc = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(seq, kind="stable")
+    for first in range(0, len(order), READINGS):
+        piece = order[first:first + READINGS]
+        yield seq[piece], ts[piece], vc[piece]
+
+
+def _integers(values: np.ndarray, null: np.ndarray) -> pd.Series:
+    return pd.Series(pd.arrays.IntegerArray(np.where(null, 0, values).astype("int64"), null))
 
 
 def running_totals_stream(readings: DataFrame) -> DataFrame:
@@ -122,15 +143,15 @@ def running_totals_stream(readings: DataFrame) -> DataFrame:
     """
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total, rows = state.get if state.exists else (0, 0)
-        batch = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-        vc = batch["vc"].astype("Int64")
-        batch["running_sum"] = total + vc.fillna(0).cumsum().astype("int64")
-        batch["running_count"] = rows + pd.Series(range(1, len(batch) + 1), index=batch.index)
-        state.update((int(batch["running_sum"].iloc[-1]), int(batch["running_count"].iloc[-1])))
-        batch["vc"] = vc
-        yield batch[["seq", "sensor_id", "ts", "vc", "running_sum", "running_count"]]
-
-    return readings.groupBy("sensor_id").applyInPandasWithState(
+        for seq, ts, vc in in_arrival_order(frames):
+            sums = total + np.cumsum(np.nan_to_num(vc).astype("int64"))
+            counts = rows + np.arange(1, len(seq) + 1)
+            total, rows = int(sums[-1]), int(counts[-1])
+            yield pd.DataFrame({"seq": seq, "sensor_id": key[0], "ts": ts, "vc": _integers(vc, np.isnan(vc)),
+                                "running_sum": sums, "running_count": counts})
+        state.update((total, rows))
+
+    return readings.select("sensor_id", "seq", "ts", "vc").groupBy("sensor_id").applyInPandasWithState(
         step, RUNNING_SCHEMA, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -216,32 +237,24 @@ def rolling_stream(readings: DataFrame) -> DataFrame:
     output into a retract/add changelog.
     """
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            cnt, total, vals, first_ts, hi, lo = state.get
-        else:
-            cnt, total, vals, first_ts, hi, lo = 0, None, 0, None, None, None
-        batch = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-        rows = []
-        for seq, ts, vc in zip(batch["seq"], batch["ts"], batch["vc"]):
-            cnt += 1
-            first_ts = int(ts) if first_ts is None else first_ts
-            if not pd.isna(vc):
-                vc = int(vc)
-                vals += 1
-                total = vc if total is None else total + vc
-                hi = vc if hi is None else max(hi, vc)
-                lo = vc if lo is None else min(lo, vc)
-            else:
-                vc = None
-            rows.append((int(seq), key[0], int(ts), vc, cnt, total, vals, first_ts, hi, lo))
+        cnt, total, vals, first_ts, hi, lo = state.get if state.exists else (0, None, 0, None, None, None)
+        for seq, ts, vc in in_arrival_order(frames):
+            null = np.isnan(vc)
+            first_ts = int(ts[0]) if first_ts is None else first_ts
+            counts, values = cnt + np.arange(1, len(seq) + 1), vals + np.cumsum(~null)
+            sums = (total or 0) + np.cumsum(np.nan_to_num(vc).astype("int64"))
+            highest = np.fmax.accumulate(np.append(np.nan if hi is None else hi, vc))[1:]
+            lowest = np.fmin.accumulate(np.append(np.nan if lo is None else lo, vc))[1:]
+            cnt, vals = int(counts[-1]), int(values[-1])
+            if vals:
+                total, hi, lo = int(sums[-1]), int(highest[-1]), int(lowest[-1])
+            none = values == 0
+            yield pd.DataFrame({"seq": seq, "sensor_id": key[0], "ts": ts, "vc": _integers(vc, null), "cnt": counts,
+                                "sum_vc": _integers(sums, none), "vals": values, "first_ts": first_ts,
+                                "max_vc": _integers(highest, none), "min_vc": _integers(lowest, none)})
         state.update((cnt, total, vals, first_ts, hi, lo))
-        out = pd.DataFrame(rows, columns=["seq", "sensor_id", "ts", "vc", "cnt", "sum_vc", "vals",
-                                          "first_ts", "max_vc", "min_vc"])
-        for c in ("vc", "sum_vc", "max_vc", "min_vc"):
-            out[c] = out[c].astype("Int64")
-        yield out
 
-    return readings.groupBy("sensor_id").applyInPandasWithState(
+    return readings.select("sensor_id", "seq", "ts", "vc").groupBy("sensor_id").applyInPandasWithState(
         step, ROLLING_SCHEMA, _ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from eventide.streaming.cleaning import decode_topic
 from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.operators import reconcile_stream
 from eventide.streaming.runner import append_files, run_available
+from eventide.streaming.stateful import in_arrival_order
 
 
 def rows_of(df):
@@ -144,3 +148,16 @@ def test_funnel_and_retention_of_hand_worked_users(spark):
     assert [tuple(row)[1:] for row in purchase_funnel(clean).collect()] == [(2, 1, 1, 1)]
     assert sorted((row.day_no, row.users, round(row.retention, 3)) for row in user_retention(clean).collect()) == [
         (0, 3, 1.0), (1, 1, 0.333), (2, 1, 0.333)]
+
+
+def test_a_busy_sensor_takes_little_memory_in_a_batch():
+    rows, size = 400_000, 10_000
+    frames = (pd.DataFrame({"seq": np.arange(first + size, first, -1), "sensor_id": [f"sensor {k}" for k in range(size)],
+                            "ts": first, "vc": pd.array([None, 7] * (size // 2), "Int32")}) for first in range(0, rows, size))
+    tracemalloc.start()
+    pieces = [(len(seq), seq[0], np.isnan(vc).sum()) for seq, ts, vc in in_arrival_order(frames)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * rows and max(n for n, *_ in pieces) < rows / 4
+    assert [first for _, first, _ in pieces] == [1 + sum(n for n, *_ in pieces[:k]) for k in range(len(pieces))]
+    assert sum(null for *_, null in pieces) == rows / 2
