@@ -429,7 +429,7 @@ def trace_user_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     def build(clean: DataFrame) -> DataFrame:
         keys = [day_key(F.col("day")).alias("date_key"), "app_id", "app_version", "userid"]
         return S.report_stream(_named(clean), keys, C.measure_tables()["USER_DAILY_MEASURES"],
-                               last_time=True)
+                               last_time=True, small_groups=True)
 
     return _report_by_stream(spark, folder, "trace_user_daily_stream", build,
                              ["date_key", "app_id", "app_version", "userid"])

@@ -205,7 +205,7 @@ def test_log_cleaning_stream_keeps_the_batch_events(spark, data_root):
     assert _rows(got) == _rows(want)
 
 
-@pytest.mark.parametrize("name", ["trace_user_hourly_stream"])
+@pytest.mark.parametrize("name", ["trace_user_hourly_stream", "trace_user_daily_stream"])
 def test_a_user_takes_little_state(spark, data_root, name):
     getattr(trace, name)(spark, f"{data_root}/sf0.01")
     base = max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/eventide/{name}-*"), key=os.path.getmtime)
