@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -38,7 +39,35 @@ def with_end_marker(stream: DataFrame, key: str, time_col: str, end_rows: DataFr
 # ---- reconciliation alerts ----------------------------------------------------------------
 
 ALERT_SCHEMA = "tx_id STRING, alert STRING, deadline BIGINT"
-_ALERT_STATE = "pays STRING, receipts STRING, first_pay BIGINT, first_receipt BIGINT, last_ts BIGINT"
+_ALERT_STATE = "rows BINARY"
+_ALERT_ROWS = pa.schema({"tx_id": pa.string(), "pay": pa.bool_(), "ts": pa.int64(), "waits": pa.bool_()})
+#: Transactions share a state with others whose hash has the same remainder by this number.
+TRANSACTION_GROUPS = 256
+
+
+def follow_transactions(rows: pd.DataFrame, watermark: int, pay_wait: int, receipt_wait: int,
+                        retention: int) -> tuple[pd.DataFrame, pd.DataFrame, int]:
+    """Alerts due at the watermark (in ms), the rows to hold on to, and the time in ms of their next change.
+
+    ``rows`` has payments and receipts by ``tx_id, pay, ts``, those held before
+    first.  One ``waits`` until a counterpart is there in time or its alert is given.
+    """
+    never = np.iinfo("int64").max // 2000
+    rows = rows.assign(code=pd.factorize(rows["tx_id"], use_na_sentinel=False)[0]).drop_duplicates(["code", "pay", "ts"])
+    code, pay, ts = (rows[name].to_numpy() for name in ("code", "pay", "ts"))
+    first = np.full((2, code.max(initial=-1) + 1), never)
+    np.minimum.at(first, (pay.astype(int), code), ts)
+    deadline = ts + np.where(pay, pay_wait, receipt_wait)
+    waits = rows["waits"].to_numpy() & (first[1 - pay.astype(int), code] > deadline)
+    due = waits & (deadline * 1000 < watermark)
+    alerts = pd.DataFrame({"tx_id": rows["tx_id"], "alert": np.where(pay, "receipt_late", "pay_late"), "deadline": deadline})[due]
+    waits &= ~due
+    until = np.zeros(first.shape[1], "int64")  # a transaction is held until then, and while one of its rows waits
+    np.maximum.at(until, code, ts + retention)
+    pending = np.bincount(code, waits, len(until)) > 0
+    kept = (pending | (until * 1000 >= watermark))[code]
+    change = np.where(waits, deadline, np.where(pending[code], never, until[code]))[kept].min(initial=never)
+    return alerts, rows.assign(waits=waits).loc[kept, _ALERT_ROWS.names], int(change) * 1000
 
 
 def reconcile_alerts_stream(pays: DataFrame, receipts: DataFrame, pay_wait: int = 10,
@@ -47,65 +76,41 @@ def reconcile_alerts_stream(pays: DataFrame, receipts: DataFrame, pay_wait: int
     """Streaming alerts for payments without a receipt and receipts without a payment.
 
     ``pays`` has ``tx_id, ts`` (payments only), ``receipts`` has ``tx_id, ts``;
-    times are epoch seconds.  Per transaction the state keeps the pending
-    deadlines of each side and the earliest time seen on each side.  A
-    payment's deadline ``ts + pay_wait`` passes without alert when a receipt
-    at or before it was seen; otherwise ``receipt_late`` fires once the
-    watermark passes the deadline.  Receipts likewise with ``receipt_wait``
-    and ``pay_late``.  A transaction's state is removed ``retention`` seconds
-    after its last row once nothing is pending.  Output mode is append, so a
-    file sink with a checkpoint never repeats an alert.
+    times are epoch seconds.  A payment's deadline ``ts + pay_wait`` passes
+    without alert when a receipt at or before it was seen; otherwise
+    ``receipt_late`` fires once the watermark passes the deadline.  Receipts
+    likewise with ``receipt_wait`` and ``pay_late``.  A transaction is forgotten
+    ``retention`` seconds after its last row once nothing is pending; a
+    counterpart that comes still later is taken for one that never had any.
+    Output mode is append, so a file sink with a checkpoint never repeats an alert.
+
+    Transactions are short and many, so they are followed in
+    :data:`TRANSACTION_GROUPS` groups, each with one state for all its transactions.
     """
-    tagged = pays.select("tx_id", F.col("ts").cast("bigint").alias("ts"), F.lit("pay").alias("side")) \
-        .unionByName(receipts.select("tx_id", F.col("ts").cast("bigint").alias("ts"),
-                                     F.lit("receipt").alias("side")))
-    timed = tagged.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    side = lambda rows, pay: rows.select("tx_id", F.col("ts").cast("bigint").alias("ts"), F.lit(pay).alias("pay"))
+    tagged = side(pays, True).unionByName(side(receipts, False))
+    timed = tagged.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay) \
+        .withColumn("part", F.pmod(F.xxhash64("tx_id"), F.lit(TRANSACTION_GROUPS)))
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        tx_id = key[0]
-        if tx_id == END_KEY:
-            return
-        if state.exists:
-            pays_s, recs_s, first_pay, first_rec, last_ts = state.get
-            pending_p = set(json.loads(pays_s))
-            pending_r = set(json.loads(recs_s))
-        else:
-            pending_p, pending_r, first_pay, first_rec, last_ts = set(), set(), None, None, None
-        for pdf in frames:
-            for side, ts in zip(pdf["side"], pdf["ts"]):
-                ts = int(ts)
-                last_ts = ts if last_ts is None else max(last_ts, ts)
-                if side == "pay":
-                    first_pay = ts if first_pay is None else min(first_pay, ts)
-                    pending_p.add(ts + pay_wait)
-                else:
-                    first_rec = ts if first_rec is None else min(first_rec, ts)
-                    pending_r.add(ts + receipt_wait)
-        if first_rec is not None:
-            pending_p = {d for d in pending_p if first_rec > d}
-        if first_pay is not None:
-            pending_r = {d for d in pending_r if first_pay > d}
-        alerts = []
+        held = [pa.ipc.open_stream(state.get[0]).read_pandas()] if state.exists else []
+        new = [pdf.loc[pdf["tx_id"] != END_KEY, ["tx_id", "pay", "ts"]].assign(waits=True) for pdf in frames]
+        rows = pd.concat([*held, *new]) if held or new else _ALERT_ROWS.empty_table().to_pandas()
         watermark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut or watermark > 0:
-            due_p = {d for d in pending_p if d * 1000 < watermark}
-            due_r = {d for d in pending_r if d * 1000 < watermark}
-            alerts += [(tx_id, "receipt_late", d) for d in sorted(due_p)]
-            alerts += [(tx_id, "pay_late", d) for d in sorted(due_r)]
-            pending_p -= due_p
-            pending_r -= due_r
-        pending = pending_p | pending_r
-        if not pending and last_ts is not None and watermark > (last_ts + retention) * 1000:
+        alerts, kept, change = follow_transactions(rows, watermark, pay_wait, receipt_wait, retention)
+        if len(kept):
+            table = pa.Table.from_pandas(kept, _ALERT_ROWS, preserve_index=False)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema) as writer:
+                writer.write_table(table)
+            state.update((sink.getvalue().to_pybytes(),))
+            state.setTimeoutTimestamp(max(change, watermark + 1))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((json.dumps(sorted(pending_p)), json.dumps(sorted(pending_r)),
-                          first_pay, first_rec, last_ts))
-            next_time = min(pending) if pending else (last_ts or 0) + retention
-            state.setTimeoutTimestamp(max(next_time * 1000, watermark + 1))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["tx_id", "alert", "deadline"])
-
-    return timed.groupBy("tx_id").applyInPandasWithState(
+        if len(alerts):
+            yield alerts
+
+    return timed.groupBy("part").applyInPandasWithState(
         step, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
