@@ -72,7 +72,7 @@ def follow_transactions(rows: pd.DataFrame, watermark: int, pay_wait: int, recei
 
 def reconcile_alerts_stream(pays: DataFrame, receipts: DataFrame, pay_wait: int = 10,
                             receipt_wait: int = 5, delay: str = "1 minute",
-                            retention: int = 3600) -> DataFrame:
+                            retention: int = 86400) -> DataFrame:
     """Streaming alerts for payments without a receipt and receipts without a payment.
 
     ``pays`` has ``tx_id, ts`` (payments only), ``receipts`` has ``tx_id, ts``;

@@ -19,7 +19,7 @@ from eventide.streaming.cleaning import decode_topic
 from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.operators import reconcile_stream
 from eventide.streaming.runner import append_files, run_available
-from eventide.streaming.stateful import in_arrival_order
+from eventide.streaming.stateful import END_KEY, END_TIME, in_arrival_order, reconcile_alerts_stream
 
 
 def rows_of(df):
@@ -150,6 +150,20 @@ def test_funnel_and_retention_of_hand_worked_users(spark):
         (0, 3, 1.0), (1, 1, 0.333), (2, 1, 0.333)]
 
 
+def test_a_receipt_hours_after_its_payment_is_not_taken_for_one_without(spark, tmp_path):
+    schema, start = "tx_id STRING, ts BIGINT", 1_700_000_000
+    runs = [([("a", start), ("b", start + 6900)], [("b", start + 6901)]),  # a's alert is due, and an hour has passed
+            ([("a", start), ("c", start + 7000)], [("a", start + 7100), ("d", start + 7200)]),  # a's payment comes again
+            ([(END_KEY, END_TIME)], [(END_KEY, END_TIME)])]
+    for pays, receipts in runs:
+        for name, rows in (("pays", pays), ("receipts", receipts)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        alerts = reconcile_alerts_stream(*(stream_folder(spark, f"{tmp_path}/{name}", schema) for name in ("pays", "receipts")))
+        run_available(append_files(alerts, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [
+        ("a", "receipt_late", start + 10), ("c", "receipt_late", start + 7010), ("d", "pay_late", start + 7205)]
+
+
 def test_a_busy_sensor_takes_little_memory_in_a_batch():
     rows, size = 400_000, 10_000
     frames = (pd.DataFrame({"seq": np.arange(first + size, first, -1), "sensor_id": [f"sensor {k}" for k in range(size)],
