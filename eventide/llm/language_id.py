@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm.common import draw, held_out, mix, read_table
+from eventide.llm.common import bounded, draw, held_out, mix, read_table
 
 #: Weights are kept for so many hashed features.
 FEATURES = 1 << 17
@@ -169,7 +169,7 @@ def identify(docs: DataFrame, model: Model, carry: tuple[str, ...] = ("doc_id",)
     def run(batches):
         model = sent.value
         names = np.array(model.languages or ["und"], object)
-        for batch in batches:
+        for batch in bounded(batches):  # label probabilities take many times the room of the text
             texts = [text.as_py() or "" for text in batch.column("text")]
             scores = [word_scores(text, model) for text in texts] if model.languages else [()] * len(texts)
             lengths = np.array([len(x) for x in scores], np.int64)

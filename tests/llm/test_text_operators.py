@@ -10,10 +10,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import (chat_format, decontamination, html_text, language_id, language_model, near_duplicates, packing,
                           quality_rules, toxicity, url_filters)
+from eventide.llm.common import bounded
 
 DOCS = "doc_id long, text string, lang string, length int, label string"  # the last two are unrelated columns
 ODD_TEXTS = [None, "", " \n\t ", "x", "word " * 30000, "same text here", "same text here", "123 %% !!"]
@@ -429,3 +431,11 @@ def test_toxicity_is_calibrated_on_texts_its_trees_have_not_seen():
     points, chances = model.steps
     at = np.searchsorted(points, toxicity.margins(model.trees, values), "right") - 1
     assert np.mean(np.abs(chances[np.maximum(at, 0)] - 0.3) < 0.2) > 0.9
+
+
+def test_batches_are_cut_by_their_text():
+    texts = ["é" * 40, None, "", "a" * 500, "b" * 30, *["c" * 10] * 50]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(bounded([batch, batch.slice(0, 0), batch.slice(1, 1)], 100))
+    assert [k for part in parts for k in part.column("doc_id").to_pylist()] == [*range(len(texts)), 1]
+    assert all(sum(len((x or "").encode()) for x in part.column("text").to_pylist()[1:]) < 100 for part in parts)
