@@ -96,7 +96,8 @@ def best_matches(vectors: DataFrame, queries: str, count: int = 20) -> DataFrame
     drawn = lambda seed, number: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(number))
     numbers = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)).cast("array<long>"))
     asked = rows.where("asks").select("row", "id", "weights", drawn(1, parts).alias("part"), numbers(blocks).alias("block"))
-    given = rows.select("row", "id", "weights", drawn(2, blocks).alias("block"), numbers(parts).alias("part"))
+    # Columns of their own, or Spark leaves them out on this side when the results are only counted.
+    given = rows.toDF(*rows.columns).select("row", "id", "weights", drawn(2, blocks).alias("block"), numbers(parts).alias("part"))
     found = asked.groupBy("part", "block").cogroup(given.groupBy("part", "block")).applyInArrow(
         lambda queries, candidates: search_block(queries, candidates, count),
         "query_row long, query_id long, row long, id long, score long")

@@ -98,6 +98,11 @@ def test_search_matches_brute_force(spark, monkeypatch, share):
     assert sorted(map(tuple, found)) == sorted(matches(vectors, 5, 7))
 
 
+def test_search_results_can_be_counted_alone(spark):
+    vectors = spark.createDataFrame([(k, [k, 1]) for k in range(6)], "id long, weights array<long>")
+    assert exact_search.best_matches(vectors, "id % 3 = 0", 4).count() == 8
+
+
 def test_search_with_few_or_no_vectors(spark):
     kind = "id long, weights array<long>"
     assert best_matches(spark.createDataFrame([], kind), "true").collect() == []
