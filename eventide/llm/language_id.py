@@ -111,8 +111,8 @@ def train(texts: list[str], labels: list[str], steps: int = 250, chains: int = 9
     languages = sorted(set(labels))
     model = Model(languages, np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2))
     rng = np.random.default_rng(5)
-    parts = [(word_features(text), languages.index(label)) for text, label in zip(texts, labels)]
-    parts = [(features, np.append(starts, len(features)), label) for (features, starts), label in parts if len(starts)]
+    parts = [(*(x.astype(np.int32) for x in word_features(text)), languages.index(label)) for text, label in zip(texts, labels)]
+    parts = [(features, np.append(starts, len(features)), label) for features, starts, label in parts if len(starts)]
     by_label = [[part for part in parts if part[2] == k] for k in range(len(languages))]
     by_label = [group for group in by_label if group]
     if len(by_label) < 2:

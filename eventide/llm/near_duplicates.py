@@ -253,6 +253,7 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             centre = centre.select("band", F.col("centre.doc_id").alias("other"), F.col("centre.label").alias("b"),
                                    F.col("centre.n_shingles").alias("other_shingles"))
             near = open_rows.join(centre, "band").where((F.col("label") != F.col("b")) & fits)
+            near = near.repartition("doc_id")  # at most one row per band; serves both groupings and the join that follows
             near = near.groupBy("doc_id", "label", "other", "b").agg(F.count("*").alias("shared"))
             near = near.groupBy("doc_id", "label").agg(F.max(F.struct("shared", "other", "b")).alias("best"))
             links = keep(confirm(near.select(F.col("label").alias("a"), "best.b", F.col("doc_id").alias("block_a"),

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -182,6 +183,18 @@ def test_languages_of_switching_text(spark):
     assert language_id.identify(odd(spark), model).count() == 10
 
 
+def test_training_texts_take_bounded_memory():
+    rng = random.Random(4)
+    texts = [invented(rng, 2000) for _ in range(100)]  # 1,400,000 letters and spaces
+    tracemalloc.start()
+    try:
+        language_id.train(texts, ["aa", "bb"] * 50, steps=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 26 * sum(map(len, texts))
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(8)
     scores, move = rng.normal(size=(7, 2)), rng.normal(size=(2, 2))
