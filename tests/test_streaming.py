@@ -12,7 +12,8 @@ from eventide.operators.aggregates import word_count
 from eventide.operators.reconcile import payments_of, receipts_of, reconcile_alerts
 from eventide.plans.moves import city_asof_join
 from eventide.plans.sensors import clean_readings, running_totals
-from eventide.plans.streams import resumable_counts, resumable_counts_result, stream_sensor_folder, stream_word_count_to, word_table
+from eventide.plans.streams import (resumable_counts, resumable_counts_result, sensor_db_append, stream_sensor_folder,
+                                    stream_word_count_to, word_table)
 from eventide.sources import jdbc
 from eventide.sources.tables import TABLE_SCHEMAS, read_table, stream_folder
 from eventide.streaming.runner import append_files, append_jdbc_once, run_available
@@ -138,6 +139,15 @@ def test_jdbc_append_replayed_batch_adds_nothing(spark, data_root):
     assert _same(back, clean_readings(readings).select("sensor_id", "ts", "vc"))
 
 
+def test_readings_reach_a_database_in_a_shared_folder_given_as_uri(spark, monkeypatch):
+    tmp = tempfile.mkdtemp()
+    spark.createDataFrame([(0, " a ", 5, 1, 0.5), (1, " a ", 5, 1, 0.5), (2, "b", 6, None, None)],
+                          TABLE_SCHEMAS["sensor_readings"]).write.parquet(f"{tmp}/sensor_readings.parquet")
+    monkeypatch.setattr("eventide.session.shared_dir", lambda spark: f"file://{tmp}/shared")
+    rows = sensor_db_append(spark, tmp).collect()
+    assert sorted(map(tuple, rows)) == [("a", 5, 1), ("a", 5, 1), ("b", 6, None)]
+
+
 def test_rolling_state_and_changelog(spark, data_root):
     from eventide.plans.sensors import retract_changelog
     from eventide.operators.sequence import running_aggregates
