trace_sku_hourly: shuffle only what the report uses

Symptom: The hourly SKU report shuffled several times the size of its input.
Evidence: Repeated messages were found by a distinct over all 23 columns, so all of them were shuffled for a report that uses nine. The report then grouped its rows twice although it counts no distinct values. A run over 102,000 messages wrote 35 MB of shuffle.
Fix: Repeats are grouped by the digest of their text and the few columns that reports filter by; Spark drops the other columns where nothing uses them. Reports without distinct counts are grouped once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 417 -> 437 s, shuffle 1.93 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1703 -> 1416 s, shuffle 11.20 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 420 -> 368 s, shuffle 1.93 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -52,6 +52,9 @@ CLEAN_COLUMNS = ("time", "day", "event", "logtype", "operatetype", "userid", "de
                  "page_data_id", "page_data_type", "keywords", "sku_id", "session_event",
                  "pageduration", "user_cityid", "city_region_id")
 
+# Reports filter by these columns.  As keys of the de-duplication they let filters pass below it.
+FILTER_COLUMNS = ("time", "day", "event", "operatetype", "userid", "keywords")
+
 # Column order of the exact daily app report.
 APP_EXACT_COLUMNS = ("day", "app_version", "lib", "pv", "uv", "visitors", "duration", "active_users",
                      "bounced_users", "order_users", "exposed_users", "search_exposed_users",
@@ -86,8 +89,9 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     value parses with a valid time, ``is_test`` is not true, the upper-cased
     (untrimmed) app id is in ``apps`` and the event is in ``events``.  Messages
     are parsed and filtered where they are read.  Repeats are then found by a
-    digest of the text next to the typed columns, which all follow from the
-    text; the text itself is not shuffled and not kept as stream state.
+    digest of the text, from which all typed columns follow; the text itself is
+    not shuffled and not kept as stream state.  Of a table, only the columns
+    that are used later are shuffled.
 
     With ``watermark`` (for streams), the output keeps a ``<bucket>_ts``
     column (``day_ts`` by default, or ``hour_ts``), the clamped time truncated
@@ -135,7 +139,12 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
         F.col("p.user_cityid").try_cast("bigint").alias("user_cityid"),
         F.col("p.city_region_id").try_cast("int").alias("city_region_id"),
         *([F.col(f"{bucket}_ts")] if watermark else []), *(["_digest"] if distinct_first else []))
-    return out.distinct().drop("_digest") if distinct_first else out
+    if not distinct_first:
+        return out
+    # Repeats have the same values, so any of them will do.  Unlike keys, unused aggregates are pruned.
+    keys = ["_digest", *FILTER_COLUMNS]
+    rows = out.groupBy(*keys).agg(*[F.max(c).alias(c) for c in out.columns if c not in keys])
+    return rows.select(*out.drop("_digest").columns)
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:
@@ -385,7 +394,8 @@ def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time:
     """Grouped aggregation of ``measures`` per key, in one pass over the rows.
 
     Every row measure's condition is evaluated once per event, before any
-    expansion.  Each event then becomes one entry carrying those values
+    expansion.  Without distinct measures these values are aggregated as they
+    are.  Otherwise each event becomes one entry carrying those values
     (``m`` null) and one ``(m, v)`` entry per distinct measure it meets.
     Entries are aggregated per ``(group, m)`` with one HyperLogLog++ sketch
     per distinct measure and folded into one row per group; or (``exact``)
@@ -405,6 +415,7 @@ def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time:
         row_cols.append((name, value, "bigint"))
         row_rules.append(rule)
     slots = [f"_r{i}" for i in range(len(row_cols))]
+    combined = [(F.max if rule == "max" else F.sum)(slot).alias(slot) for rule, slot in zip(row_rules, slots)]
     # The event's own values travel as one array (times as microseconds), so the
     # entries of distinct measures carry a single null field instead of one per value.
     packed = [F.unix_micros(value) if t == "timestamp" else value.cast("bigint") for _, value, t in row_cols]
@@ -421,21 +432,18 @@ def report(clean: DataFrame, keys: Sequence[Column | str], measures, last_time:
                 *[v.alias(slot) for v, slot in zip(own_values, slots)]) \
         .where(F.col("m").isNull() | F.col("v").isNotNull())
 
-    def combine(rule: str, slot: str) -> Column:
-        return F.max(slot) if rule == "max" else F.sum(slot)
-
-    if exact:
+    if not distinct:
+        values = keyed.select(*names, *[value.alias(slot) for (_, value, _), slot in zip(row_cols, slots)])
+        folded = values.groupBy(*names).agg(*combined)
+    elif exact:
         # Distinct (group, measure, value) rows; the fold counts each measure's values.
-        level1 = exploded.groupBy(*names, "m", "v").agg(
-            *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
+        level1 = exploded.groupBy(*names, "m", "v").agg(*combined)
         folded = level1.groupBy(*names).agg(
-            *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)],
-            *[F.count(F.when(F.col("m") == name, F.col("v"))).cast("bigint").alias(name)
-              for name, *_ in distinct])
+            *combined, *[F.count(F.when(F.col("m") == name, F.col("v"))).cast("bigint").alias(name)
+                         for name, *_ in distinct])
     else:
         level2 = exploded.groupBy(*names, "m").agg(
-            F.approx_count_distinct("v", rsd).alias("_n"),
-            *[combine(r, slot).alias(slot) for r, slot in zip(row_rules, slots)])
+            F.approx_count_distinct("v", rsd).alias("_n"), *combined)
         is_own = F.col("m").isNull()
         folded = level2.groupBy(*names).agg(
             *[F.max(F.when(is_own, F.col(slot))).alias(slot) for slot in slots],

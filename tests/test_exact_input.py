@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.clickstream import clean_trace, rejected_messages, search_keywords
+from eventide.operators.clickstream import clean_trace, rejected_messages, search_keywords, sku_hourly
 from eventide.operators.logs import clean_log_events, page_time
 from eventide.plans import traffic
 
@@ -35,6 +35,15 @@ def test_only_page_objects_count(spark):
     assert [tuple(row) for row in page_time(events).collect()] == [("a", 2, 5, 1)]
 
 
+def test_sku_report_counts_repeated_messages_once(spark):
+    shown = '{"time":"2024-05-02 10:00:00","event":"exposure_product","app_id":"ios","dataid":%s,"userid":%s}'
+    values = [shown % ('"a"', 1), shown % ('"a"', 1), shown % ('"a"', 2), shown % ("null", 1), shown % ("null", '""'),
+              shown % ('""', "null"), EVENT % "null", EVENT % "null", None, ""]
+    report = sku_hourly(clean_trace(spark.createDataFrame([(value,) for value in values], "value STRING")))
+    assert {(row.app_version, row.sku_id): row.exposure_cnt for row in report.collect()} == {
+        (None, "a"): 2, (None, None): 2, (None, ""): 1}
+
+
 def test_trace_values_are_one_object(spark):
     good = EVENT % '"x"'
     values = [good, good, f"\n{good}", f"{good} junk", f"{good}] junk", f"[{good}]", None, "7"]

@@ -42,6 +42,12 @@ def test_sketched_report_aggregates_partially(spark, data_root):
     assert "partial_approx_count_distinct" in plan or "partial_" in plan
 
 
+def test_sku_report_shuffles_few_columns_and_groups_once(spark, data_root):
+    plan = _plan(trace.trace_sku_hourly(spark, f"{data_root}/sf0.01"))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "device_id" in line]
+
+
 def test_dimension_past_the_byte_bound_is_shuffled(spark):
     from eventide.operators.joins import broadcast_if_small, estimated_size, lookup_join
 
