trace_user_profile: shuffle only what the profile uses

Symptom: The stream that keeps user profiles shuffled more data than it read.
Evidence: Repeated messages were dropped before the typed columns were selected, so every parsed field of a message was shuffled. A run over 102,000 messages wrote 19 MB of shuffle, 17 MB of it there.
Fix: The typed columns are selected first and repeats dropped after that, so Spark leaves out the columns that the profile does not use. The stream's state is as before. The other click reports kept by streams gain from this too; they were not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 654 s, shuffle 2.10 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2120 -> 2038 s, shuffle 12.54 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 668 -> 620 s, shuffle 2.10 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -90,8 +90,8 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     (untrimmed) app id is in ``apps`` and the event is in ``events``.  Messages
     are parsed and filtered where they are read.  Repeats are then found by a
     digest of the text, from which all typed columns follow; the text itself is
-    not shuffled and not kept as stream state.  Of a table, only the columns
-    that are used later are shuffled.
+    not shuffled and not kept as stream state.  Only the columns that are used
+    later are shuffled.
 
     With ``watermark`` (for streams), the output keeps a ``<bucket>_ts``
     column (``day_ts`` by default, or ``hour_ts``), the clamped time truncated
@@ -101,8 +101,7 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     clocks that run ahead from pushing the watermark.
     """
     now_col = F.lit(now or DEFAULT_NOW).cast("timestamp") if not isinstance(now, Column) else now
-    distinct_first = dedupe and not records.isStreaming
-    if distinct_first:
+    if dedupe and not records.isStreaming:
         records = records.select("value")
     parsed = parse_trace(records)
     app = F.upper(F.col("p.app_id"))
@@ -114,12 +113,6 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
     if watermark:
         bucket_col = f"{bucket}_ts"
         kept = kept.withColumn(bucket_col, F.date_trunc(bucket, F.col("_time"))).withWatermark(bucket_col, watermark)
-    kept = kept.withColumn("_digest", F.unhex(F.md5("value")))
-    if dedupe and not distinct_first:
-        if watermark:
-            kept = kept.dropDuplicatesWithinWatermark(["_digest"])
-        else:
-            kept = kept.dropDuplicates(["_digest"])
     time = F.col("_time")
     event = F.col("p.event")
     sku = F.when(event.isin("exposure_product", "view_operate"), F.col("p.dataid")) \
@@ -138,9 +131,12 @@ def clean_trace(records: DataFrame, now: dt.datetime | Column | None = None,
         F.col("p.pageduration").try_cast("bigint").alias("pageduration"),
         F.col("p.user_cityid").try_cast("bigint").alias("user_cityid"),
         F.col("p.city_region_id").try_cast("int").alias("city_region_id"),
-        *([F.col(f"{bucket}_ts")] if watermark else []), *(["_digest"] if distinct_first else []))
-    if not distinct_first:
-        return out
+        *([F.col(f"{bucket}_ts")] if watermark else []), F.unhex(F.md5("value")).alias("_digest"))
+    if not dedupe:
+        return out.drop("_digest")
+    if records.isStreaming:
+        once = out.dropDuplicatesWithinWatermark if watermark else out.dropDuplicates
+        return once(["_digest"]).drop("_digest")
     # Repeats have the same values, so any of them will do.  Unlike keys, unused aggregates are pruned.
     keys = ["_digest", *FILTER_COLUMNS]
     rows = out.groupBy(*keys).agg(*[F.max(c).alias(c) for c in out.columns if c not in keys])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.clickstream import clean_trace, rejected_messages, search_keywords, sku_hourly
 from eventide.operators.logs import clean_log_events, page_time
-from eventide.plans import traffic
+from eventide.plans import trace, traffic
 
 EVENT = '{"time":"2024-05-02 10:00:00","event":"page_view","app_id":"ios","keywords":%s}'
 
@@ -44,6 +44,16 @@ def test_sku_report_counts_repeated_messages_once(spark):
         (None, "a"): 2, (None, None): 2, (None, ""): 1}
 
 
+def test_user_profile_takes_repeated_messages_once(spark, tmp_path):
+    seen = '{"time":"2024-05-0%d 10:00:00","event":"page_view","app_id":"ios","userid":%s}'
+    values = [seen % (1, 7), seen % (1, 7), seen % (2, 7), seen % (1, 8), seen % (1, "null"), seen % (1, '""'), None, ""]
+    rows = [(0, k, None, "t", None, value) for k, value in enumerate(values)]
+    spark.createDataFrame(rows, "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, topic STRING, msg_key STRING, "
+                          "value STRING").write.parquet(f"{tmp_path}/trace_records.parquet")
+    profiles = trace.trace_user_profile(spark, str(tmp_path)).collect()
+    assert {row.userid: (row.active_days, row.events, row.user_cityid) for row in profiles} == {"7": (2, 2, None), "8": (1, 1, None)}
+
+
 def test_trace_values_are_one_object(spark):
     good = EVENT % '"x"'
     values = [good, good, f"\n{good}", f"{good} junk", f"{good}] junk", f"[{good}]", None, "7"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from eventide.operators.clickstream import clean_trace, user_profiles
 from eventide.plans import ads, orders, sensors, trace
+from eventide.sources.tables import stream_table
 
 
 def _plan(df) -> str:
@@ -48,6 +50,13 @@ def test_sku_report_shuffles_few_columns_and_groups_once(spark, data_root):
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "device_id" in line]
 
 
+def test_profile_stream_shuffles_few_columns(spark, data_root, capsys):
+    user_profiles(clean_trace(stream_table(spark, f"{data_root}/sf0.01", "trace_records"))).explain()
+    below = capsys.readouterr().out.split("StreamingDeduplicate")[1]
+    shuffled = next(line for line in below.splitlines() if "Project" in line)
+    assert "AS user_cityid" in shuffled and "AS device_id" not in shuffled
+
+
 def test_dimension_past_the_byte_bound_is_shuffled(spark):
     from eventide.operators.joins import broadcast_if_small, estimated_size, lookup_join
 
